@@ -23,7 +23,7 @@ def stream_table(spark: SparkSession, base: str, name: str, schema=None,
     single file) can be followed as it grows.
     """
     if schema is None:
-        schema = read_table(spark, base, name).schema
+        schema = spark.read.parquet(f"{base.rstrip('/')}/{name}*.parquet").schema
     reader = (spark.readStream.schema(schema)
               .option("pathGlobFilter", f"{name}*.parquet"))
     if max_files_per_trigger:

@@ -1,0 +1,180 @@
+"""Live keyed join of a stream to a changelog stream, with one state row per key.
+
+Both inputs are read as streams and unioned.  Per key, each micro-batch is
+processed in effective-time order: a change's effective time is the running
+maximum of its key's timestamps in offset order within its partition (the
+high-water mark per partition is kept in state across batches); stream rows
+use their own timestamp; at equal times changes come first, then partition and
+offset.  A stream row sees its key's latest processed change; none or a delete
+gives no row, and a miss is never revised.  State per key is the current
+version plus the per-partition high-water marks, checkpointed by Spark's state
+store, so a restart continues with the table intact.
+
+Within a micro-batch the result equals the as-of join.  Across micro-batches it
+does too as long as batches follow time order, which is how logs are read; a
+row that arrives after a newer change of its key has been processed sees that
+newer change, like a key-at-a-time processor would.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+TABLE, STREAM = 0, 1
+
+
+def _state_schema(change_fields: T.StructType) -> T.StructType:
+    return T.StructType([
+        T.StructField("parts", T.ArrayType(T.IntegerType())),
+        T.StructField("highs", T.ArrayType(T.TimestampType())),
+        T.StructField("has_version", T.BooleanType()),
+        T.StructField("v_deleted", T.BooleanType()),
+        T.StructField("v_eff", T.TimestampType()),
+        T.StructField("v_partition", T.IntegerType()),
+        T.StructField("v_offset", T.LongType()),
+        *[T.StructField(f"v_{f.name}", f.dataType) for f in change_fields.fields],
+    ])
+
+
+def union_sides(changes: DataFrame, stream: DataFrame, stream_key, stream_fields: list[str]) -> DataFrame:
+    """One stream of both sides: ``key, side, partition, offset, ts, deleted, c_*, s_*``."""
+    cfields = changes.schema["value"].dataType
+    sfields = stream.schema["value"].dataType
+    c = changes.filter(F.col("key").isNotNull()).select(
+        F.col("key").cast("int").alias("key"), F.lit(TABLE).alias("side"), "partition", "offset",
+        F.col("timestamp").alias("ts"), F.col("value").isNull().alias("deleted"),
+        *[F.col(f"value.{f.name}").alias(f"c_{f.name}") for f in cfields.fields],
+        *[F.lit(None).cast(sfields[f].dataType).alias(f"s_{f}") for f in stream_fields])
+    s = stream.filter(stream_key.isNotNull() & F.col("value").isNotNull()).select(
+        stream_key.cast("int").alias("key"), F.lit(STREAM).alias("side"), "partition", "offset",
+        F.col("timestamp").alias("ts"), F.lit(False).alias("deleted"),
+        *[F.lit(None).cast(f.dataType).alias(f"c_{f.name}") for f in cfields.fields],
+        *[F.col(f"value.{f}").alias(f"s_{f}") for f in stream_fields])
+    return c.unionByName(s)
+
+
+def _coerce(value, dtype: T.DataType):
+    """A pandas/numpy cell as the Python value Spark expects for ``dtype``."""
+    if value is None or (not isinstance(value, (list, tuple, str)) and pd.isna(value)):
+        return None
+    if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+        return int(value)
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return float(value)
+    if isinstance(dtype, T.BooleanType):
+        return bool(value)
+    if isinstance(dtype, T.TimestampType):
+        return pd.Timestamp(value).to_pydatetime()
+    return value
+
+
+def _process(change_names: list[str], stream_names: list[str], emit_table: bool,
+             change_types: list[T.DataType] | None = None):
+    """The per-key function for ``applyInPandasWithState``."""
+    types = change_types or [T.StringType()] * len(change_names)
+
+    def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        if state.exists:
+            st = state.get
+            parts, highs = list(st[0] or []), list(st[1] or [])
+            has_v, v_del, v_eff, v_part, v_off = st[2], st[3], st[4], st[5], st[6]
+            v_vals = list(st[7:])
+        else:
+            parts, highs, has_v, v_del, v_eff, v_part, v_off = [], [], False, None, None, None, None
+            v_vals = [None] * len(change_names)
+        high = {p: pd.Timestamp(h) for p, h in zip(parts, highs)}
+
+        tbl = pdf[pdf["side"] == TABLE].sort_values(["partition", "offset"], kind="stable")
+        eff = pd.Series(pd.NaT, index=tbl.index, dtype="datetime64[ns]")
+        for p, g in tbl.groupby("partition", sort=False):
+            run = g["ts"].cummax()
+            if p in high:
+                run = run.clip(lower=high[p])
+            eff.loc[g.index] = run.values
+            high[int(p)] = run.iloc[-1]
+        pdf["t"] = pdf["ts"]
+        pdf.loc[tbl.index, "t"] = eff
+        ev = pdf.sort_values(["t", "side", "partition", "offset"], kind="stable").reset_index(drop=True)
+        is_tbl = (ev["side"] == TABLE).to_numpy()
+        idx = np.where(is_tbl, np.arange(len(ev)), -1)
+        last = np.maximum.accumulate(idx) if len(ev) else idx
+
+        out = None
+        stream_rows = ~is_tbl
+        if stream_names and stream_rows.any():
+            pos = last[stream_rows]
+            srows = ev[stream_rows].reset_index(drop=True)
+            from_batch = pos >= 0
+            deleted = np.where(from_batch, ev["deleted"].to_numpy()[np.maximum(pos, 0)], bool(v_del) if has_v else True)
+            hit = ~deleted & (from_batch | has_v)
+            res = pd.DataFrame({"key": srows["key"], "order_partition": srows["partition"],
+                                "order_offset": srows["offset"], "timestamp": srows["ts"]})
+            for name in stream_names:
+                res[name] = srows[f"s_{name}"]
+            for i, name in enumerate(change_names):
+                batch_vals = ev[f"c_{name}"].to_numpy()[np.maximum(pos, 0)]
+                res[f"c_{name}"] = np.where(from_batch, batch_vals, v_vals[i])
+            out = res[hit]
+
+        if is_tbl.any():
+            last_tbl = ev[is_tbl].iloc[-1]
+            newer = (not has_v) or (last_tbl["t"], last_tbl["partition"], last_tbl["offset"]) >= \
+                (pd.Timestamp(v_eff), v_part, v_off)
+            if newer:
+                has_v, v_del, v_eff = True, bool(last_tbl["deleted"]), last_tbl["t"]
+                v_part, v_off = int(last_tbl["partition"]), int(last_tbl["offset"])
+                v_vals = [None if pd.isna(last_tbl[f"c_{n}"]) else last_tbl[f"c_{n}"] for n in change_names]
+        items = sorted(high.items())
+        state.update((
+            [int(p) for p, _ in items], [h.to_pydatetime() for _, h in items], has_v, v_del,
+            None if v_eff is None else pd.Timestamp(v_eff).to_pydatetime(), v_part, v_off,
+            *[_coerce(v, t) for v, t in zip(v_vals, types)]))
+        if emit_table:
+            row = {"key": [key[0]], "deleted": [bool(v_del) if has_v else True],
+                   "offset": [v_off], **{n: [v_vals[i]] for i, n in enumerate(change_names)}}
+            yield pd.DataFrame(row)
+        elif out is not None and len(out):
+            yield out
+
+    return fn
+
+
+def live_join(changes: DataFrame, stream: DataFrame, stream_key, stream_fields: list[str]) -> DataFrame:
+    """Streaming join; output: ``key, order_partition, order_offset, timestamp,``
+    the stream fields, and ``c_<field>`` for every change field."""
+    cfields = changes.schema["value"].dataType
+    sfields = stream.schema["value"].dataType
+    u = union_sides(changes, stream, stream_key, stream_fields)
+    out_schema = T.StructType([
+        T.StructField("key", T.IntegerType()), T.StructField("order_partition", T.IntegerType()),
+        T.StructField("order_offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
+        *[T.StructField(f, sfields[f].dataType) for f in stream_fields],
+        *[T.StructField(f"c_{f.name}", f.dataType) for f in cfields.fields]])
+    return u.groupBy("key").applyInPandasWithState(
+        _process([f.name for f in cfields.fields], stream_fields, emit_table=False,
+                 change_types=[f.dataType for f in cfields.fields]),
+        out_schema, _state_schema(cfields), "append", GroupStateTimeout.NoTimeout)
+
+
+def live_table(changes: DataFrame) -> DataFrame:
+    """Streaming fold of a changelog: per micro-batch, the current row of every
+    key that changed (``deleted`` true when the key is gone)."""
+    cfields = changes.schema["value"].dataType
+    empty = changes.filter(F.lit(False)).select(
+        "key", "partition", "offset", "timestamp", F.struct(F.lit(0).alias("_")).alias("value"))
+    u = union_sides(changes, empty, F.col("key"), [])
+    out_schema = T.StructType([
+        T.StructField("key", T.IntegerType()), T.StructField("deleted", T.BooleanType()),
+        T.StructField("offset", T.LongType()), *cfields.fields])
+    return u.groupBy("key").applyInPandasWithState(
+        _process([f.name for f in cfields.fields], [], emit_table=True,
+                 change_types=[f.dataType for f in cfields.fields]),
+        out_schema, _state_schema(cfields), "append", GroupStateTimeout.NoTimeout)
