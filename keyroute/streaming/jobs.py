@@ -14,7 +14,8 @@ from keyroute.session import scratch_dir
 from keyroute.sources.order_files import file_lines, parse_lines, quarantined_lines, valid_orders
 from keyroute.sources.tables import read_table, stream_table
 from keyroute.sources.wire import classify, load_registry, topic_records
-from keyroute.streaming.live import live_join, live_table
+from keyroute.streaming.live import live_join
+from keyroute.streaming.merge_state import VersionedState, advance, current, join_batch
 from keyroute.streaming.runner import batch_writer, latest_per_key, read_batches, run_available
 
 
@@ -22,72 +23,158 @@ def _work(spark: SparkSession, job: str, work_dir: str | None) -> str:
     return work_dir or scratch_dir(spark, job)
 
 
+def _sides(changes: DataFrame, stream: DataFrame | None, stream_key=None) -> DataFrame:
+    """Both inputs as one stream: ``_side`` 0 for changes, 1 for stream records."""
+    c = changes.filter(F.col("key").isNotNull()).select(
+        F.lit(0).alias("_side"), F.col("key").cast("int").alias("key"), "partition", "offset", "timestamp",
+        F.col("value").alias("_change"))
+    if stream is None:
+        return c
+    s = stream.filter(stream_key.isNotNull() & F.col("value").isNotNull()).select(
+        F.lit(1).alias("_side"), stream_key.cast("int").alias("key"), "partition", "offset", "timestamp",
+        F.col("value").alias("_msg"))
+    return c.unionByName(s, allowMissingColumns=True)
+
+
+def _split(df: DataFrame):
+    changes = df.filter(F.col("_side") == 0).select("key", F.col("_change").alias("value"), "partition",
+                                                     "offset", "timestamp")
+    stream = None
+    if "_msg" in df.columns:
+        stream = df.filter(F.col("_side") == 1).select("key", F.col("_msg").alias("value"), "partition",
+                                                        "offset", "timestamp")
+    return changes, stream
+
+
+def _merge_counts(prev: DataFrame | None, batch: DataFrame, keys: list[str], count_col: str,
+                  url: bool = True) -> DataFrame:
+    """Add a batch's counts to the previous counts table."""
+    aggs = [F.sum(count_col).alias(count_col)]
+    if url:
+        aggs.append(F.min("endpoint_url").alias("endpoint_url"))
+    u = batch if prev is None else prev.unionByName(batch)
+    return u.groupBy(*keys).agg(*aggs)
+
+
 def latest_by_key_stream(spark: SparkSession, base: str, work_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """The product table kept as keyed streaming state while the changelog streams in.
+    """The product table kept as keyed state while the changelog streams in.
 
-    Each micro-batch emits the current row of every key it changed; the table
-    after the run is the last emitted row per key that is not deleted."""
+    Each micro-batch advances the state table (one row per key and partition:
+    high-water mark and last record); the table after the run folds it to one
+    row per live key."""
     work = _work(spark, "latest_by_key_stream", work_dir)
+    state = VersionedState(spark, f"{work}/state")
     changes = stream_table(spark, base, "product_log", max_files_per_trigger=max_files_per_trigger)
-    run_available(live_table(changes).writeStream.foreachBatch(batch_writer(f"{work}/table")), f"{work}/checkpoint")
-    t = latest_per_key(read_batches(spark, f"{work}/table"), ["key"])
-    return t.filter(~F.col("deleted")).select("key", "product_id", "name", "price", "offset")
 
+    def handle(df: DataFrame, batch_id: int) -> None:
+        c, _ = _split(df)
+        state.write(advance(state.read_before(batch_id), c), batch_id)
+
+    run_available(_sides(changes, None).writeStream.foreachBatch(handle), f"{work}/checkpoint")
+    return live_products(state.latest())
+
+
+def live_products(state: DataFrame) -> DataFrame:
+    cur = current(state).filter(F.col("value").isNotNull())
+    return cur.select("key", "value.product_id", "value.name", "value.price", "offset")
 
-def _enrich_stream(spark, base, work, max_files_per_trigger):
+
+def _live_join_job(spark, work, changes, stream, stream_key, write_output, state_mode: str):
+    """Run a live join of ``stream`` to ``changes`` with either the versioned
+    state table (default) or Spark's state store (``state_mode='store'``)."""
+    if state_mode == "store":
+        j = live_join(changes, stream, stream_key, stream.schema["value"].dataType.fieldNames())
+        run_available(j.writeStream.foreachBatch(write_output), f"{work}/checkpoint")
+        return
+    state = VersionedState(spark, f"{work}/state")
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        df.persist()
+        c, s = _split(df)
+        prev = state.read_before(batch_id)
+        j = join_batch(prev, c, s)
+        out = j.select("key", F.col("partition").alias("order_partition"), F.col("offset").alias("order_offset"),
+                       "timestamp", *[F.col(f"value.{f}").alias(f) for f in stream.schema["value"].dataType.fieldNames()],
+                       *[F.col(f"match.value.{f}").alias(f"c_{f}") for f in changes.schema["value"].dataType.fieldNames()])
+        write_output(out, batch_id)
+        state.write(advance(prev, c), batch_id)
+        df.unpersist()
+
+    run_available(_sides(changes, stream, stream_key).writeStream.foreachBatch(handle), f"{work}/checkpoint")
+
+
+def _enrich_stream(spark, base, work, max_files_per_trigger, state_mode="table"):
     products = stream_table(spark, base, "product_log", max_files_per_trigger=max_files_per_trigger)
     orders = stream_table(spark, base, "order_log", max_files_per_trigger=max_files_per_trigger)
-    j = live_join(products, orders, F.col("key"), ["order_id", "price"])
-    rows = j.select("key", "order_id", "price", F.col("c_product_id").alias("product_id"),
-                    F.col("c_name").alias("product_name"), F.col("c_price").alias("product_price"),
-                    "order_partition", "order_offset", "timestamp")
-    run_available(rows.writeStream.format("parquet").option("path", f"{work}/enriched"), f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/enriched")
+
+    def write_output(df: DataFrame, batch_id: int) -> None:
+        (df.select("key", "order_id", "price", F.col("c_product_id").alias("product_id"),
+                   F.col("c_name").alias("product_name"), F.col("c_price").alias("product_price"),
+                   "order_partition", "order_offset", "timestamp")
+         .write.mode("overwrite").parquet(f"{work}/enriched/batch_id={batch_id}"))
+
+    _live_join_job(spark, work, products, orders.select("key", F.when(F.col("value").isNotNull(), F.struct("value.order_id", "value.price")).alias("value"),
+                                                         "partition", "offset", "timestamp"),
+                   F.col("key"), write_output, state_mode)
+    return read_batches(spark, f"{work}/enriched").drop("batch_id")
 
 
 def enrich_stream(spark: SparkSession, base: str, work_dir: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, state_mode: str = "table") -> DataFrame:
     """Streaming enrichment: orders and product changes both stream in; each order
     sees the product table as it stands when the order is processed; enriched
-    rows are appended to the output topic folder."""
-    return _enrich_stream(spark, base, _work(spark, "enrich_stream", work_dir), max_files_per_trigger)
+    rows are appended to the output topic folder, one folder per micro-batch."""
+    return _enrich_stream(spark, base, _work(spark, "enrich_stream", work_dir), max_files_per_trigger, state_mode)
 
 
 def join_live(spark: SparkSession, base: str, work_dir: str | None = None,
-              max_files_per_trigger: int | None = None) -> DataFrame:
+              max_files_per_trigger: int | None = None, state_mode: str = "table") -> DataFrame:
     """Live order stream joined to the live product changelog stream."""
-    e = _enrich_stream(spark, base, _work(spark, "join_live", work_dir), max_files_per_trigger)
+    e = _enrich_stream(spark, base, _work(spark, "join_live", work_dir), max_files_per_trigger, state_mode)
     return e.drop("timestamp")
 
 
-def _count_stream(spark, source: DataFrame, work: str, count_name: str = "processed_total") -> DataFrame:
-    counts = (source.groupBy("endpoint_id").agg(F.min("endpoint_url").alias("endpoint_url"),
-                                                 F.count(F.lit(1)).alias(count_name)))
-    run_available(counts.writeStream.outputMode("update").foreachBatch(batch_writer(f"{work}/counts")),
-                  f"{work}/counts_checkpoint")
-    return latest_per_key(read_batches(spark, f"{work}/counts"), ["endpoint_id"])
-
-
 def route_stream(spark: SparkSession, base: str, work_dir: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming router: enriched orders re-keyed by product id meet the live
-    endpoint changelog; routed messages are appended to an output topic, and a
-    second query keeps running counts per endpoint_id from that topic in
-    checkpointed state (the join runs once, the counts read its output)."""
+    endpoint changelog; routed messages are appended to an output topic and the
+    running counts per endpoint_id are a versioned state table advanced in the
+    same micro-batch, so a restart neither loses nor repeats counts."""
     work = _work(spark, "route_stream", work_dir)
     endpoints = stream_table(spark, base, "endpoint_log", max_files_per_trigger=max_files_per_trigger)
     enriched = stream_table(spark, base, "enriched_log", max_files_per_trigger=max_files_per_trigger)
-    enriched = enriched.filter(F.col("value.product_id").isNotNull())
-    j = live_join(endpoints, enriched, F.col("value.product_id"), ENRICHED_FIELDS)
-    routed = j.select("key", F.col("order_id").alias("message_id"),
-                      F.col("c_endpoint_id").alias("endpoint_id"), F.col("c_endpoint_url").alias("endpoint_url"),
-                      F.col("c_http_method").alias("http_method"), *ENRICHED_FIELDS,
-                      F.col("order_partition").alias("source_partition"),
-                      F.col("order_offset").alias("source_offset"), "timestamp")
-    run_available(routed.writeStream.format("parquet").option("path", f"{work}/routed"), f"{work}/checkpoint")
-    schema = spark.read.parquet(f"{work}/routed").schema
-    return _count_stream(spark, spark.readStream.schema(schema).parquet(f"{work}/routed"), work)
+    counts = VersionedState(spark, f"{work}/counts")
+
+    def write_output(df: DataFrame, batch_id: int) -> None:
+        routed = df.select("key", F.col("order_id").alias("message_id"),
+                           *[F.col(f"c_{f}").alias(f) for f in ["endpoint_id", "endpoint_url", "http_method"]],
+                           *ENRICHED_FIELDS, F.col("order_partition").alias("source_partition"),
+                           F.col("order_offset").alias("source_offset"), "timestamp")
+        routed.write.mode("overwrite").parquet(f"{work}/routed/batch_id={batch_id}")
+        written = spark.read.parquet(f"{work}/routed/batch_id={batch_id}")
+        batch_counts = written.groupBy("endpoint_id").agg(F.count(F.lit(1)).alias("processed_total"),
+                                                          F.min("endpoint_url").alias("endpoint_url"))
+        counts.write(_merge_counts(counts.read_before(batch_id), batch_counts, ["endpoint_id"],
+                                   "processed_total"), batch_id)
+
+    _live_join_job(spark, work, endpoints, enriched.filter(F.col("value.product_id").isNotNull()),
+                   F.col("value.product_id"), write_output, "table")
+    latest = counts.latest()
+    if latest is None:
+        return spark.createDataFrame([], "endpoint_id string, endpoint_url string, processed_total bigint")
+    return latest.select("endpoint_id", "endpoint_url", F.col("processed_total").cast("long"))
+
+
+def _count_stream(spark, source: DataFrame, work: str, count_name: str = "processed_total") -> DataFrame:
+    """Streaming count per endpoint_id in Spark's state store (update mode);
+    each micro-batch's updates go to their own folder and the last update per
+    endpoint is the running total."""
+    counts = (source.groupBy("endpoint_id").agg(F.min("endpoint_url").alias("endpoint_url"),
+                                                 F.count(F.lit(1)).alias(count_name)))
+    run_available(counts.writeStream.outputMode("update").foreachBatch(batch_writer(f"{work}/counts")),
+                  f"{work}/counts_checkpoint")
+    return latest_per_key(read_batches(spark, f"{work}/counts"), ["endpoint_id"])
 
 
 def _endpoint_snapshot(spark, base, work) -> DataFrame:
@@ -113,8 +200,8 @@ def windowed_endpoint_counts(spark: SparkSession, base: str, work_dir: str | Non
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Hourly routed-message counts per endpoint by message time.  Messages are
     routed as of their time against the endpoint changelog (loaded first); the
-    hourly counts are streaming state without a watermark, so late records
-    update their old windows and nothing is dropped."""
+    hourly counts are a versioned state table merged every micro-batch with no
+    watermark, so late records update their old windows and nothing is dropped."""
     work = _work(spark, "windowed_endpoint_counts", work_dir)
     with_effective_time(keyed(read_table(spark, base, "endpoint_log"))) \
         .write.mode("overwrite").parquet(f"{work}/endpoint_changes")
@@ -123,20 +210,21 @@ def windowed_endpoint_counts(spark: SparkSession, base: str, work_dir: str | Non
     msgs = (enriched.filter(F.col("value").isNotNull() & F.col("value.product_id").isNotNull())
             .select(F.col("value.product_id").alias("key"), "partition", "offset", "timestamp"))
 
+    counts = VersionedState(spark, f"{work}/counts")
+
     def route_batch(df: DataFrame, batch_id: int) -> None:
         r = asof_join(df, changes, hot_keys=None)
-        (r.select(F.col("match.value.endpoint_id").alias("endpoint_id"), "timestamp")
-         .write.mode("overwrite").parquet(f"{work}/routed/batch_id={batch_id}"))
+        hourly = (r.groupBy(F.col("match.value.endpoint_id").alias("endpoint_id"),
+                            F.date_trunc("hour", "timestamp").alias("window_start"))
+                  .agg(F.count(F.lit(1)).alias("messages")))
+        counts.write(_merge_counts(counts.read_before(batch_id), hourly, ["endpoint_id", "window_start"],
+                                   "messages", url=False), batch_id)
 
     run_available(msgs.writeStream.foreachBatch(route_batch), f"{work}/checkpoint")
-    routed = (spark.readStream.schema("endpoint_id string, timestamp timestamp, batch_id int")
-              .parquet(f"{work}/routed"))
-    hourly = (routed.groupBy("endpoint_id", F.window("timestamp", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("messages"))
-              .select("endpoint_id", F.col("w.start").alias("window_start"), "messages"))
-    run_available(hourly.writeStream.outputMode("update").foreachBatch(batch_writer(f"{work}/counts")),
-                  f"{work}/counts_checkpoint")
-    return latest_per_key(read_batches(spark, f"{work}/counts"), ["endpoint_id", "window_start"])
+    latest = counts.latest()
+    if latest is None:
+        return spark.createDataFrame([], "endpoint_id string, window_start timestamp, messages bigint")
+    return latest.select("endpoint_id", "window_start", F.col("messages").cast("long"))
 
 
 def decode_stream(spark: SparkSession, base: str, work_dir: str | None = None,

@@ -1,0 +1,101 @@
+"""Keyed changelog state kept as a versioned table, advanced once per micro-batch.
+
+The state is the first level of the changelog fold: one row per (key,
+partition) with the partition's timestamp high-water mark and its last record.
+Micro-batch ``n`` reads version ``n-1``, joins the batch against it with the
+batch operators (effective time seeded by the high-water marks, the salted
+as-of join), and writes version ``n``.  A replayed batch recomputes the same
+version from the same input, so output and state are written exactly once per
+batch id; the state is an ordinary table, readable after the run.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from keyroute.operators.asof import asof_join
+from keyroute.operators.changelog import with_effective_time
+
+EARLIEST = "0001-01-01 00:00:00"
+
+
+class VersionedState:
+    """Versions ``<root>/v=<batch_id>`` of a state table."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _fs(self):
+        jvm = self.spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def versions(self) -> list[int]:
+        path, fs = self._fs()
+        if not fs.exists(path):
+            return []
+        out = []
+        for st in fs.listStatus(path):
+            name = st.getPath().getName()
+            if name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def read_before(self, batch_id: int) -> DataFrame | None:
+        older = [v for v in self.versions() if v < batch_id]
+        return self.spark.read.parquet(f"{self.root}/v={older[-1]}") if older else None
+
+    def write(self, df: DataFrame, batch_id: int) -> DataFrame:
+        df.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
+        return self.spark.read.parquet(f"{self.root}/v={batch_id}")
+
+    def latest(self) -> DataFrame | None:
+        v = self.versions()
+        return self.spark.read.parquet(f"{self.root}/v={v[-1]}") if v else None
+
+
+def advance(prev: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """New state: per (key, partition) the high-water mark and last record."""
+    rows = changes.select("key", "partition", F.col("timestamp").alias("high"), "offset", "value", "timestamp")
+    u = rows if prev is None else prev.unionByName(rows)
+    return (u.groupBy("key", "partition")
+            .agg(F.max("high").alias("high"),
+                 F.max_by(F.struct("offset", "value", "timestamp"), "offset").alias("l"))
+            .select("key", "partition", "high", F.col("l.offset").alias("offset"),
+                    F.col("l.value").alias("value"), F.col("l.timestamp").alias("timestamp")))
+
+
+def current(state: DataFrame) -> DataFrame:
+    """Current version per key: the last record of the partition whose
+    (high-water mark, partition, offset) is greatest."""
+    rec = F.struct("high", "partition", "offset", "value", "timestamp")
+    return (state.groupBy("key").agg(F.max_by(rec, F.struct("high", "partition", "offset")).alias("c"))
+            .select("key", F.col("c.value").alias("value"), F.col("c.partition").alias("partition"),
+                    F.col("c.offset").alias("offset"), F.col("c.timestamp").alias("timestamp"),
+                    F.col("c.high").alias("effective_time")))
+
+
+def seeded_effective_time(prev: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """Effective time of a batch's changes, continuing each partition's
+    high-water mark from the previous state."""
+    if prev is None:
+        return with_effective_time(changes)
+    c = changes.withColumn("_seed", F.lit(False))
+    seeds = prev.select("key", F.lit(None).cast(changes.schema["value"].dataType).alias("value"), "partition",
+                        F.lit(-1).cast("long").alias("offset"), F.col("high").alias("timestamp"),
+                        F.lit(True).alias("_seed"))
+    return with_effective_time(c.unionByName(seeds)).filter(~F.col("_seed")).drop("_seed")
+
+
+def join_batch(prev: DataFrame | None, changes: DataFrame, stream: DataFrame, key: str = "key",
+               time: str = "timestamp") -> DataFrame:
+    """One micro-batch of the live join: each stream row sees the latest change
+    of its key processed so far (earlier batches first, then this batch's
+    changes up to the row's time)."""
+    eff = seeded_effective_time(prev, changes)
+    if prev is not None:
+        before = current(prev).withColumn("effective_time", F.to_timestamp(F.lit(EARLIEST)))
+        eff = eff.unionByName(before.select(*eff.columns))
+    return asof_join(stream, eff, key=key, time=time)

@@ -32,6 +32,12 @@ def test_join_live_equals_asof(spark, sf_mid, workdir):
     assert rows(s) == rows(b)
 
 
+def test_join_live_state_store_mode_equals_asof(spark, sf_small, workdir):
+    s = jobs.join_live(spark, sf_small, work_dir=workdir, state_mode="store")
+    b = enrichment.join_asof(spark, sf_small).drop("product_offset")
+    assert rows(s) == rows(b)
+
+
 def test_enrich_stream_equals_asof(spark, odd, workdir):
     s = jobs.enrich_stream(spark, odd, work_dir=workdir)
     e = enrichment.join_asof(spark, odd).drop("product_offset")
@@ -103,5 +109,10 @@ def test_join_live_time_ordered_pieces_across_restart(spark, sf_small, workdir):
                       os.path.join(landing, f"{name}-{i:03d}.parquet"))
         if i in (1, 3):  # two runs: the second resumes from the checkpoint
             result = jobs.join_live(spark, landing, work_dir=work, max_files_per_trigger=1)
+            store = jobs.join_live(spark, landing, work_dir=work + "-store", max_files_per_trigger=1,
+                                   state_mode="store")
+            state = jobs.latest_by_key_stream(spark, landing, work_dir=work + "-table", max_files_per_trigger=1)
     b = enrichment.join_asof(spark, sf_small).drop("product_offset")
     assert rows(result) == rows(b)
+    assert rows(store) == rows(b)
+    assert rows(state) == rows(tables.latest_products(spark, sf_small), state.columns)
