@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 DEFAULT_ROWS_PER_SALT = 1 << 21
 DEFAULT_MAX_HOT_KEYS = 4096
-MAX_SALTS = 1024
+MAX_SALTS = 1 << 15
 
 
 def find_hot_keys(df: DataFrame, key_col: str, rows_per_salt: int = DEFAULT_ROWS_PER_SALT,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyroute.functions.time import utc_day
 from keyroute.operators.asof import asof_lookup
 from keyroute.operators.changelog import (distinct_records, fold_latest, keyed, live, snapshot,
                                           with_effective_time)
@@ -64,7 +65,7 @@ def enrich_misses(spark: SparkSession, base: str) -> DataFrame:
     reason = (F.when(F.col("match").isNotNull(), F.lit("deleted"))
               .when(F.col("_known").isNotNull(), F.lit("no_product_yet"))
               .otherwise(F.lit("unknown_key")))
-    return (missed.select("key", F.to_date("timestamp").alias("day"), reason.alias("reason"))
+    return (missed.select("key", utc_day(F.col("timestamp")).alias("day"), reason.alias("reason"))
             .groupBy("key", "day", "reason").agg(F.count(F.lit(1)).alias("missed")))
 
 

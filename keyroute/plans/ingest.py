@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyroute.operators.parallel import spread
 from keyroute.session import scratch_dir
 from keyroute.sources.order_files import parse_lines, quarantined_lines, valid_orders
 from keyroute.sources.tables import read_table
@@ -25,14 +26,14 @@ def write_orders(parsed: DataFrame, out: str) -> None:
 def ingest_orders(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Load order batch files into keyed order records; invalid lines are quarantined."""
     out = out_dir or scratch_dir(spark, "ingest_orders")
-    write_orders(parse_lines(read_table(spark, base, "order_files")), out)
+    write_orders(parse_lines(spread(read_table(spark, base, "order_files"))), out)
     t = spark.read.parquet(f"{out}/topic")
     return t.select("key", "value.order_id", "value.price", "value.product_id", "file_name", "line_no")
 
 
 def ingest_file_report(spark: SparkSession, base: str) -> DataFrame:
     """Per landed file: lines, and how many became orders, were skipped or quarantined."""
-    p = parse_lines(read_table(spark, base, "order_files"))
+    p = parse_lines(spread(read_table(spark, base, "order_files")))
     return p.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("kind") == "valid", 1)).alias("valid"),

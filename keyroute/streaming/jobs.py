@@ -7,9 +7,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyroute.functions.time import utc_hour_start
 from keyroute.operators.asof import asof_join
 from keyroute.operators.changelog import keyed, snapshot, with_effective_time
 from keyroute.operators.enrich import ENRICHED_FIELDS
+from keyroute.operators.parallel import spread
 from keyroute.session import scratch_dir
 from keyroute.sources.order_files import file_lines, parse_lines, quarantined_lines, valid_orders
 from keyroute.sources.tables import read_table, stream_table
@@ -215,7 +217,7 @@ def windowed_endpoint_counts(spark: SparkSession, base: str, work_dir: str | Non
     def route_batch(df: DataFrame, batch_id: int) -> None:
         r = asof_join(df, changes, hot_keys=None)
         hourly = (r.groupBy(F.col("match.value.endpoint_id").alias("endpoint_id"),
-                            F.date_trunc("hour", "timestamp").alias("window_start"))
+                            utc_hour_start(F.col("timestamp")).alias("window_start"))
                   .agg(F.count(F.lit(1)).alias("messages")))
         counts.write(_merge_counts(counts.read_before(batch_id), hourly, ["endpoint_id", "window_start"],
                                    "messages", url=False), batch_id)
@@ -238,7 +240,7 @@ def decode_stream(spark: SparkSession, base: str, work_dir: str | None = None,
     raw = stream_table(spark, base, "wire_log", max_files_per_trigger=max_files_per_trigger)
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        df.persist()
+        df = spread(df).persist()
         outcomes = []
         for t in topics:
             recs = topic_records(df, registry, t).persist()
@@ -276,7 +278,7 @@ def ingest_stream(spark: SparkSession, landing: str, work_dir: str | None = None
     lines = file_lines(files, root=landing)
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(df).persist()
+        parsed = parse_lines(spread(df)).persist()
         (valid_orders(parsed).select("key", F.struct("order_id", "price", "product_id").alias("value"),
                                      "file_name", "line_no")
          .write.mode("overwrite").parquet(f"{work}/topic/batch_id={batch_id}"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyroute.functions.time import utc_moment
 from keyroute.operators.asof import asof_join
 from keyroute.operators.changelog import with_effective_time
 
@@ -96,6 +97,6 @@ def join_batch(prev: DataFrame | None, changes: DataFrame, stream: DataFrame, ke
     changes up to the row's time)."""
     eff = seeded_effective_time(prev, changes)
     if prev is not None:
-        before = current(prev).withColumn("effective_time", F.to_timestamp(F.lit(EARLIEST)))
+        before = current(prev).withColumn("effective_time", utc_moment(EARLIEST))
         eff = eff.unionByName(before.select(*eff.columns))
     return asof_join(stream, eff, key=key, time=time)
