@@ -18,14 +18,14 @@ def stream_table(spark: SparkSession, base: str, name: str, schema=None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` of ``base`` as a file stream.
 
-    The stream source watches ``base`` and picks up only files named like the
-    table, so a landing folder that receives ``<name>.parquet`` part files (or a
-    single file) can be followed as it grows.
+    The source follows every ``<base>/<name>*.parquet`` entry, single files and
+    Spark-written table folders alike, so a landing folder that receives new
+    pieces of the table can be followed as it grows.
     """
+    pattern = f"{base.rstrip('/')}/{name}*.parquet"
     if schema is None:
-        schema = spark.read.parquet(f"{base.rstrip('/')}/{name}*.parquet").schema
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}*.parquet"))
+        schema = spark.read.parquet(pattern).schema
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base)
+    return reader.parquet(pattern)

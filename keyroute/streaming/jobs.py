@@ -21,6 +21,11 @@ from keyroute.streaming.merge_state import VersionedState, advance, current, joi
 from keyroute.streaming.runner import batch_writer, latest_per_key, read_batches, run_available
 
 
+ENRICHED_ROWS = ("key int, order_id int, price float, product_id int, product_name string, "
+                 "product_price float, order_partition int, order_offset bigint, timestamp timestamp")
+COUNT_ROWS = "endpoint_id string, endpoint_url string, processed_total bigint"
+
+
 def _work(spark: SparkSession, job: str, work_dir: str | None) -> str:
     return work_dir or scratch_dir(spark, job)
 
@@ -74,7 +79,10 @@ def latest_by_key_stream(spark: SparkSession, base: str, work_dir: str | None =
         state.write(advance(state.read_before(batch_id), c), batch_id)
 
     run_available(_sides(changes, None).writeStream.foreachBatch(handle), f"{work}/checkpoint")
-    return live_products(state.latest())
+    latest = state.latest()
+    if latest is None:
+        return spark.createDataFrame([], "key int, product_id int, name string, price float, offset bigint")
+    return live_products(latest)
 
 
 def live_products(state: DataFrame) -> DataFrame:
@@ -119,7 +127,7 @@ def _enrich_stream(spark, base, work, max_files_per_trigger, state_mode="table")
     _live_join_job(spark, work, products, orders.select("key", F.when(F.col("value").isNotNull(), F.struct("value.order_id", "value.price")).alias("value"),
                                                          "partition", "offset", "timestamp"),
                    F.col("key"), write_output, state_mode)
-    return read_batches(spark, f"{work}/enriched").drop("batch_id")
+    return read_batches(spark, f"{work}/enriched", ENRICHED_ROWS).drop("batch_id")
 
 
 def enrich_stream(spark: SparkSession, base: str, work_dir: str | None = None,
@@ -164,7 +172,7 @@ def route_stream(spark: SparkSession, base: str, work_dir: str | None = None,
                    F.col("value.product_id"), write_output, "table")
     latest = counts.latest()
     if latest is None:
-        return spark.createDataFrame([], "endpoint_id string, endpoint_url string, processed_total bigint")
+        return spark.createDataFrame([], COUNT_ROWS)
     return latest.select("endpoint_id", "endpoint_url", F.col("processed_total").cast("long"))
 
 
@@ -176,7 +184,7 @@ def _count_stream(spark, source: DataFrame, work: str, count_name: str = "proces
                                                  F.count(F.lit(1)).alias(count_name)))
     run_available(counts.writeStream.outputMode("update").foreachBatch(batch_writer(f"{work}/counts")),
                   f"{work}/counts_checkpoint")
-    return latest_per_key(read_batches(spark, f"{work}/counts"), ["endpoint_id"])
+    return latest_per_key(read_batches(spark, f"{work}/counts", COUNT_ROWS), ["endpoint_id"])
 
 
 def _endpoint_snapshot(spark, base, work) -> DataFrame:
@@ -260,7 +268,7 @@ def decode_stream(spark: SparkSession, base: str, work_dir: str | None = None,
         df.unpersist()
 
     run_available(raw.writeStream.foreachBatch(handle), f"{work}/checkpoint")
-    o = read_batches(spark, f"{work}/outcomes")
+    o = read_batches(spark, f"{work}/outcomes", "topic string, outcome string, count bigint")
     return o.groupBy("topic", "outcome").agg(F.sum("count").alias("rows"))
 
 
@@ -286,5 +294,6 @@ def ingest_stream(spark: SparkSession, landing: str, work_dir: str | None = None
         parsed.unpersist()
 
     run_available(lines.writeStream.foreachBatch(handle), f"{work}/checkpoint")
-    t = read_batches(spark, f"{work}/topic")
+    t = read_batches(spark, f"{work}/topic", "key int, value struct<order_id:int,price:float,product_id:int>, "
+                                             "file_name string, line_no int")
     return t.select("key", "value.order_id", "value.price", "value.product_id", "file_name", "line_no")

@@ -27,12 +27,18 @@ def batch_writer(out: str, fmt: str = "parquet"):
     return write
 
 
-def read_batches(spark: SparkSession, out: str, schema=None) -> DataFrame:
-    """All written micro-batches with their ``batch_id``."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.option("basePath", out).parquet(f"{out}/batch_id=*")
+def _exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(jpath)) and len(fs.listStatus(jpath)) > 0
+
+
+def read_batches(spark: SparkSession, out: str, empty_schema: str | None = None) -> DataFrame:
+    """All written micro-batches with their ``batch_id``; when no micro-batch has
+    run yet, an empty frame of ``empty_schema`` (plus ``batch_id``)."""
+    if not _exists(spark, out) and empty_schema is not None:
+        return spark.createDataFrame([], f"{empty_schema}, batch_id int")
+    return spark.read.option("basePath", out).parquet(f"{out}/batch_id=*")
 
 
 def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:
