@@ -71,7 +71,7 @@ def enrich_misses(spark: SparkSession, base: str) -> DataFrame:
 
 def snapshot_asof_diff(spark: SparkSession, base: str) -> DataFrame:
     """Orders whose product differs between the as-of join and the final snapshot."""
-    orders = stream_rows(distinct_records(read_table(spark, base, "order_log")))
+    orders = stream_rows(read_table(spark, base, "order_log"))
     changes = product_changes(spark, base)
     looked = asof_lookup(orders.select("key", "partition", "offset", "timestamp"), changes)
     final = fold_latest(keyed(read_table(spark, base, "product_log"))).select(
@@ -80,9 +80,11 @@ def snapshot_asof_diff(spark: SparkSession, base: str) -> DataFrame:
     asof = F.when(F.col("match").isNotNull() & ~F.col("match.deleted"),
                   F.struct(F.col("match.partition").alias("partition"), F.col("match.offset").alias("offset")))
     j = j.withColumn("_asof", asof)
-    return (j.filter(~F.col("_asof").eqNullSafe(F.col("_snap")))
+    diff = (j.filter(~F.col("_asof").eqNullSafe(F.col("_snap")))
             .select(F.col("partition").alias("order_partition"), F.col("offset").alias("order_offset"), "key",
                     F.col("_asof.offset").alias("asof_offset"), F.col("_snap.offset").alias("snapshot_offset")))
+    # copies of an order record give identical rows; only the differing ones are deduplicated
+    return diff.dropDuplicates(["order_partition", "order_offset"])
 
 
 def align_inputs(spark: SparkSession, base: str) -> DataFrame:

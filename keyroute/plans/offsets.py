@@ -113,19 +113,27 @@ def hot_keys(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
 
 def offset_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Per topic partition of every dump: missing offsets, repeated offsets and
-    offsets whose copies disagree."""
+    offsets whose copies disagree.
+
+    Copies are compared through two independent 64-bit hashes of the whole row
+    (nulls hash alike): an offset conflicts when its rows do not all share the
+    same hashes.  The per-offset aggregation then carries a few longs instead
+    of whole rows through the shuffle.
+    """
     per_offset = None
     for name in ("order_log", "product_log", "endpoint_log", "enriched_log", "wire_log"):
         t = read_table(spark, base, name)
-        row = F.struct(*[F.col(c) for c in t.columns])
+        cols = [F.col(c) for c in t.columns]
+        h1, h2 = F.xxhash64(*cols), F.xxhash64(F.lit("second"), *cols)
         g = (t.groupBy("topic", "partition", "offset")
-             .agg(F.count(F.lit(1)).alias("n"), F.count_distinct(row).alias("versions")))
+             .agg(F.count(F.lit(1)).alias("n"),
+                  ((F.min(h1) != F.max(h1)) | (F.min(h2) != F.max(h2))).alias("conflict")))
         per_offset = g if per_offset is None else per_offset.unionByName(g)
     return (per_offset.groupBy("topic", "partition").agg(
         F.sum("n").alias("records"), F.count(F.lit(1)).alias("distinct_offsets"),
         (F.max("offset") + 1 - F.count(F.lit(1))).alias("missing"),
         F.count(F.when(F.col("n") > 1, 1)).alias("repeated_offsets"),
-        F.count(F.when(F.col("versions") > 1, 1)).alias("conflicting")))
+        F.count(F.when(F.col("conflict"), 1)).alias("conflicting")))
 
 
 def publish_report(spark: SparkSession, base: str, table: str = "wire_log") -> DataFrame:
