@@ -12,10 +12,10 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str | None:
+def result_sql(name: str) -> str | None:
     path = _HERE / f"{name}.sql"
     return path.read_text() if path.exists() else None
 
 
-def all_reference_sql() -> dict[str, str]:
+def all_result_sql() -> dict[str, str]:
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}

@@ -1,9 +1,9 @@
 """Demo records for an empty deployment: endpoints, a product written n times,
 and orders, each checked against the schema registered for its record type.
 
-The values are the ones the original demo publishes, kept as they are so a
-seeded deployment routes exactly one order (order 1, through the product under
-key 1, whose product id 3 routes to endpoint3).
+The values are fixed demo values: a seeded deployment routes exactly one
+order (order 1, through the product under key 1, whose product id 3 routes to
+endpoint3), which makes the seed a quick end-to-end check.
 """
 
 from __future__ import annotations

@@ -126,11 +126,11 @@ def test_salted_asof_equals_unsalted(spark, sf_small):
 
 def test_results_do_not_depend_on_session_time_zone(spark, sf_mid):
     from keyroute.plans import enrichment, tables
-    from keyroute.plans.reference_sql import reference_sql
+    from keyroute.plans.result_sql import result_sql
     from tests.compare import assert_same_rows
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        assert_same_rows(tables.table_as_of_time(spark, sf_mid), sf_mid, reference_sql("table_as_of_time"))
-        assert_same_rows(enrichment.enrich_misses(spark, sf_mid), sf_mid, reference_sql("enrich_misses"))
+        assert_same_rows(tables.table_as_of_time(spark, sf_mid), sf_mid, result_sql("table_as_of_time"))
+        assert_same_rows(enrichment.enrich_misses(spark, sf_mid), sf_mid, result_sql("enrich_misses"))
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")

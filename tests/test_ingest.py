@@ -2,18 +2,18 @@ import pytest
 from pyspark.sql import Row
 
 from keyroute.plans import ingest
-from keyroute.plans.reference_sql import reference_sql
+from keyroute.plans.result_sql import result_sql
 from keyroute.sources.order_files import parse_lines
 from tests.compare import assert_same_rows
 
 
 @pytest.mark.parametrize("name", ["ingest_orders", "ingest_file_report"])
 @pytest.mark.parametrize("which", ["sf_mid", "odd"])
-def test_matches_reference_sql(spark, request, which, name, workdir):
+def test_matches_result_sql(spark, request, which, name, workdir):
     base = request.getfixturevalue(which)
     job = getattr(ingest, name)
     df = job(spark, base, out_dir=workdir) if name == "ingest_orders" else job(spark, base)
-    assert_same_rows(df, base, reference_sql(name))
+    assert_same_rows(df, base, result_sql(name))
 
 
 def test_line_rules(spark):

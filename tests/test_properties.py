@@ -8,15 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyroute.plans import offsets, routing, tables
-from keyroute.plans.reference_sql import reference_sql
+from keyroute.plans.result_sql import result_sql
 from tests.compare import assert_same_rows, duck_rows
 
 
 @pytest.mark.parametrize("name", ["upsert_product_table", "incremental_latest_by_key"])
 @pytest.mark.parametrize("which", ["sf_mid", "odd"])
-def test_merges_match_reference_sql(spark, request, which, name, workdir):
+def test_merges_match_result_sql(spark, request, which, name, workdir):
     base = request.getfixturevalue(which)
-    assert_same_rows(getattr(tables, name)(spark, base, out_dir=workdir), base, reference_sql(name))
+    assert_same_rows(getattr(tables, name)(spark, base, out_dir=workdir), base, result_sql(name))
 
 
 @pytest.mark.parametrize("which", ["sf_mid", "odd"])

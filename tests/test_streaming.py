@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from keyroute.operators.changelog import keyed, with_effective_time
 from keyroute.plans import enrichment, routing, tables
-from keyroute.plans.reference_sql import reference_sql
+from keyroute.plans.result_sql import result_sql
 from keyroute.sources.tables import read_table
 from keyroute.sources.wire import classify, load_registry
 from keyroute.streaming import jobs
@@ -57,7 +57,7 @@ def test_route_stream_counts_equal_batch_routing(spark, sf_mid, workdir):
 def test_endpoint_counts_stream_equals_batch(spark, sf_mid, workdir):
     s = jobs.endpoint_counts_stream(spark, sf_mid, work_dir=workdir)
     assert_same_rows(s.select("endpoint_id", "endpoint_url", "processed_total"), sf_mid,
-                     reference_sql("endpoint_counts"))
+                     result_sql("endpoint_counts"))
 
 
 def test_windowed_counts_equal_batch(spark, odd, workdir):
