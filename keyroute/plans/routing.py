@@ -232,3 +232,21 @@ def order_routing_counts(spark: SparkSession, base: str) -> DataFrame:
     routed = route(messages(e.select("key", "value", "partition", "offset", "timestamp")),
                    _endpoints(spark, base))
     return counts_per_endpoint(routed, "orders")
+
+
+def endpoint_method_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Routing-table hygiene: per endpoint id of the current table and method as
+    it would be sent (trimmed, upper case; null stays null), how many product
+    keys use it, and whether the id is addressed with more than one method or
+    with methods whose raw spelling differs."""
+    e = _endpoints(spark, base).select(
+        F.col("value.endpoint_id").alias("endpoint_id"),
+        F.upper(F.trim(F.col("value.http_method"))).alias("method"),
+        F.col("value.http_method").alias("raw_method"))
+    per = e.groupBy("endpoint_id", "method").agg(F.count(F.lit(1)).alias("product_keys"),
+                                                 F.count_distinct("raw_method").alias("spellings"))
+    ids = per.groupBy("endpoint_id").agg(F.count("method").alias("_methods"),
+                                        F.max("spellings").alias("_spellings"))
+    return (per.join(ids, "endpoint_id", "left")
+            .select("endpoint_id", "method", "product_keys", "spellings",
+                    ((F.col("_methods") > 1) | (F.col("_spellings") > 1)).alias("inconsistent")))
