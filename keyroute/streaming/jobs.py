@@ -15,7 +15,7 @@ from keyroute.operators.parallel import spread
 from keyroute.session import scratch_dir
 from keyroute.sources.order_files import file_lines, parse_lines, quarantined_lines, valid_orders
 from keyroute.sources.tables import read_table, stream_table
-from keyroute.sources.wire import classify, load_registry, topic_records
+from keyroute.sources.wire import classify, load_registry
 from keyroute.streaming.live import live_join
 from keyroute.streaming.merge_state import VersionedState, advance, current, join_batch
 from keyroute.streaming.runner import batch_writer, latest_per_key, read_batches, run_available
@@ -247,25 +247,20 @@ def decode_stream(spark: SparkSession, base: str, work_dir: str | None = None,
     topics = registry.topics()
     raw = stream_table(spark, base, "wire_log", max_files_per_trigger=max_files_per_trigger)
 
+    columns = {t: f"_record_{i}" for i, t in enumerate(topics)}
+
     def handle(df: DataFrame, batch_id: int) -> None:
-        df = spread(df).persist()
-        outcomes = []
-        for t in topics:
-            recs = topic_records(df, registry, t).persist()
-            (recs.filter(F.col("outcome") == "valid").select("key", "value", "partition", "offset", "timestamp")
+        c = classify(spread(df), registry, record_columns=columns).persist()
+        for t, col in columns.items():
+            (c.filter((F.col("topic") == t) & (F.col("outcome") == "valid"))
+             .select(F.col("key_int").alias("key"), F.col(col).alias("value"), "partition", "offset", "timestamp")
              .write.mode("overwrite").parquet(f"{work}/valid/topic={t}/batch_id={batch_id}"))
-            (recs.filter(F.col("outcome") == "quarantined")
-             .select("topic", "partition", "offset", "timestamp", F.col("raw_key").alias("key"),
-                     F.col("raw_value").alias("value"), "reason")
-             .write.mode("overwrite").parquet(f"{work}/quarantine/topic={t}/batch_id={batch_id}"))
-            outcomes.append(recs.groupBy("topic", "outcome").count())
-        other = classify(df.filter(~F.col("topic").isin(topics)), registry)
-        outcomes.append(other.groupBy("topic", "outcome").count())
-        total = outcomes[0]
-        for o in outcomes[1:]:
-            total = total.unionByName(o)
-        total.write.mode("overwrite").parquet(f"{work}/outcomes/batch_id={batch_id}")
-        df.unpersist()
+        (c.filter(F.col("outcome") == "quarantined")
+         .select("topic", "partition", "offset", "timestamp", "key", "value", "reason")
+         .write.mode("overwrite").parquet(f"{work}/quarantine/batch_id={batch_id}"))
+        (c.groupBy("topic", "outcome").count()
+         .write.mode("overwrite").parquet(f"{work}/outcomes/batch_id={batch_id}"))
+        c.unpersist()
 
     run_available(raw.writeStream.foreachBatch(handle), f"{work}/checkpoint")
     o = read_batches(spark, f"{work}/outcomes", "topic string, outcome string, count bigint")

@@ -73,6 +73,11 @@ def test_decode_stream_counts_equal_batch(spark, odd, workdir):
     c = classify(read_table(spark, odd, "wire_log"), load_registry(spark, odd))
     b = c.groupBy("topic", "outcome").agg(F.count(F.lit(1)).alias("rows"))
     assert rows(s) == rows(b)
+    from keyroute.plans import wire
+    for topic in ("in.orders", "in.products"):
+        typed = spark.read.parquet(f"{workdir}/valid/topic={topic}")
+        expected = wire.topic_decode(spark, odd, topic=topic, out_dir=f"{workdir}/check-{topic}")
+        assert rows(typed.drop("batch_id")) == rows(expected.filter("value IS NOT NULL"))
 
 
 def _write_pieces(spark, src, landing, pieces):
