@@ -24,9 +24,11 @@ EARLIEST = "0001-01-01 00:00:00"
 class VersionedState:
     """Versions ``<root>/v=<batch_id>`` of a state table."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep: int = 2):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keep = keep
+        self._written: list[int] = []
 
     def _fs(self):
         jvm = self.spark._jvm
@@ -50,8 +52,22 @@ class VersionedState:
 
     def write(self, df: DataFrame, batch_id: int) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
+        self._written.append(batch_id)
+        self._drop_superseded()
         return self.spark.read.parquet(f"{self.root}/v={batch_id}")
 
+    def _drop_superseded(self) -> None:
+        """Delete versions this writer created earlier in the same run, keeping
+        the newest ``keep`` (a replayed batch reads the one before it)."""
+        newest = sorted(set(self._written))
+        stale = newest[:-self.keep] if len(newest) > self.keep else []
+        if not stale:
+            return
+        path, fs = self._fs()
+        for v in stale:
+            fs.delete(path.suffix(f"/v={v}"), True)
+        self._written = [v for v in self._written if v not in stale]
+
     def latest(self) -> DataFrame | None:
         v = self.versions()
         return self.spark.read.parquet(f"{self.root}/v={v[-1]}") if v else None
