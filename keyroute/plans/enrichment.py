@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyroute.functions.time import utc_day
 from keyroute.operators.asof import asof_lookup
-from keyroute.operators.changelog import (distinct_records, fold_latest, keyed, live, snapshot,
+from keyroute.operators.changelog import (distinct_records, fold_latest, keyed, snapshot,
                                           with_effective_time)
 from keyroute.operators.enrich import (enrich, enrich_asof, flat_endpoint, messages,
                                        order_product, route_asof, stream_rows)

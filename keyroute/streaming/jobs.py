@@ -16,7 +16,7 @@ from keyroute.session import scratch_dir
 from keyroute.sources.order_files import file_lines, parse_lines, quarantined_lines, valid_orders
 from keyroute.sources.tables import read_table, stream_table
 from keyroute.sources.wire import classify, load_registry
-from keyroute.streaming.live import live_join
+from keyroute.streaming.live import live_join, live_table
 from keyroute.streaming.merge_state import VersionedState, advance, current, join_batch
 from keyroute.streaming.runner import batch_writer, latest_per_key, read_batches, run_available
 
@@ -64,15 +64,24 @@ def _merge_counts(prev: DataFrame | None, batch: DataFrame, keys: list[str], cou
 
 
 def latest_by_key_stream(spark: SparkSession, base: str, work_dir: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None, state_mode: str = "table") -> DataFrame:
     """The product table kept as keyed state while the changelog streams in.
 
-    Each micro-batch advances the state table (one row per key and partition:
-    high-water mark and last record); the table after the run folds it to one
-    row per live key."""
+    By default each micro-batch advances the state table (one row per key and
+    partition: high-water mark and last record) and the table after the run
+    folds it to one row per live key.  With ``state_mode='store'`` the state is
+    one row per key in Spark's state store, and each micro-batch emits the
+    current row of every key it changed."""
     work = _work(spark, "latest_by_key_stream", work_dir)
-    state = VersionedState(spark, f"{work}/state")
     changes = stream_table(spark, base, "product_log", max_files_per_trigger=max_files_per_trigger)
+    if state_mode == "store":
+        run_available(live_table(changes).writeStream.foreachBatch(batch_writer(f"{work}/table")),
+                      f"{work}/checkpoint")
+        t = latest_per_key(read_batches(spark, f"{work}/table",
+                                        "key int, deleted boolean, offset bigint, product_id int, name string, "
+                                        "price float"), ["key"])
+        return t.filter(~F.col("deleted")).select("key", "product_id", "name", "price", "offset")
+    state = VersionedState(spark, f"{work}/state")
 
     def handle(df: DataFrame, batch_id: int) -> None:
         c, _ = _split(df)

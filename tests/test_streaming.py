@@ -4,7 +4,6 @@ time-ordered pieces across a restart."""
 import os
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from keyroute.operators.changelog import keyed, with_effective_time
@@ -21,9 +20,10 @@ def rows(df, cols=None):
 
 
 def test_latest_by_key_stream_equals_batch_fold(spark, sf_mid, workdir):
-    s = jobs.latest_by_key_stream(spark, sf_mid, work_dir=workdir)
     b = tables.latest_products(spark, sf_mid)
-    assert rows(s) == rows(b, ["key", "product_id", "name", "price", "offset"])
+    for mode in ("table", "store"):
+        s = jobs.latest_by_key_stream(spark, sf_mid, work_dir=f"{workdir}/{mode}", state_mode=mode)
+        assert rows(s) == rows(b, ["key", "product_id", "name", "price", "offset"]), mode
 
 
 def test_join_live_equals_asof(spark, sf_mid, workdir):

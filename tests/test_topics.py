@@ -1,7 +1,8 @@
 from pyspark.sql import functions as F
 
 from keyroute.functions.avro import int_be
-from keyroute.sources.topics import read_topic, stream_to_topic, stream_topic, write_topic
+from keyroute.sources.topics import (print_records, read_topic, stream_to_topic, stream_topic,
+                                     typed_records, write_topic)
 from keyroute.sources.wire import key_int
 from keyroute.streaming.runner import run_available
 
@@ -28,3 +29,13 @@ def test_stream_topic_appends_once_across_restart(spark, sf_small, workdir):
     assert dst.count() == orders.count()
     assert sorted(r[0] for r in dst.select(key_int(F.col("key"))).collect() if r[0] is not None) == \
         sorted(r[0] for r in orders.select("key").collect() if r[0] is not None)
+
+
+def test_console_sink_prints_keyed_stream(spark, sf_small, workdir):
+    raw = spark.read.parquet(f"{sf_small}/wire_log.parquet").filter("topic = 'in.endpoints'")
+    write_topic(raw, workdir, "in.endpoints")
+    typed = typed_records(stream_topic(spark, workdir, "in.endpoints"), key_int(F.col("key")),
+                          F.struct(F.octet_length("value").alias("bytes")))
+    q = print_records(typed, f"{workdir}/ck-console").trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert q.exception() is None and q.lastProgress["numInputRows"] == raw.count()
