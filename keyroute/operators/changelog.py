@@ -30,14 +30,15 @@ def keyed(df: DataFrame) -> DataFrame:
 
 
 def with_effective_time(changes: DataFrame, out_col: str = "effective_time",
-                        block_size: int = DEFAULT_BLOCK) -> DataFrame:
+                        block_size: int = DEFAULT_BLOCK, distinct: bool = False) -> DataFrame:
     """Add the effective time of every change (see module doc).
 
     Computed per (key, partition) in offset blocks, so a key that dominates a
-    partition is still spread over many tasks.
+    partition is still spread over many tasks.  With ``distinct``, copies of a
+    record (same partition and offset) are reduced to one in the same shuffle.
     """
     return running_max(changes, ["key", "partition"], "offset", "timestamp", out_col,
-                       inclusive=True, block_size=block_size)
+                       inclusive=True, block_size=block_size, dedupe_on=["offset"] if distinct else None)
 
 
 def change_order(eff_col: str = "effective_time") -> list[str]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keyroute.functions.time import utc_day
 from keyroute.operators.asof import asof_lookup
-from keyroute.operators.changelog import (distinct_records, fold_latest, keyed, snapshot,
+from keyroute.operators.changelog import (fold_latest, keyed, snapshot,
                                           with_effective_time)
 from keyroute.operators.enrich import (enrich, enrich_asof, flat_endpoint, messages,
                                        order_product, route_asof, stream_rows)
@@ -89,14 +89,14 @@ def snapshot_asof_diff(spark: SparkSession, base: str) -> DataFrame:
 
 def align_inputs(spark: SparkSession, base: str) -> DataFrame:
     """Product changes and orders of each key merged into one processing order."""
-    t = with_effective_time(keyed(distinct_records(read_table(spark, base, "product_log"))))
+    t = with_effective_time(keyed(read_table(spark, base, "product_log")), distinct=True)
     t = t.select("key", F.lit("table").alias("side"), F.lit(0).alias("_rank"), "partition", "offset",
                  F.col("effective_time").alias("event_time"), F.col("value").isNull().alias("is_delete"))
-    s = keyed(distinct_records(read_table(spark, base, "order_log")))
+    s = keyed(read_table(spark, base, "order_log"))
     s = s.select("key", F.lit("stream").alias("side"), F.lit(1).alias("_rank"), "partition", "offset",
                  F.col("timestamp").alias("event_time"), F.lit(False).alias("is_delete"))
     u = running_count(t.unionByName(s), ["key"], ["event_time", "_rank", "partition", "offset"], "seq",
-                      time_block("event_time", HOUR_MICROS))
+                      time_block("event_time", HOUR_MICROS), dedupe_on=["side", "partition", "offset"])
     return u.select("key", "seq", "side", "partition", "offset", "event_time", "is_delete")
 
 

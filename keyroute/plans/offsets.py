@@ -77,8 +77,8 @@ def late(log: DataFrame) -> DataFrame:
     The running maximum is computed in offset blocks, so a topic partition (a
     single ordered sequence of arbitrary length) is spread over many tasks.
     """
-    d = distinct_records(log)
-    hw = running_max(d, ["topic", "partition"], "offset", "timestamp", "high_water", inclusive=False)
+    hw = running_max(log, ["topic", "partition"], "offset", "timestamp", "high_water", inclusive=False,
+                     dedupe_on=["offset"])
     lateness = F.floor((F.unix_micros("high_water") - F.unix_micros("timestamp")) / 1000).cast("long")
     return (hw.filter(F.col("timestamp") < F.col("high_water"))
             .select("topic", "partition", "offset", "key", "timestamp", "high_water",
