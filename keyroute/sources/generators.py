@@ -96,3 +96,38 @@ def seed_topics(spark: SparkSession, out_dir: str, n: int = 9, registry: Registr
         published = t if published is None else published.unionByName(t)
     published.groupBy("topic").count().write.mode("overwrite").parquet(f"{out_dir}/_report")
     return published
+
+
+def seed_raw_topics(spark: SparkSession, registry: Registry, location: str, n: int = 9,
+                    orders_topic: str = "in.orders", products_topic: str = "in.products",
+                    endpoints_topic: str = "in.endpoints", start: str = "2026-03-02 00:00:00") -> DataFrame:
+    """Publish the demo records as raw wire records (4-byte keys, values framed
+    with the latest registered schema id of each topic) into topic folders under
+    ``location``: endpoints and products first, orders after both are written.
+    Offsets count from 0 per topic; timestamps put the tables before the orders.
+    Returns the raw records written."""
+    from keyroute.functions.avro import frame, int_be, with_encoded_body
+    from keyroute.functions.time import utc_moment
+    from keyroute.sources.topics import read_topic, write_topic
+
+    t0 = utc_moment(start)
+    plans = [
+        (endpoints_topic, generate_endpoints(spark, n, registry, endpoints_topic), "key", 0),
+        (products_topic, generate_products(spark, n, registry, products_topic), "seq", 0),
+        (orders_topic, generate_orders(spark, n, registry, orders_topic), "key", 60),
+    ]
+    for topic, df, seq, delay in plans:
+        schema = registry.latest(topic)
+        fields = list(schema.fields)
+        rec = df.withColumn("_rec", F.struct(*[F.col(name) for name, _ in fields]))
+        rec = with_encoded_body(rec, "_rec", fields, "_body")
+        raw = rec.select(int_be(F.col("key")).alias("key"), frame(F.lit(schema.schema_id), F.col("_body")).alias("value"),
+                         F.lit(topic).alias("topic"), F.lit(0).alias("partition"),
+                         (F.col(seq) - 1).cast("long").alias("offset"),
+                         F.timestamp_seconds(F.unix_seconds(t0) + delay + F.col(seq)).alias("timestamp"))
+        write_topic(raw, location, topic)
+    out = None
+    for topic, _, _, _ in plans:
+        t = read_topic(spark, location, topic)
+        out = t if out is None else out.unionByName(t)
+    return out
