@@ -100,11 +100,17 @@ def align_inputs(spark: SparkSession, base: str) -> DataFrame:
     return u.select("key", "seq", "side", "partition", "offset", "event_time", "is_delete")
 
 
-def replay(spark: SparkSession, base: str) -> DataFrame:
-    """Orders to products as of each order, re-keyed, endpoints as of each order."""
+def replay(spark: SparkSession, base: str, work: str) -> DataFrame:
+    """Orders to products as of each order, re-keyed, endpoints as of each order.
+
+    The enriched intermediate is written under ``work`` first: the second
+    as-of stage then finds its hot keys and joins on stored rows instead of
+    recomputing the first stage."""
     enriched = enrich_asof(read_table(spark, base, "order_log"), product_changes(spark, base))
-    routed = route_asof(messages(enriched.select("key", "value", "partition", "offset", "timestamp")),
-                        endpoint_changes(spark, base))
+    enriched.select("key", "value", "partition", "offset", "timestamp") \
+        .write.mode("overwrite").parquet(f"{work}/enriched")
+    stored = spark.read.parquet(f"{work}/enriched")
+    routed = route_asof(messages(stored), endpoint_changes(spark, base))
     return routed.select("key", F.col("value.order_id").alias("message_id"), *flat_endpoint(),
                          F.col("value.price").alias("price"), F.col("value.product_id").alias("product_id"),
                          F.col("value.product_name").alias("product_name"),
@@ -116,7 +122,7 @@ def replay_enrich_route(spark: SparkSession, base: str, out_dir: str | None = No
     """Replay history end to end and write the routed messages and the counts
     per endpoint_id next to them."""
     out = out_dir or scratch_dir(spark, "replay_enrich_route")
-    replay(spark, base).write.mode("overwrite").parquet(f"{out}/routed")
+    replay(spark, base, out).write.mode("overwrite").parquet(f"{out}/routed")
     routed = spark.read.parquet(f"{out}/routed")
     (routed.groupBy("endpoint_id").agg(F.count(F.lit(1)).alias("processed_total"))
      .write.mode("overwrite").parquet(f"{out}/counts"))
