@@ -18,6 +18,7 @@ newer change, like a key-at-a-time processor would.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +26,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+# The per-key function runs in Python workers; shipping this module's functions
+# by value means workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TABLE, STREAM = 0, 1
 
 
@@ -178,3 +184,13 @@ def live_table(changes: DataFrame) -> DataFrame:
         _process([f.name for f in cfields.fields], [], emit_table=True,
                  change_types=[f.dataType for f in cfields.fields]),
         out_schema, _state_schema(cfields), "append", GroupStateTimeout.NoTimeout)
+
+
+def read_state_table(spark, checkpoint: str, fields: list[str]) -> DataFrame:
+    """The table held in the state store of a finished or stopped live query:
+    one row per live key with its value fields and the deciding offset."""
+    st = spark.read.format("statestore").load(checkpoint)
+    g = F.col("value.groupState")
+    return (st.filter(g["has_version"] & ~g["v_deleted"])
+            .select(F.col("key.key").alias("key"), *[g[f"v_{f}"].alias(f) for f in fields],
+                    g["v_offset"].alias("offset")))

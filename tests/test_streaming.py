@@ -121,3 +121,11 @@ def test_join_live_time_ordered_pieces_across_restart(spark, sf_small, workdir):
     assert rows(result) == rows(b)
     assert rows(store) == rows(b)
     assert rows(state) == rows(tables.latest_products(spark, sf_small), state.columns)
+
+
+def test_state_store_table_is_readable_after_the_run(spark, sf_small, workdir):
+    from keyroute.streaming.live import read_state_table
+    jobs.latest_by_key_stream(spark, sf_small, work_dir=workdir, state_mode="store")
+    state = read_state_table(spark, f"{workdir}/checkpoint", ["product_id", "name", "price"])
+    b = tables.latest_products(spark, sf_small)
+    assert rows(state) == rows(b, ["key", "product_id", "name", "price", "offset"])
