@@ -108,3 +108,15 @@ def test_peek_trace_records_stage_totals(spark, odd):
     df = routing.peek_trace(spark, odd, observation=obs)
     counted = {r["stage"]: r["count"] for r in df.groupBy("stage").count().collect()}
     assert obs.get == {s: counted.get(s, 0) for s in routing.TRACE_STAGES}
+
+
+def test_resume_enrich_commits_after_output(spark, sf_mid, workdir):
+    from keyroute.plans import enrichment
+    out = enrichment.resume_enrich(spark, sf_mid, out_dir=workdir)
+    assert out.count() > 0
+    commits = {r["partition"]: r["committed_offset"] for r in spark.read.parquet(f"{workdir}/commits").collect()}
+    pending = offsets.pending_records(spark.read.parquet(f"{sf_mid}/order_log.parquet"),
+                                      offsets.current_commits(spark.read.parquet(f"{sf_mid}/committed_offsets.parquet")),
+                                      "order-enricher")
+    expected = {r[0]: r[1] + 1 for r in pending.groupBy("partition").agg(F.max("offset")).collect()}
+    assert commits == expected
