@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyroute.llm import exact_dedup, packing, quality_rules, secrets, simhash
+from keyroute.llm import (exact_dedup, lattice_lm, ordinal, packing, quality_rules, secrets, simhash, token_files, warc,
+                          word_table)
 from keyroute.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 END_ID = 2
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -26,6 +29,16 @@ def trusted_documents(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "labels").filter("quality = 1 AND toxic = 0").select("doc_id")
 
 
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """All pages written to web archives and read back."""
+    return warc.archive_round_trip(read_table(spark, base, "pages"))
+
+
+def token_file_index(spark: SparkSession, base: str) -> DataFrame:
+    """All documents written as token ids and read back: where each starts, its length and checksum."""
+    return token_files.token_file_round_trip(read_table(spark, base, "documents"), tokenizer_path(WORD_TOKENIZER), END_ID)
+
+
 def secret_scan(spark: SparkSession, base: str) -> DataFrame:
     """Passwords, keys and tokens in every document."""
     return secrets.secret_report(read_table(spark, base, "documents"))
@@ -53,3 +66,21 @@ def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Which copy of every text stays."""
     return exact_dedup.duplicate_report(read_table(spark, base, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, base: str) -> DataFrame:
+    """Probability of every document under a subword model learned from most of them."""
+    return lattice_lm.score_documents(read_table(spark, base, "documents"), tokenizer_path(PIECE_VOCABULARY))
+
+
+def quality_grades(spark: SparkSession, base: str) -> DataFrame:
+    """Expected grade of every document: 0 toxic, 1 poor, 2 good; kept if probably good."""
+    docs = read_table(spark, base, "documents")
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    model = ordinal.fit_on_ratings(docs, read_table(spark, base, "labels").select("doc_id", grade.alias("grade")), 3)
+    return ordinal.grade_documents(docs, model)
+
+
+def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Token ids of every document, and the text they decode to, as digests."""
+    return word_table.encode_documents(read_table(spark, base, "documents"), tokenizer_path(BYTE_TOKENIZER))

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from urllib.parse import urlparse
 
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,10 +49,3 @@ def reach_workers(spark: SparkSession) -> None:
     On a cluster the package has to be installed or passed with ``--py-files``.
     """
     spark.sparkContext.environment.setdefault("PYTHONPATH", PACKAGE_ROOT)
-
-
-def open_store(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of ``path`` (a URI or an absolute path) and the path within it."""
-    if urlparse(path).scheme in ("", "file"):
-        return fs.LocalFileSystem(), urlparse(path).path
-    return fs.FileSystem.from_uri(path)
