@@ -44,6 +44,18 @@ def count_words(texts: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.count_if(~F.col("held_out")).alias("in_training"))
 
 
+def most_frequent(word_counts: DataFrame, limit: int) -> DataFrame:
+    """The words of the largest counts ``n``, as many as come to at most ``limit``."""
+    size = F.floor(F.log2("n") * 16)
+    least, total = math.inf, 0
+    for row in word_counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():  # 1,024 rows at most
+        total += row["count"]
+        if total > limit:
+            break
+        least = row["size"]
+    return word_counts.filter(size >= least)
+
+
 def piece_log_probabilities(word_counts: DataFrame, n_ends: int, model_file: str) -> dict[str, float]:
     """Natural logs of piece probabilities; every piece has ``PRIOR`` counts to begin with."""
 
@@ -105,8 +117,9 @@ class FrequentWords(dict):
 
 @lru_cache(maxsize=1)
 def frequent_index(shared) -> tuple[FrequentWords, np.ndarray]:
-    frequent, values = shared.value
-    return FrequentWords(frequent), values
+    table = shared.value
+    values = np.stack([table[c].to_numpy() for c in ("known", "base", "score")], axis=1).astype(float)
+    return FrequentWords([w.encode() for w in table["word"].to_pylist()]), np.vstack([values, np.zeros((1, 3))])
 
 
 def score_documents(docs: DataFrame, model_file: str, folds: int = 7, held_out_fold: int = 2,
@@ -142,9 +155,7 @@ def score_documents(docs: DataFrame, model_file: str, folds: int = 7, held_out_f
     scored = stored(counts.mapInPandas(score, "word string, n long, in_training long, score double").select(
         "word", "n", (F.col("in_training") > 0).cast("long").alias("known"),
         (F.log10(F.col("in_training") + 1) - rest).alias("base"), "score"), "word-scores")
-    top = scored.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
-    values = np.vstack([top[["known", "base", "score"]].to_numpy(float), np.zeros((1, 3))])
-    shared = spark.sparkContext.broadcast(([w.encode() for w in top["word"]], values))
+    shared = spark.sparkContext.broadcast(most_frequent(scored, FREQUENT).toArrow())
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index, values = frequent_index(shared)

@@ -20,12 +20,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyroute.llm.storage import reach_workers
+from keyroute.llm.storage import reach_workers, sample_by_hash
 from keyroute.llm.text import whole
 
 BUCKETS = 1 << 18
 # The model is fitted on at most this many rated documents, chosen by a hash of the id.
-MAX_RATED = 8_000
+MAX_RATED = 20_000
 # Features in fewer rated documents than this get no weight.
 MIN_DOCUMENTS = 5
 MAX_WORDS = 1_000_000
@@ -111,7 +111,7 @@ def fit_on_ratings(docs: DataFrame, ratings: DataFrame, n_grades: int, id_col: s
     """Fit on the documents that ``ratings`` (an id column, then ``grade`` from 0) rates."""
     reach_workers(docs.sparkSession)
     ids = ratings.toDF("rated_id", "grade").dropna().dropDuplicates(["rated_id"])
-    sample = ids.orderBy(F.xxhash64("rated_id"), "rated_id").limit(MAX_RATED)
+    sample = sample_by_hash(ids, "rated_id", MAX_RATED // 2)
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -119,7 +119,7 @@ def fit_on_ratings(docs: DataFrame, ratings: DataFrame, n_grades: int, id_col: s
 
     rated = (docs.select(F.col(id_col).alias("rated_id"), whole(F.col(text_col)).alias("text"))
              .join(F.broadcast(sample), "rated_id").select("grade", "text")
-             .mapInPandas(hashed, "grade int, found binary").toPandas())
+             .mapInPandas(hashed, "grade int, found binary").toArrow().to_pandas())
     if rated.empty:
         raise ValueError("none of the documents is rated")
     rows = [np.frombuffer(f, "<u4").astype(np.int64) for f in rated["found"]]

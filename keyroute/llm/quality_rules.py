@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyroute.llm.storage import free_name
+from keyroute.llm.storage import free_name, sample_by_hash
 from keyroute.llm.text import whole, words
 
 BUCKETS = 1 << 15
@@ -55,7 +55,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text
     document there is nothing to compare with, and all ratios are zero.
     """
     ids = trusted.toDF("trusted_id", *trusted.columns[1:]).select("trusted_id").dropna().distinct()
-    sample = ids.orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(MAX_TRUSTED)
+    sample = sample_by_hash(ids, "trusted_id", MAX_TRUSTED // 2)
     texts = docs.select(F.col(id_col).alias("doc_id"), words(whole(F.col(text_col))).alias("words"))
     counts = (texts.join(F.broadcast(sample), F.col("doc_id") == F.col("trusted_id"), "left")
               .select(F.col("trusted_id").isNotNull().alias("good"), F.explode(buckets(F.col("words"))).alias("bucket"))

@@ -28,20 +28,20 @@ from pyspark.sql import functions as F
 
 from keyroute.llm import dictionaries
 from keyroute.llm.shared_files import new_file, open_file, open_store
-from keyroute.llm.storage import new_folder, reach_workers, stored
+from keyroute.llm.storage import new_folder, reach_workers, sample_by_hash, stored
 from keyroute.llm.text import whole
 from keyroute.llm.tokens import WordEncoder, word_encoder
 
 MAGIC = b"TOKF"
 HEADER = 37
 ENTRY = np.dtype([("at", "<u8"), ("doc_id", "<i8"), ("n_tokens", "<u8")])
-# The dictionary is trained on the beginnings of this many documents, chosen by a hash of the id.
+# The dictionary is trained on the beginnings of about this many documents, chosen by a hash of the id.
 SAMPLE_DOCS = 1000
 
 
 def train_dictionary(texts: DataFrame, tokenizer_file: str, end_id: int, id_type: str) -> bytes:
     """Dictionary for id arrays, from a sample of the column ``text``."""
-    sample = texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS).select(
+    sample = sample_by_hash(texts, "doc_id", SAMPLE_DOCS).select(
         F.substring("text", 1, dictionaries.SAMPLE_BYTES).alias("text"))
     encoder = WordEncoder(tokenizer_file)
     return dictionaries.train([encoder.encode(r["text"], end_id).astype(id_type).tobytes() for r in sample.collect()])

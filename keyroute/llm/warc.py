@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from keyroute.llm import dictionaries
 from keyroute.llm.shared_files import new_file, open_file
-from keyroute.llm.storage import new_folder, reach_workers, stored
+from keyroute.llm.storage import new_folder, reach_workers, sample_by_hash, stored
 from keyroute.llm.text import whole
 
 DICTIONARY_FRAME = 0x184D2A5D
@@ -135,7 +135,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     reach_workers(pages.sparkSession)
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), whole(F.col(url_col)).alias("url"),
                         whole(F.col(html_col)).alias("html"))
-    sample = rows.select("html").orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLE_PAGES).select(
+    sample = sample_by_hash(rows, "page_id", SAMPLE_PAGES).select(
         F.substring("html", 1, dictionaries.SAMPLE_BYTES).alias("html"))
     dictionary = dictionaries.train([r["html"].encode() for r in sample.collect()])
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")

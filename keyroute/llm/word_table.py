@@ -24,11 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from keyroute.llm.storage import reach_workers
+from keyroute.llm.storage import reach_workers, sample_by_hash
 from keyroute.llm.text import whole
 
 SAMPLE_DOCS = 12_000
-FREQUENT = 500_000
+FREQUENT = 400_000
 WHITE = r"\t-\r \x85\xa0  -     　"
 WORD = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 
@@ -63,7 +63,9 @@ def encode_word(word: str, tokenizer_file: str) -> tuple[bytes, bytes]:
 
 @lru_cache(maxsize=1)
 def frequent_words(shared) -> dict[str, tuple[bytes, bytes]]:
-    return shared.value
+    table = shared.value
+    return dict(zip(table["word"].to_pylist(),
+                    zip(table["ids"].to_pylist(), table["decoded"].to_pylist(), strict=True), strict=True))
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -87,13 +89,12 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
             coded = [encode_word(w, tokenizer_file) for w in batch["word"]]
             yield batch.assign(ids=[c[0] for c in coded], decoded=[c[1] for c in coded])
 
-    sample = texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCS).select("text").repartition(
+    sample = sample_by_hash(texts, "doc_id", SAMPLE_DOCS).select("text").repartition(
         spark.sparkContext.defaultParallelism)
     table = (sample.mapInPandas(split, "word string").groupBy("word").count()
              .orderBy(F.desc("count"), "word").limit(FREQUENT).select("word")
-             .repartition("word").mapInPandas(encode, "word string, ids binary, decoded binary").toPandas())
-    shared = spark.sparkContext.broadcast(
-        {w: (i, d) for w, i, d in zip(table["word"], table["ids"], table["decoded"], strict=True)})
+             .repartition("word").mapInPandas(encode, "word string, ids binary, decoded binary").toArrow())
+    shared = spark.sparkContext.broadcast(table)
 
     def others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = frequent_words(shared)
