@@ -9,6 +9,9 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
+# White space as tokenizers see it: the Unicode property, which leaves out \x1c to \x1f.
+WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+WORD = re.compile(f"[^{WHITE}]+")
 # A worker forgets its words beyond this many, which bounds the memory they take.
 MAX_WORDS = 1_000_000
 # Letters, maybe with a full stop or comma: the word pattern always cuts between the two.
@@ -41,7 +44,9 @@ class WordEncoder(dict):
 
     def encode(self, text: str, end_id: int) -> np.ndarray:
         """Ids of the whole text, then ``end_id``."""
-        ids = b"".join(map(self.__getitem__, text.split()))
+        # str.split is faster, but it also splits at the four separators.
+        words = WORD.findall(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
+        ids = b"".join(map(self.__getitem__, words))
         return np.frombuffer(ids + array("I", [end_id]).tobytes(), "<u4")
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,10 +27,10 @@ from tokenizers import Tokenizer
 
 from keyroute.llm.storage import reach_workers, sample_by_hash
 from keyroute.llm.text import whole
+from keyroute.llm.tokens import WHITE
 
-SAMPLE_DOCS = 12_000
-FREQUENT = 400_000
-WHITE = r"\t-\r \x85\xa0  -     　"
+SAMPLE_DOCS = 30_000
+FREQUENT = 800_000
 WORD = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 
 
@@ -54,18 +55,22 @@ def plain_tokenizer(tokenizer_file: str) -> Tokenizer:
     return found
 
 
-def encode_word(word: str, tokenizer_file: str) -> tuple[bytes, bytes]:
-    """The word's ids, each as a decimal number and a comma, and the bytes they decode to."""
-    ids = plain_tokenizer(tokenizer_file).encode(word, add_special_tokens=False).ids
-    pieces = piece_bytes(tokenizer_file)
-    return b"".join(b"%d," % i for i in ids), b"".join([pieces[i] for i in ids])
+def encode_word(word: str, tokenizer_file: str) -> bytes:
+    """The word's ids as little-endian unsigned 32-bit numbers."""
+    return array("I", plain_tokenizer(tokenizer_file).encode(word, add_special_tokens=False).ids).tobytes()
+
+
+def spell_out(packed: bytes, tokenizer_file: str) -> tuple[bytes, bytes]:
+    """The ids, each as a decimal number and a comma, and the bytes they decode to."""
+    ids, pieces = array("I", packed), piece_bytes(tokenizer_file)
+    return b"".join([b"%d," % i for i in ids]), b"".join([pieces[i] for i in ids])
 
 
 @lru_cache(maxsize=1)
-def frequent_words(shared) -> dict[str, tuple[bytes, bytes]]:
+def frequent_words(shared, tokenizer_file: str) -> dict[str, tuple[bytes, bytes]]:
     table = shared.value
-    return dict(zip(table["word"].to_pylist(),
-                    zip(table["ids"].to_pylist(), table["decoded"].to_pylist(), strict=True), strict=True))
+    return {w: spell_out(ids, tokenizer_file)
+            for w, ids in zip(table["word"].to_pylist(), table["ids"].to_pylist(), strict=True)}
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -86,51 +91,49 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            coded = [encode_word(w, tokenizer_file) for w in batch["word"]]
-            yield batch.assign(ids=[c[0] for c in coded], decoded=[c[1] for c in coded])
+            yield batch.assign(ids=[encode_word(w, tokenizer_file) for w in batch["word"]])
 
     sample = sample_by_hash(texts, "doc_id", SAMPLE_DOCS).select("text").repartition(
         spark.sparkContext.defaultParallelism)
     table = (sample.mapInPandas(split, "word string").groupBy("word").count()
              .orderBy(F.desc("count"), "word").limit(FREQUENT).select("word")
-             .repartition("word").mapInPandas(encode, "word string, ids binary, decoded binary").toArrow())
+             .repartition("word").mapInPandas(encode, "word string, ids binary").toArrow())
     shared = spark.sparkContext.broadcast(table)
 
     def others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = frequent_words(shared)
+        known = frequent_words(shared, tokenizer_file)
         for batch in batches:
             rows = [(key, place, word) for key, text in zip(batch["key"], batch["text"], strict=True)
                     for place, word in enumerate(dict.fromkeys(w for w in WORD.findall(text) if w not in known))]
             yield pd.DataFrame(rows, columns=["key", "place", "word"])
 
     def encode_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        word, coded = None, (b"", b"")
+        word, ids = None, b""
         for batch in batches:
             found = []
             for other in batch["word"]:  # sorted, so all uses of a word follow one another
                 if other != word:
-                    word, coded = other, encode_word(other, tokenizer_file)
-                found.append(coded)
-            yield pd.DataFrame({"key": batch["key"], "place": batch["place"],
-                                "ids": [c[0] for c in found], "decoded": [c[1] for c in found]})
+                    word, ids = other, encode_word(other, tokenizer_file)
+                found.append(ids)
+            yield pd.DataFrame({"key": batch["key"], "place": batch["place"], "ids": found})
 
     rare = (texts.select(key, "text").mapInPandas(others, "key long, place int, word string").repartition("word")
-            .sortWithinPartitions("word").mapInPandas(encode_runs, "key long, place int, ids binary, decoded binary"))
-    rare = rare.groupBy("key").agg(F.collect_list(F.struct("place", "ids", "decoded")).alias("others"))
+            .sortWithinPartitions("word").mapInPandas(encode_runs, "key long, place int, ids binary"))
+    rare = rare.groupBy("key").agg(F.collect_list(F.struct("place", "ids")).alias("others"))
 
     @F.pandas_udf("binary")
     def pack(column: pd.Series) -> pd.Series:
         return column.map(lambda t: zstandard.compress(t.encode()))
 
     def assemble(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = frequent_words(shared)
+        known = frequent_words(shared, tokenizer_file)
         for batch in batches:
             rows = []
             for packed, found in zip(batch["packed"], batch["others"], strict=True):
                 words = WORD.findall(zstandard.decompress(packed).decode())
                 own = {}
                 if found is not None:
-                    coded = {f["place"]: (f["ids"], f["decoded"]) for f in found}
+                    coded = {f["place"]: spell_out(f["ids"], tokenizer_file) for f in found}
                     own = {w: coded[k] for k, w in enumerate(dict.fromkeys(w for w in words if w not in known))}
                 pairs = [known.get(w) or own[w] for w in words]
                 ids = b"".join([p[0] for p in pairs])
