@@ -58,8 +58,8 @@ def enrich(orders: DataFrame, products: DataFrame, joiner: Joiner = order_produc
     ``orders``: ``key, value, partition, offset, timestamp``; ``products``: live
     ``key, value``.  Returns ``key, value`` (the joiner's result) and the order's
     ``partition, offset, timestamp``.  The join is a plain equi-join: adaptive
-    execution broadcasts the table when its measured size allows and splits
-    skewed keys otherwise.
+    execution broadcasts the table when its measured size allows.  It can split
+    a skewed key only if ``products`` is a stored table, not an aggregation.
     """
     o = stream_rows(orders).select("key", F.col("value").alias("_order"), "partition", "offset", "timestamp")
     p = products.select("key", F.col("value").alias("_product"))

@@ -6,44 +6,34 @@ hot keys are split into salts: the stream rows of a hot key are spread over
 ``n`` salts by a hash of the row, and the (much smaller) table rows of that key
 are copied to every salt.  Results stay exact; only the placement changes.
 
-Hot keys are found with one aggregation.  At most ``total / rows_per_salt``
-keys can exceed ``rows_per_salt`` rows, and at most ``max_keys`` of them are
-fetched, so the list brought to the driver and broadcast has a proven bound.
-Keys beyond that bound are simply not salted, which is still exact.
+Hot keys are found with one aggregation and stay a table.  Every key with more
+than ``rows_per_salt`` rows is split, into as many salts as its rows need.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from keyroute.session import store
 
 DEFAULT_ROWS_PER_SALT = 1 << 21
-DEFAULT_MAX_HOT_KEYS = 4096
-MAX_SALTS = 1 << 15
 
 
-def find_hot_keys(df: DataFrame, key_col: str, rows_per_salt: int = DEFAULT_ROWS_PER_SALT,
-                  max_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame | None:
-    """Small DataFrame ``(key_col, _salts)`` of keys with more than ``rows_per_salt``
+def find_hot_keys(df: DataFrame, key_col: str, rows_per_salt: int = DEFAULT_ROWS_PER_SALT) -> DataFrame | None:
+    """Stored DataFrame ``(key_col, _salts)`` of keys with more than ``rows_per_salt``
     rows, or None when no key is hot."""
-    counts = (df.filter(F.col(key_col).isNotNull()).groupBy(key_col).count()
-              .filter(F.col("count") > rows_per_salt)
-              .orderBy(F.desc("count")).limit(max_keys))
-    rows = counts.collect()
-    if not rows:
-        return None
-    key_type = df.schema[key_col].dataType
-    data = [(r[key_col], int(min(MAX_SALTS, -(-r["count"] // rows_per_salt)))) for r in rows]
-    schema = T.StructType([T.StructField(key_col, key_type), T.StructField("_salts", T.IntegerType())])
-    return df.sparkSession.createDataFrame(data, schema)
+    counts = df.filter(F.col(key_col).isNotNull()).groupBy(key_col).count()
+    hot = store(counts.filter(F.col("count") > rows_per_salt)
+                .select(key_col, F.ceil(F.col("count") / rows_per_salt).cast("int").alias("_salts")), "hot_keys")
+    return None if hot.isEmpty() else hot
 
 
 def salt_rows(df: DataFrame, hot: DataFrame | None, key_col: str, row_hash: Column) -> DataFrame:
     """Add ``_salt``: a hash bucket for rows of hot keys, 0 otherwise."""
     if hot is None:
         return df.withColumn("_salt", F.lit(0))
-    return (df.join(F.broadcast(hot), on=key_col, how="left")
+    return (df.join(hot, on=key_col, how="left")
             .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
                         .otherwise(F.pmod(row_hash, F.col("_salts")).cast("int")))
             .drop("_salts"))
@@ -53,7 +43,7 @@ def replicate_rows(df: DataFrame, hot: DataFrame | None, key_col: str) -> DataFr
     """Add ``_salt``: rows of hot keys are copied once per salt, others get 0."""
     if hot is None:
         return df.withColumn("_salt", F.lit(0))
-    return (df.join(F.broadcast(hot), on=key_col, how="left")
+    return (df.join(hot, on=key_col, how="left")
             .withColumn("_salt", F.explode(F.sequence(
                 F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
             .drop("_salts"))

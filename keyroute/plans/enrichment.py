@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyroute.functions.time import utc_day
 from keyroute.operators.asof import asof_lookup
-from keyroute.operators.changelog import (fold_latest, keyed, snapshot,
-                                          with_effective_time)
-from keyroute.operators.enrich import (enrich, enrich_asof, flat_endpoint, messages,
-                                       order_product, route_asof, stream_rows)
+from keyroute.operators.changelog import fold_latest, keyed, with_effective_time
+from keyroute.operators.enrich import (ENRICHED_FIELDS, Joiner, Mapper, by_product_id, enrich, enrich_asof,
+                                       flat_endpoint, messages, order_product, route_asof, stream_rows)
 from keyroute.operators.running import HOUR_MICROS, running_count, time_block
 from keyroute.plans.offsets import current_commits, pending_records
+from keyroute.plans.snapshots import stored_snapshot
 from keyroute.session import scratch_dir
 from keyroute.sources.tables import read_table
 
@@ -39,13 +42,13 @@ def endpoint_changes(spark: SparkSession, base: str) -> DataFrame:
 def join_products(spark: SparkSession, base: str) -> DataFrame:
     """Enrich orders with the product under their record key from the final
     product snapshot (never matching on the order's own product_id)."""
-    e = enrich(read_table(spark, base, "order_log"), snapshot(read_table(spark, base, "product_log")))
+    e = enrich(read_table(spark, base, "order_log"), stored_snapshot(spark, base, "product_log"))
     return e.select(*_enriched_columns(e))
 
 
 def project_enriched(spark: SparkSession, base: str) -> DataFrame:
     """Enriched-order records (key, OrderProduct) from orders and the product snapshot."""
-    e = enrich(read_table(spark, base, "order_log"), snapshot(read_table(spark, base, "product_log")))
+    e = enrich(read_table(spark, base, "order_log"), stored_snapshot(spark, base, "product_log"))
     return e.select("key", "value")
 
 
@@ -132,38 +135,50 @@ def replay_enrich_route(spark: SparkSession, base: str, out_dir: str | None = No
 def resume_enrich(spark: SparkSession, base: str, group_id: str = ENRICHER_GROUP,
                   out_dir: str | None = None) -> DataFrame:
     """Enrich only the orders the enricher group has not committed yet, against
-    the full product state, then record the new commit per partition."""
+    the full product state, then record the new commit per partition.
+
+    Runs in one ``out_dir`` continue each other: each reads the commits of those
+    before it and adds its rows as a run of its own.  The commit is written last,
+    so a run that fails is done again in its place.
+    """
     out = out_dir or scratch_dir(spark, "resume_enrich")
     orders = read_table(spark, base, "order_log")
-    commits = current_commits(read_table(spark, base, "committed_offsets"))
-    pending = pending_records(orders, commits, group_id)
+    commits = read_table(spark, base, "committed_offsets")
+    try:
+        own = spark.read.parquet(f"{out}/commits")
+        run = own.agg(F.max("run")).first()[0] + 1
+        commits = commits.unionByName(own.drop("run"))
+    except AnalysisException:  # no run has committed here yet
+        run = 0
+    pending = pending_records(orders, current_commits(commits), group_id)
     e = enrich_asof(pending, product_changes(spark, base))
-    e.select(*_enriched_columns(e)).write.mode("overwrite").parquet(f"{out}/enriched")
-    result = spark.read.parquet(f"{out}/enriched")
-    (pending.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
-     .withColumn("group_id", F.lit(group_id)).withColumn("commit_time", F.current_timestamp())
-     .write.mode("overwrite").parquet(f"{out}/commits"))
-    return result
-
-
-def custom_joiner(spark: SparkSession, base: str) -> DataFrame:
-    """Enrichment and routing run with caller-supplied functions instead of the
-    fixed projections: here the joiner adds the order's share of the list price
-    and the mapper re-keys by the product id, to show the hooks end to end."""
-
-    def priced_joiner(order, product):
-        base_struct = order_product(order, product)
-        return F.struct(*[base_struct[f].alias(f) for f in
-                          ["order_id", "price", "product_id", "product_name", "product_price"]],
-                        F.when(product["price"] != 0, order["price"] / product["price"]).alias("price_ratio"))
-
-    e = enrich(read_table(spark, base, "order_log"), snapshot(read_table(spark, base, "product_log")),
-               joiner=priced_joiner)
-    m = messages(e.select("key", "value", "partition", "offset", "timestamp"),
-                 mapper=lambda v: v["product_id"])
-    ep = snapshot(read_table(spark, base, "endpoint_log")).select("key", F.col("value").alias("endpoint"))
-    r = m.join(ep, "key", "inner")
-    return r.select("key", F.col("value.order_id").alias("message_id"), *flat_endpoint(),
-                    F.col("value.price").alias("price"), F.col("value.product_price").alias("product_price"),
-                    F.col("value.price_ratio").alias("price_ratio"),
-                    F.col("partition").alias("order_partition"), F.col("offset").alias("order_offset"))
+    e.select(*_enriched_columns(e)).write.mode("overwrite").parquet(f"{out}/enriched/run={run}")
+    reached = pending.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset")).select(
+        F.lit(group_id).alias("group_id"), "topic", "partition", "committed_offset",
+        F.current_timestamp().alias("commit_time"), F.lit(None).cast("string").alias("metadata"), F.lit(run).alias("run"))
+    reached.write.mode("append").parquet(f"{out}/commits")
+    return spark.read.parquet(f"{out}/enriched").drop("run")
+
+
+def priced_order(order: Column, product: Column) -> Column:
+    """OrderProduct with the order's share of the list price."""
+    plain = order_product(order, product)
+    ratio = F.when(product["price"] != 0, order["price"] / product["price"])
+    return F.struct(*[plain[f].alias(f) for f in ENRICHED_FIELDS], ratio.alias("price_ratio"))
+
+
+def custom_joiner(spark: SparkSession, base: str, joiner: Joiner = priced_order, mapper: Mapper = by_product_id,
+                  tap: Callable[[str, DataFrame], DataFrame] = lambda stage, rows: rows) -> DataFrame:
+    """Enrichment and routing with the caller's functions.
+
+    ``joiner`` builds the enriched value from an order and its product, ``mapper``
+    takes the routing key from that value, and ``tap`` sees the rows after each
+    stage (``enriched``, then ``routed``); what it returns goes on.
+    """
+    e = tap("enriched", enrich(read_table(spark, base, "order_log"), stored_snapshot(spark, base, "product_log"),
+                               joiner=joiner))
+    m = messages(e.select("key", "value", "partition", "offset", "timestamp"), mapper=mapper)
+    ep = stored_snapshot(spark, base, "endpoint_log").select("key", F.col("value").alias("endpoint"))
+    r = tap("routed", m.join(ep, "key", "inner"))
+    return r.select("key", *flat_endpoint(), "value.*", F.col("partition").alias("order_partition"),
+                    F.col("offset").alias("order_offset"))

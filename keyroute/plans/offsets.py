@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from keyroute.operators.changelog import distinct_records
 from keyroute.operators.running import running_max
@@ -115,15 +116,17 @@ def offset_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Per topic partition of every dump: missing offsets, repeated offsets and
     offsets whose copies disagree.
 
-    Copies are compared through two independent 64-bit hashes of the whole row
-    (nulls hash alike): an offset conflicts when its rows do not all share the
+    Copies are compared through two independent 64-bit hashes of the whole row,
+    with a flag for each null, as hashes skip nulls: an offset conflicts when its rows do not all share the
     same hashes.  The per-offset aggregation then carries a few longs instead
     of whole rows through the shuffle.
     """
     per_offset = None
     for name in ("order_log", "product_log", "endpoint_log", "enriched_log", "wire_log"):
         t = read_table(spark, base, name)
-        cols = [F.col(c) for c in t.columns]
+        value = t.schema["value"].dataType
+        fields = [f"value.{f}" for f in value.fieldNames()] if isinstance(value, T.StructType) else []
+        cols = [F.col(c) for c in t.columns] + [F.col(c).isNull() for c in [*t.columns, *fields]]
         h1, h2 = F.xxhash64(*cols), F.xxhash64(F.lit("second"), *cols)
         g = (t.groupBy("topic", "partition", "offset")
              .agg(F.count(F.lit(1)).alias("n"),

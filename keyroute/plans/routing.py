@@ -11,9 +11,9 @@ from keyroute.functions.labels import (endpoint_line, json_text, metric_help, me
 from keyroute.operators.asof import asof_lookup
 from keyroute.operators.changelog import snapshot
 from keyroute.operators.enrich import (ENRICHED_FIELDS, flat_endpoint, flat_payload, messages,
-                                       order_product, rekey as rekey_records, route, route_asof,
-                                       enrich)
+                                       rekey as rekey_records, route, route_asof, stream_rows)
 from keyroute.plans.enrichment import endpoint_changes
+from keyroute.plans.snapshots import stored_snapshot
 from keyroute.session import scratch_dir
 from keyroute.sources.tables import read_table
 
@@ -28,7 +28,7 @@ def _endpoints(spark: SparkSession, base: str) -> DataFrame:
 
 def routed_snapshot(spark: SparkSession, base: str, how: str = "inner") -> DataFrame:
     """Enriched messages addressed through the final endpoint snapshot."""
-    return route(_messages(spark, base), _endpoints(spark, base), how=how)
+    return route(_messages(spark, base), stored_snapshot(spark, base, "endpoint_log"), how=how)
 
 
 def rekey(spark: SparkSession, base: str) -> DataFrame:
@@ -56,7 +56,7 @@ def flatten_envelope(spark: SparkSession, base: str) -> DataFrame:
     """Envelopes (endpoint null when unrouted) flattened into plain columns."""
     enriched = read_table(spark, base, "enriched_log").filter(F.col("value").isNotNull())
     m = enriched.withColumn("key", F.col("value.product_id"))
-    r = route(m, _endpoints(spark, base), how="left")
+    r = route(m, stored_snapshot(spark, base, "endpoint_log"), how="left")
     env = F.col("envelope")
     return r.select(env["messageId"].alias("message_id"),
                     *[env["endpoint"][f].alias(f) for f in ["endpoint_id", "endpoint_url", "http_method"]],
@@ -64,24 +64,26 @@ def flatten_envelope(spark: SparkSession, base: str) -> DataFrame:
                     F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
 
 
-def counts_per_endpoint(routed: DataFrame, count_name: str = "processed_total") -> DataFrame:
+def counts_per_endpoint(key_counts: DataFrame, endpoints: DataFrame, count_name: str = "processed_total") -> DataFrame:
     """Messages per endpoint_id (exact text; null is its own group) with the
-    smallest URL among them.  Partial aggregation happens before the shuffle."""
-    return (routed.groupBy(F.col("endpoint.endpoint_id").alias("endpoint_id"))
-            .agg(F.min("endpoint.endpoint_url").alias("endpoint_url"),
-                 F.count(F.lit(1)).alias(count_name)))
+    smallest URL among them, from the counts ``(key, n)`` of messages per routing key.
+
+    Counting before the join leaves one row for even the hottest key."""
+    return (key_counts.join(endpoints, "key")
+            .groupBy(F.col("value.endpoint_id").alias("endpoint_id"))
+            .agg(F.min("value.endpoint_url").alias("endpoint_url"), F.sum("n").alias(count_name)))
 
 
 def endpoint_counts(spark: SparkSession, base: str) -> DataFrame:
     """Routed messages per endpoint id against the final endpoint snapshot."""
-    return counts_per_endpoint(routed_snapshot(spark, base))
+    per_key = _messages(spark, base).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    return counts_per_endpoint(per_key, _endpoints(spark, base))
 
 
 def top_endpoints(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The ``k`` endpoint ids receiving the most routed messages."""
-    c = (routed_snapshot(spark, base).filter(F.col("endpoint.endpoint_id").isNotNull())
-         .groupBy(F.col("endpoint.endpoint_id").alias("endpoint_id"))
-         .agg(F.count(F.lit(1)).alias("messages")))
+    c = endpoint_counts(spark, base).filter(F.col("endpoint_id").isNotNull()).select(
+        "endpoint_id", F.col("processed_total").alias("messages"))
     top = c.orderBy(F.desc("messages"), F.asc("endpoint_id")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("messages"), F.asc("endpoint_id"))).cast("int")
     return top.select(rank.alias("rank"), "endpoint_id", "messages")
@@ -147,7 +149,7 @@ def peek_trace(spark: SparkSession, base: str, observation: Observation | None =
     """
     enriched = read_table(spark, base, "enriched_log").filter(F.col("value").isNotNull())
     m = enriched.withColumn("key", F.col("value.product_id"))
-    r = route(m, _endpoints(spark, base), how="left")
+    r = route(m, stored_snapshot(spark, base, "endpoint_log"), how="left")
     k = F.col("value.product_id")
     hit = F.col("endpoint").isNotNull()
     entry = lambda stage, msg: F.struct(F.lit(stage).alias("stage"), msg.alias("message"))
@@ -227,11 +229,11 @@ def route_job(spark: SparkSession, base: str, out_dir: str | None = None) -> Dat
 
 def order_routing_counts(spark: SparkSession, base: str) -> DataFrame:
     """Orders reaching each endpoint with both tables taken as final snapshots."""
-    e = enrich(read_table(spark, base, "order_log"), snapshot(read_table(spark, base, "product_log")),
-               joiner=order_product)
-    routed = route(messages(e.select("key", "value", "partition", "offset", "timestamp")),
-                   _endpoints(spark, base))
-    return counts_per_endpoint(routed, "orders")
+    orders = stream_rows(read_table(spark, base, "order_log")).groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    per_product = (orders.join(snapshot(read_table(spark, base, "product_log")), "key")
+                   .filter(F.col("value.product_id").isNotNull())
+                   .groupBy(F.col("value.product_id").alias("key")).agg(F.sum("n").alias("n")))
+    return counts_per_endpoint(per_product, _endpoints(spark, base), "orders")
 
 
 def endpoint_method_mix(spark: SparkSession, base: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package assumes: UTC wall clock for day and hour
 # buckets, adaptive execution for runtime join selection and skew splitting.
@@ -66,3 +66,10 @@ def scratch_dir(spark: SparkSession, job: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def store(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new scratch folder and read back, which cuts its lineage."""
+    path = f"{scratch_dir(df.sparkSession, job)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HEADER = ["order_id", "price", "product_id"]
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 INT_MIN, INT_MAX = -(1 << 31), (1 << 31) - 1
 
 
@@ -43,11 +43,11 @@ def _int32(s: Column) -> Column:
 def parse_lines(lines: DataFrame, line_col: str = "line", line_no_col: str = "line_no") -> DataFrame:
     """Add ``kind`` (valid / skipped / quarantined), ``reason`` and the parsed
     ``order_id``, ``price``, ``product_id`` of each line."""
-    text = F.regexp_replace(F.col(line_col), "\r$", "")
+    text = F.regexp_replace(F.col(line_col), r"\r\z", "")
     raw_fields = F.split(text, ",", -1)
     header = F.transform(raw_fields, lambda x: F.lower(F.trim(x, F.lit(" "))))
     is_header = (F.col(line_no_col) == 1) & (header == F.array(*[F.lit(h) for h in HEADER]))
-    blank = text.rlike(r"^ *$")
+    blank = text.rlike(r"^ *\z")
     comment = text.rlike(r"^ *#")
     fields = F.transform(raw_fields, _clean_field)
     df = lines.withColumn("_fields", fields).withColumn("_skip", blank | comment | is_header) \
@@ -85,7 +85,7 @@ def file_lines(files: DataFrame, path_col: str = "path", text_col: str = "value"
     A final newline ends the last line rather than starting an empty one.
     ``file_name`` is the path relative to ``root`` when given.
     """
-    body = F.regexp_replace(F.col(text_col), "\n$", "")
+    body = F.regexp_replace(F.col(text_col), r"\n\z", "")
     name = F.col(path_col)
     if root is not None:
         prefix = root.rstrip("/") + "/"
