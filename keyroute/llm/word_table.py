@@ -29,8 +29,8 @@ from keyroute.llm.storage import reach_workers, sample_by_hash
 from keyroute.llm.text import whole
 from keyroute.llm.tokens import WHITE
 
-SAMPLE_DOCS = 30_000
-FREQUENT = 800_000
+SAMPLE_DOCS = 25_000
+FREQUENT = 700_000
 WORD = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 
 
@@ -66,11 +66,16 @@ def spell_out(packed: bytes, tokenizer_file: str) -> tuple[bytes, bytes]:
     return b"".join([b"%d," % i for i in ids]), b"".join([pieces[i] for i in ids])
 
 
-@lru_cache(maxsize=1)
+# This worker's frequent words, by the broadcast they came in: one at a time, as they take much memory.
+HELD: dict[object, dict[str, tuple[bytes, bytes]]] = {}
+
+
 def frequent_words(shared, tokenizer_file: str) -> dict[str, tuple[bytes, bytes]]:
-    table = shared.value
-    return {w: spell_out(ids, tokenizer_file)
-            for w, ids in zip(table["word"].to_pylist(), table["ids"].to_pylist(), strict=True)}
+    if shared not in HELD:
+        HELD.clear()
+        HELD[shared] = {word.as_py(): spell_out(ids.as_py(), tokenizer_file)
+                        for word, ids in zip(shared.value["word"], shared.value["ids"], strict=True)}
+    return HELD[shared]
 
 
 def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
