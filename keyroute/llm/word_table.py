@@ -7,19 +7,23 @@ ids among the vocabulary's pieces.
 
 The words of a sample of documents, ``FREQUENT`` at most, go to all workers.
 Other words are shuffled, so that all uses of one meet, and their ids join the
-documents again by position.  None of them can be frequent, or the sample would
-have had it.
+texts again by position.  None of them can be frequent, or the sample would have
+had it.  Texts travel in chunks: a chunk's texts are compressed together, and it
+sends for each of its other words once.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +35,10 @@ from keyroute.llm.tokens import WHITE
 
 SAMPLE_DOCS = 25_000
 FREQUENT = 700_000
+# A chunk ends with the text that takes it to this many characters.
+CHUNK_CHARS = 1_000_000
+# A worker forgets its encoded words beyond this many, which bounds the memory they take.
+MAX_WORDS = 500_000
 WORD = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 
 
@@ -78,17 +86,46 @@ def frequent_words(shared, tokenizer_file: str) -> dict[str, tuple[bytes, bytes]
     return HELD[shared]
 
 
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
+    """Runs of documents of about ``CHUNK_CHARS`` characters: their ids and texts."""
+    for batch in batches:
+        texts, start, size = batch["text"].to_pylist(), 0, 0
+        for end, text in enumerate(texts, 1):
+            size += len(text)
+            if size >= CHUNK_CHARS or end == len(texts):
+                yield batch["doc_id"].slice(start, end - start), texts[start:end]
+                start, size = end, 0
+
+
+def chunk_key(texts: list[str]) -> bytes:
+    """Names a chunk by its texts, so that it has the same name whenever it is computed."""
+    digest = hashlib.sha256(array("q", map(len, texts)).tobytes())
+    for text in texts:
+        digest.update(text.encode())
+    return digest.digest()
+
+
+def other_words(texts: list[str], known: dict, groups: int) -> dict[int, list[str]]:
+    """The distinct words that are not in ``known``, in order, by the group that encodes them."""
+    found = defaultdict(list)
+    for word in dict.fromkeys(w for t in texts for w in WORD.findall(t) if w not in known):
+        found[zlib.crc32(word.encode()) % groups].append(word)
+    return found
+
+
 def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: ``doc_id, n_tokens, ids_sha256, decoded_sha256``.
 
     The digests are of the decimal ids, joined by commas, and of the decoded
     text.  A null text is empty and has no ids.  Repeated rows are each returned.
+    ``docs`` is read more than once and must give the same rows in the same order:
+    a stored table does.
     """
     spark = docs.sparkSession
     reach_workers(spark)
-    # The key holds the text's hash, so that rows with equal ids but other texts stay apart.
     texts = docs.select(F.col(id_col).alias("doc_id"), whole(F.col(text_col)).alias("text"))
-    key = F.xxhash64("doc_id", "text").alias("key")
+    # Several groups of words for each task that encodes them, so that the tasks are alike.
+    groups = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -105,50 +142,64 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
              .repartition("word").mapInPandas(encode, "word string, ids binary").toArrow())
     shared = spark.sparkContext.broadcast(table)
 
-    def others(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = frequent_words(shared, tokenizer_file)
+        for _, own in chunks(batches):
+            found = other_words(own, known, groups)
+            yield pa.record_batch({"chunk": pa.array([chunk_key(own)] * len(found), pa.binary()),
+                                   "word_group": pa.array(list(found), pa.int32()),
+                                   "words": pa.array(list(found.values()), pa.list_(pa.string()))})
+
+    def encode_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coded, group = {}, None
         for batch in batches:
-            rows = [(key, place, word) for key, text in zip(batch["key"], batch["text"], strict=True)
-                    for place, word in enumerate(dict.fromkeys(w for w in WORD.findall(text) if w not in known))]
-            yield pd.DataFrame(rows, columns=["key", "place", "word"])
-
-    def encode_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        word, ids = None, b""
-        for batch in batches:
-            found = []
-            for other in batch["word"]:  # sorted, so all uses of a word follow one another
-                if other != word:
-                    word, ids = other, encode_word(other, tokenizer_file)
-                found.append(ids)
-            yield pd.DataFrame({"key": batch["key"], "place": batch["place"], "ids": found})
-
-    rare = (texts.select(key, "text").mapInPandas(others, "key long, place int, word string").repartition("word")
-            .sortWithinPartitions("word").mapInPandas(encode_runs, "key long, place int, ids binary"))
-    rare = rare.groupBy("key").agg(F.collect_list(F.struct("place", "ids")).alias("others"))
-
-    @F.pandas_udf("binary")
-    def pack(column: pd.Series) -> pd.Series:
-        return column.map(lambda t: zstandard.compress(t.encode()))
-
-    def assemble(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            out = []
+            for other, words in zip(batch["word_group"].to_pylist(), batch["words"].to_pylist(), strict=True):
+                if other != group or len(coded) > MAX_WORDS:  # sorted, so no later group has these words
+                    coded, group = {}, other
+                for word in words:
+                    if word not in coded:
+                        coded[word] = encode_word(word, tokenizer_file)
+                out.append([coded[word] for word in words])
+            yield pa.record_batch({"chunk": batch["chunk"], "word_group": batch["word_group"],
+                                   "ids": pa.array(out, pa.list_(pa.binary()))})
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc_ids, own in chunks(batches):
+            yield pa.record_batch({
+                "chunk": pa.array([chunk_key(own)], pa.binary()),
+                "doc_ids": pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), doc_ids),
+                "lengths": pa.array([[len(t) for t in own]], pa.list_(pa.int64())),
+                "packed": pa.array([zstandard.compress("".join(own).encode())], pa.binary())})
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = frequent_words(shared, tokenizer_file)
         for batch in batches:
-            rows = []
-            for packed, found in zip(batch["packed"], batch["others"], strict=True):
-                words = WORD.findall(zstandard.decompress(packed).decode())
-                own = {}
-                if found is not None:
-                    coded = {f["place"]: spell_out(f["ids"], tokenizer_file) for f in found}
-                    own = {w: coded[k] for k, w in enumerate(dict.fromkeys(w for w in words if w not in known))}
-                pairs = [known.get(w) or own[w] for w in words]
-                ids = b"".join([p[0] for p in pairs])
-                decoded = b"".join([p[1] for p in pairs]).decode(errors="replace").encode()
-                rows.append((ids.count(b","), hashlib.sha256(ids[:-1]).hexdigest(), hashlib.sha256(decoded).hexdigest()))
-            out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-            out.insert(0, "doc_id", batch["doc_id"].to_numpy())
-            yield out
+            for doc_ids, lengths, packed, found in zip(*batch.columns, strict=True):
+                joined, own, start = zstandard.decompress(packed.as_py()).decode(), [], 0
+                for n in lengths.as_py():
+                    own.append(joined[start:start + n])
+                    start += n
+                ids_of = {f["word_group"]: f["ids"] for f in found.as_py() or []}
+                coded = {word: spell_out(ids, tokenizer_file)
+                         for group, words in other_words(own, known, groups).items()
+                         for word, ids in zip(words, ids_of[group], strict=True)}
+                n_tokens, ids_sha256, decoded_sha256 = [], [], []
+                for text in own:
+                    pairs = [known.get(w) or coded[w] for w in WORD.findall(text)]
+                    ids = b"".join([p[0] for p in pairs])
+                    decoded = b"".join([p[1] for p in pairs]).decode(errors="replace").encode()
+                    n_tokens.append(ids.count(b","))
+                    ids_sha256.append(hashlib.sha256(ids[:-1]).hexdigest())
+                    decoded_sha256.append(hashlib.sha256(decoded).hexdigest())
+                yield pa.record_batch({"doc_id": doc_ids.values, "n_tokens": pa.array(n_tokens, pa.int64()),
+                                       "ids_sha256": ids_sha256, "decoded_sha256": decoded_sha256})
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    packed = texts.select("doc_id", key, pack("text").alias("packed"))
-    return packed.join(rare, "key", "left").select("doc_id", "packed", "others").mapInPandas(
+    rare = (texts.mapInArrow(others, "chunk binary, word_group int, words array<string>")
+            .repartition("word_group").sortWithinPartitions("word_group")
+            .mapInArrow(encode_groups, "chunk binary, word_group int, ids array<binary>"))
+    rare = rare.groupBy("chunk").agg(F.collect_list(F.struct("word_group", "ids")).alias("others"))
+    packed = texts.mapInArrow(pack, f"chunk binary, doc_ids array<{id_type}>, lengths array<long>, packed binary")
+    return packed.join(rare, "chunk", "left").select("doc_ids", "lengths", "packed", "others").mapInArrow(
         assemble, f"doc_id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string")
