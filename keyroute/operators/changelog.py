@@ -59,11 +59,19 @@ def fold_latest(changes: DataFrame, carry: list[str] | None = None) -> DataFrame
     ``carry`` columns of the deciding change.  ``value`` is null when the last
     change is a tombstone.
     """
+    return latest_of_partitions(last_per_partition(changes, carry), carry)
+
+
+def last_per_partition(changes: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """The first step of the fold: per key and partition, the last change and its effective time."""
+    rec = F.struct("offset", "value", "timestamp", *(carry or []))
+    return (keyed(changes).groupBy("key", "partition")
+            .agg(F.max("timestamp").alias("effective_time"), F.max_by(rec, "offset").alias("last")))
+
+
+def latest_of_partitions(per_part: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """The second step of the fold: of each key's partitions, the one that decides."""
     extra = carry or []
-    rec = F.struct("offset", "value", "timestamp", *extra)
-    per_part = (keyed(changes).groupBy("key", "partition")
-                .agg(F.max("timestamp").alias("effective_time"),
-                     F.max_by(rec, "offset").alias("last")))
     winner = F.struct("effective_time", "partition", "last")
     per_key = (per_part.groupBy("key")
                .agg(F.max_by(winner, F.struct("effective_time", "partition",

@@ -116,6 +116,21 @@ def route_asof(messages_df: DataFrame, endpoint_changes: DataFrame, time: str =
     return j.withColumn("endpoint", F.col("_ep.value")).drop("_ep")
 
 
+def enriched_rows(orders: DataFrame, product_changes: DataFrame) -> DataFrame:
+    """Orders with the product current at their time, as plain columns."""
+    e = enrich_asof(orders, product_changes)
+    return e.select("key", *flat_payload(), F.col("partition").alias("order_partition"),
+                    F.col("offset").alias("order_offset"), "timestamp")
+
+
+def routed_rows(enriched: DataFrame, endpoint_changes: DataFrame) -> DataFrame:
+    """Enriched records, re-keyed, with the endpoint current at their time: the messages to deliver."""
+    m = messages(enriched.select("key", "value", "partition", "offset", "timestamp"))
+    return route_asof(m, endpoint_changes).select(
+        "key", F.col("value.order_id").alias("messageId"), "endpoint", F.col("value").alias("payload"),
+        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "timestamp")
+
+
 def flat_endpoint(col: str = "endpoint") -> list[Column]:
     return [F.col(f"{col}.{f}").alias(f) for f in ENDPOINT_FIELDS]
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyroute.operators.parallel import spread
-from keyroute.session import scratch_dir
+from keyroute.session import scratch_dir, store
 from keyroute.sources.order_files import parse_lines, quarantined_lines, valid_orders
 from keyroute.sources.tables import read_table
 
@@ -26,7 +26,7 @@ def write_orders(parsed: DataFrame, out: str) -> None:
 def ingest_orders(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Load order batch files into keyed order records; invalid lines are quarantined."""
     out = out_dir or scratch_dir(spark, "ingest_orders")
-    write_orders(parse_lines(spread(read_table(spark, base, "order_files"))), out)
+    write_orders(store(parse_lines(spread(read_table(spark, base, "order_files"))), "parsed_lines"), out)
     t = spark.read.parquet(f"{out}/topic")
     return t.select("key", "value.order_id", "value.price", "value.product_id", "file_name", "line_no")
 

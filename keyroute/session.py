@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,6 +69,14 @@ def scratch_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+def written_once(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table at ``path``, made and written only if no earlier run finished writing it."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    if not done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
+        make().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def store(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to a new scratch folder and read back, which cuts its lineage."""
     path = f"{scratch_dir(df.sparkSession, job)}/rows"

@@ -77,24 +77,3 @@ def valid_orders(parsed: DataFrame) -> DataFrame:
 
 def quarantined_lines(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("kind") == "quarantined").select("file_name", "line_no", "line", "reason")
-
-
-def file_lines(files: DataFrame, path_col: str = "path", text_col: str = "value", root: str | None = None) -> DataFrame:
-    """Lines of whole-text file rows (``path``, ``value``) with 1-based line numbers.
-
-    A final newline ends the last line rather than starting an empty one.
-    ``file_name`` is the path relative to ``root`` when given.
-    """
-    body = F.regexp_replace(F.col(text_col), r"\n\z", "")
-    name = F.col(path_col)
-    if root is not None:
-        prefix = root.rstrip("/") + "/"
-        name = F.regexp_replace(name, r"^(file:)?/*" + _regex_escape(prefix.lstrip("/")), "")
-    exploded = files.select(name.alias("file_name"),
-                            F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"))
-    return exploded.select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
-
-
-def _regex_escape(s: str) -> str:
-    import re
-    return re.escape(s)

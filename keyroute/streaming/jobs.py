@@ -1,303 +1,245 @@
 """Streaming jobs.  Each runs to completion over what is available (``availableNow``)
 under a checkpoint, so calling it again with the same ``work_dir`` resumes
-where it stopped, and returns its result as a batch DataFrame."""
+where it stopped, and returns its result as a batch DataFrame.
+
+Live joins first take in the changelog that is available and keep it as an
+append-only history.  Then each micro-batch of the other input is joined to that
+history as of each record's time.  So the result does not depend on how the input
+is cut into micro-batches, nor on a restart between them.  A record is joined
+once: a change that only arrives in a later run does not revise it.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from keyroute.functions.time import utc_hour_start
-from keyroute.operators.asof import asof_join
-from keyroute.operators.changelog import keyed, snapshot, with_effective_time
-from keyroute.operators.enrich import ENRICHED_FIELDS
+from keyroute.operators.changelog import (keyed, last_per_partition, latest_of_partitions, live, snapshot,
+                                          with_effective_time)
+from keyroute.operators.enrich import enriched_rows, messages, routed_rows
 from keyroute.operators.parallel import spread
-from keyroute.session import scratch_dir
-from keyroute.sources.order_files import file_lines, parse_lines, quarantined_lines, valid_orders
+from keyroute.plans import wire
+from keyroute.session import scratch_dir, store
+from keyroute.sources.order_files import parse_lines, quarantined_lines, valid_orders
 from keyroute.sources.tables import read_table, stream_table
 from keyroute.sources.wire import classify, load_registry
-from keyroute.streaming.live import live_join, live_table
-from keyroute.streaming.merge_state import VersionedState, advance, current, join_batch
-from keyroute.streaming.runner import batch_writer, latest_per_key, read_batches, run_available
+from keyroute.streaming.runner import (MAX_FILES, batch_writer, follow_batches, latest_per_key, read_batches,
+                                       run_available)
 
+ENDPOINTS_TOPIC = "in.endpoints"
+ENRICHED_ROWS = (
+    "key int, order_id int, price float, product_id int, product_name string, product_price float, "
+    "order_partition int, order_offset bigint, timestamp timestamp")
+ROUTED_ROWS = (
+    "key int, messageId int, endpoint struct<endpoint_id: string, endpoint_url: string, http_method: string>, "
+    "payload struct<order_id: int, price: float, product_id: int, product_name: string, product_price: float>, "
+    "source_partition int, source_offset bigint, timestamp timestamp")
 
-ENRICHED_ROWS = ("key int, order_id int, price float, product_id int, product_name string, "
-                 "product_price float, order_partition int, order_offset bigint, timestamp timestamp")
-COUNT_ROWS = "endpoint_id string, endpoint_url string, processed_total bigint"
 
+def append_batches(stream: DataFrame, out: str, shape: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Write ``shape`` of every available micro-batch of ``stream`` under ``out``, each exactly once."""
+    write = batch_writer(out)
+    run_available(stream.writeStream.foreachBatch(lambda rows, n: write(shape(rows), n)), f"{out}_checkpoint")
 
-def _work(spark: SparkSession, job: str, work_dir: str | None) -> str:
-    return work_dir or scratch_dir(spark, job)
 
+def running_totals(spark: SparkSession, totals: DataFrame, keys: list[str], out: str) -> DataFrame:
+    """The streaming aggregation ``totals``, kept in checkpointed state, after all available input.
 
-def _sides(changes: DataFrame, stream: DataFrame | None, stream_key=None) -> DataFrame:
-    """Both inputs as one stream: ``_side`` 0 for changes, 1 for stream records."""
-    c = changes.filter(F.col("key").isNotNull()).select(
-        F.lit(0).alias("_side"), F.col("key").cast("int").alias("key"), "partition", "offset", "timestamp",
-        F.col("value").alias("_change"))
-    if stream is None:
-        return c
-    s = stream.filter(stream_key.isNotNull() & F.col("value").isNotNull()).select(
-        F.lit(1).alias("_side"), stream_key.cast("int").alias("key"), "partition", "offset", "timestamp",
-        F.col("value").alias("_msg"))
-    return c.unionByName(s, allowMissingColumns=True)
+    Every micro-batch writes the totals that it changed; the last of each key counts.
+    """
+    run_available(totals.writeStream.outputMode("update").foreachBatch(batch_writer(out)), f"{out}_checkpoint")
+    return latest_per_key(read_batches(spark, out, totals.schema), keys)
 
 
-def _split(df: DataFrame):
-    changes = df.filter(F.col("_side") == 0).select("key", F.col("_change").alias("value"), "partition",
-                                                     "offset", "timestamp")
-    stream = None
-    if "_msg" in df.columns:
-        stream = df.filter(F.col("_side") == 1).select("key", F.col("_msg").alias("value"), "partition",
-                                                        "offset", "timestamp")
-    return changes, stream
+def changelog_history(spark: SparkSession, base: str, name: str, work: str, max_files: int) -> DataFrame:
+    """All changes of ``name`` so far, with effective times, after taking in what is available."""
+    changes = stream_table(spark, base, name, max_files_per_trigger=max_files)
+    append_batches(changes, f"{work}/{name}")
+    return _timed(spark, f"{work}/{name}", changes.schema)
 
 
-def _merge_counts(prev: DataFrame | None, batch: DataFrame, keys: list[str], count_col: str,
-                  url: bool = True) -> DataFrame:
-    """Add a batch's counts to the previous counts table."""
-    aggs = [F.sum(count_col).alias(count_col)]
-    if url:
-        aggs.append(F.min("endpoint_url").alias("endpoint_url"))
-    u = batch if prev is None else prev.unionByName(batch)
-    return u.groupBy(*keys).agg(*aggs)
+def _timed(spark: SparkSession, history: str, schema: StructType) -> DataFrame:
+    """The changes written to ``history``, with effective times: stored, as every micro-batch reads them."""
+    return store(with_effective_time(keyed(read_batches(spark, history, schema).drop("batch_id"))), "history")
 
 
 def latest_by_key_stream(spark: SparkSession, base: str, work_dir: str | None = None,
-                         max_files_per_trigger: int | None = None, state_mode: str = "table") -> DataFrame:
-    """The product table kept as keyed state while the changelog streams in.
-
-    By default each micro-batch advances the state table (one row per key and
-    partition: high-water mark and last record) and the table after the run
-    folds it to one row per live key.  With ``state_mode='store'`` the state is
-    one row per key in Spark's state store, and each micro-batch emits the
-    current row of every key it changed."""
-    work = _work(spark, "latest_by_key_stream", work_dir)
-    changes = stream_table(spark, base, "product_log", max_files_per_trigger=max_files_per_trigger)
-    if state_mode == "store":
-        run_available(live_table(changes).writeStream.foreachBatch(batch_writer(f"{work}/table")),
-                      f"{work}/checkpoint")
-        t = latest_per_key(read_batches(spark, f"{work}/table",
-                                        "key int, deleted boolean, offset bigint, product_id int, name string, "
-                                        "price float"), ["key"])
-        return t.filter(~F.col("deleted")).select("key", "product_id", "name", "price", "offset")
-    state = VersionedState(spark, f"{work}/state")
-
-    def handle(df: DataFrame, batch_id: int) -> None:
-        c, _ = _split(df)
-        state.write(advance(state.read_before(batch_id), c), batch_id)
-
-    run_available(_sides(changes, None).writeStream.foreachBatch(handle), f"{work}/checkpoint")
-    latest = state.latest()
-    if latest is None:
-        return spark.createDataFrame([], "key int, product_id int, name string, price float, offset bigint")
-    return live_products(latest)
-
-
-def live_products(state: DataFrame) -> DataFrame:
-    cur = current(state).filter(F.col("value").isNotNull())
-    return cur.select("key", "value.product_id", "value.name", "value.price", "offset")
-
+                         max_files_per_trigger: int = MAX_FILES) -> DataFrame:
+    """The product table kept as state while the changelog streams in.
 
-def _live_join_job(spark, work, changes, stream, stream_key, write_output, state_mode: str):
-    """Run a live join of ``stream`` to ``changes`` with either the versioned
-    state table (default) or Spark's state store (``state_mode='store'``)."""
-    if state_mode == "store":
-        j = live_join(changes, stream, stream_key, stream.schema["value"].dataType.fieldNames())
-        run_available(j.writeStream.foreachBatch(write_output), f"{work}/checkpoint")
-        return
-    state = VersionedState(spark, f"{work}/state")
-
-    def handle(df: DataFrame, batch_id: int) -> None:
-        df.persist()
-        c, s = _split(df)
-        prev = state.read_before(batch_id)
-        j = join_batch(prev, c, s)
-        out = j.select("key", F.col("partition").alias("order_partition"), F.col("offset").alias("order_offset"),
-                       "timestamp", *[F.col(f"value.{f}").alias(f) for f in stream.schema["value"].dataType.fieldNames()],
-                       *[F.col(f"match.value.{f}").alias(f"c_{f}") for f in changes.schema["value"].dataType.fieldNames()])
-        write_output(out, batch_id)
-        state.write(advance(prev, c), batch_id)
-        df.unpersist()
-
-    run_available(_sides(changes, stream, stream_key).writeStream.foreachBatch(handle), f"{work}/checkpoint")
-
-
-def _enrich_stream(spark, base, work, max_files_per_trigger, state_mode="table"):
-    products = stream_table(spark, base, "product_log", max_files_per_trigger=max_files_per_trigger)
-    orders = stream_table(spark, base, "order_log", max_files_per_trigger=max_files_per_trigger)
-
-    def write_output(df: DataFrame, batch_id: int) -> None:
-        (df.select("key", "order_id", "price", F.col("c_product_id").alias("product_id"),
-                   F.col("c_name").alias("product_name"), F.col("c_price").alias("product_price"),
-                   "order_partition", "order_offset", "timestamp")
-         .write.mode("overwrite").parquet(f"{work}/enriched/batch_id={batch_id}"))
-
-    _live_join_job(spark, work, products, orders.select("key", F.when(F.col("value").isNotNull(), F.struct("value.order_id", "value.price")).alias("value"),
-                                                         "partition", "offset", "timestamp"),
-                   F.col("key"), write_output, state_mode)
-    return read_batches(spark, f"{work}/enriched", ENRICHED_ROWS).drop("batch_id")
+    State has the last change and the latest time of every key and partition.  A
+    deleted key stays in it, since a late value must not bring the key back.
+    """
+    work = work_dir or scratch_dir(spark, "latest_by_key_stream")
+    changes = stream_table(spark, base, "product_log", max_files_per_trigger=max_files_per_trigger)
+    last = running_totals(spark, last_per_partition(changes), ["key", "partition"], f"{work}/table")
+    return live(latest_of_partitions(last)).select("key", "value.product_id", "value.name", "value.price", "offset")
 
 
 def enrich_stream(spark: SparkSession, base: str, work_dir: str | None = None,
-                  max_files_per_trigger: int | None = None, state_mode: str = "table") -> DataFrame:
+                  max_files_per_trigger: int = MAX_FILES) -> DataFrame:
     """Streaming enrichment: orders and product changes both stream in; each order
-    sees the product table as it stands when the order is processed; enriched
-    rows are appended to the output topic folder, one folder per micro-batch."""
-    return _enrich_stream(spark, base, _work(spark, "enrich_stream", work_dir), max_files_per_trigger, state_mode)
+    gets the product current at its time; enriched rows are appended to the
+    output topic folder, one folder per micro-batch."""
+    work = work_dir or scratch_dir(spark, "enrich_stream")
+    products = changelog_history(spark, base, "product_log", work, max_files_per_trigger)
+    orders = stream_table(spark, base, "order_log", max_files_per_trigger=max_files_per_trigger)
+    append_batches(orders, f"{work}/enriched", lambda rows: enriched_rows(rows, products))
+    return read_batches(spark, f"{work}/enriched", ENRICHED_ROWS).drop("batch_id")
 
 
 def join_live(spark: SparkSession, base: str, work_dir: str | None = None,
-              max_files_per_trigger: int | None = None, state_mode: str = "table") -> DataFrame:
+              max_files_per_trigger: int = MAX_FILES) -> DataFrame:
     """Live order stream joined to the live product changelog stream."""
-    e = _enrich_stream(spark, base, _work(spark, "join_live", work_dir), max_files_per_trigger, state_mode)
-    return e.drop("timestamp")
+    return enrich_stream(spark, base, work_dir or scratch_dir(spark, "join_live"), max_files_per_trigger).drop("timestamp")
+
+
+def _message_counts(spark: SparkSession, work: str) -> DataFrame:
+    """Running count per endpoint_id of the messages appended to ``<work>/routed``."""
+    routed = follow_batches(spark, f"{work}/routed", ROUTED_ROWS).select("endpoint.*")
+    return _count_stream(spark, routed, work)
 
 
 def route_stream(spark: SparkSession, base: str, work_dir: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming router: enriched orders re-keyed by product id meet the live
-    endpoint changelog; routed messages are appended to an output topic and the
-    running counts per endpoint_id are a versioned state table advanced in the
-    same micro-batch, so a restart neither loses nor repeats counts."""
-    work = _work(spark, "route_stream", work_dir)
-    endpoints = stream_table(spark, base, "endpoint_log", max_files_per_trigger=max_files_per_trigger)
+                 max_files_per_trigger: int = MAX_FILES) -> DataFrame:
+    """Streaming router: enriched orders re-keyed by product id get the endpoint
+    current at their time and are appended to an output topic.  A second query
+    follows that topic and keeps the counts per endpoint_id in checkpointed state,
+    so a restart neither loses nor repeats any."""
+    work = work_dir or scratch_dir(spark, "route_stream")
+    endpoints = changelog_history(spark, base, "endpoint_log", work, max_files_per_trigger)
     enriched = stream_table(spark, base, "enriched_log", max_files_per_trigger=max_files_per_trigger)
-    counts = VersionedState(spark, f"{work}/counts")
-
-    def write_output(df: DataFrame, batch_id: int) -> None:
-        routed = df.select("key", F.col("order_id").alias("message_id"),
-                           *[F.col(f"c_{f}").alias(f) for f in ["endpoint_id", "endpoint_url", "http_method"]],
-                           *ENRICHED_FIELDS, F.col("order_partition").alias("source_partition"),
-                           F.col("order_offset").alias("source_offset"), "timestamp")
-        routed.write.mode("overwrite").parquet(f"{work}/routed/batch_id={batch_id}")
-        written = spark.read.parquet(f"{work}/routed/batch_id={batch_id}")
-        batch_counts = written.groupBy("endpoint_id").agg(F.count(F.lit(1)).alias("processed_total"),
-                                                          F.min("endpoint_url").alias("endpoint_url"))
-        counts.write(_merge_counts(counts.read_before(batch_id), batch_counts, ["endpoint_id"],
-                                   "processed_total"), batch_id)
-
-    _live_join_job(spark, work, endpoints, enriched.filter(F.col("value.product_id").isNotNull()),
-                   F.col("value.product_id"), write_output, "table")
-    latest = counts.latest()
-    if latest is None:
-        return spark.createDataFrame([], COUNT_ROWS)
-    return latest.select("endpoint_id", "endpoint_url", F.col("processed_total").cast("long"))
-
-
-def _count_stream(spark, source: DataFrame, work: str, count_name: str = "processed_total") -> DataFrame:
-    """Streaming count per endpoint_id in Spark's state store (update mode);
-    each micro-batch's updates go to their own folder and the last update per
-    endpoint is the running total."""
-    counts = (source.groupBy("endpoint_id").agg(F.min("endpoint_url").alias("endpoint_url"),
-                                                 F.count(F.lit(1)).alias(count_name)))
-    run_available(counts.writeStream.outputMode("update").foreachBatch(batch_writer(f"{work}/counts")),
-                  f"{work}/counts_checkpoint")
-    return latest_per_key(read_batches(spark, f"{work}/counts", COUNT_ROWS), ["endpoint_id"])
-
-
-def _endpoint_snapshot(spark, base, work) -> DataFrame:
-    snap = snapshot(read_table(spark, base, "endpoint_log")).select(
-        "key", F.col("value.endpoint_id").alias("endpoint_id"), F.col("value.endpoint_url").alias("endpoint_url"))
-    snap.write.mode("overwrite").parquet(f"{work}/endpoint_table")
-    return spark.read.parquet(f"{work}/endpoint_table")
+    append_batches(enriched, f"{work}/routed", lambda rows: routed_rows(rows, endpoints))
+    return _message_counts(spark, work)
+
+
+def _count_stream(spark: SparkSession, source: DataFrame, work: str) -> DataFrame:
+    """Running count per endpoint_id in Spark's state store."""
+    counts = source.groupBy("endpoint_id").agg(F.min("endpoint_url").alias("endpoint_url"),
+                                               F.count(F.lit(1)).alias("processed_total"))
+    return running_totals(spark, counts, ["endpoint_id"], f"{work}/counts")
 
 
 def endpoint_counts_stream(spark: SparkSession, base: str, work_dir: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int = MAX_FILES) -> DataFrame:
     """Running per-endpoint counts of the enriched stream against a fixed
     endpoint table loaded (and written) first; counts live in checkpointed state."""
-    work = _work(spark, "endpoint_counts_stream", work_dir)
-    table = _endpoint_snapshot(spark, base, work)
+    work = work_dir or scratch_dir(spark, "endpoint_counts_stream")
+    table = store(snapshot(read_table(spark, base, "endpoint_log")).select(
+        "key", "value.endpoint_id", "value.endpoint_url"), "endpoint_table")
     enriched = stream_table(spark, base, "enriched_log", max_files_per_trigger=max_files_per_trigger)
-    m = (enriched.filter(F.col("value").isNotNull() & F.col("value.product_id").isNotNull())
-         .select(F.col("value.product_id").alias("key")))
-    return _count_stream(spark, m.join(table, "key", "inner"), work)
+    return _count_stream(spark, messages(enriched).select("key").join(table, "key"), work)
 
 
 def windowed_endpoint_counts(spark: SparkSession, base: str, work_dir: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int = MAX_FILES) -> DataFrame:
     """Hourly routed-message counts per endpoint by message time.  Messages are
-    routed as of their time against the endpoint changelog (loaded first); the
-    hourly counts are a versioned state table merged every micro-batch with no
-    watermark, so late records update their old windows and nothing is dropped."""
-    work = _work(spark, "windowed_endpoint_counts", work_dir)
-    with_effective_time(keyed(read_table(spark, base, "endpoint_log"))) \
-        .write.mode("overwrite").parquet(f"{work}/endpoint_changes")
-    changes = spark.read.parquet(f"{work}/endpoint_changes")
+    routed as of their time; a second query counts them by hour in checkpointed
+    state with no watermark, so late records update their old windows and nothing
+    is dropped."""
+    work = work_dir or scratch_dir(spark, "windowed_endpoint_counts")
+    endpoints = changelog_history(spark, base, "endpoint_log", work, max_files_per_trigger)
     enriched = stream_table(spark, base, "enriched_log", max_files_per_trigger=max_files_per_trigger)
-    msgs = (enriched.filter(F.col("value").isNotNull() & F.col("value.product_id").isNotNull())
-            .select(F.col("value.product_id").alias("key"), "partition", "offset", "timestamp"))
+    append_batches(enriched, f"{work}/routed", lambda rows: routed_rows(rows, endpoints))
+    hourly = (follow_batches(spark, f"{work}/routed", ROUTED_ROWS)
+              .groupBy("endpoint.endpoint_id", utc_hour_start(F.col("timestamp")).alias("window_start"))
+              .agg(F.count(F.lit(1)).alias("messages")))
+    return running_totals(spark, hourly, ["endpoint_id", "window_start"], f"{work}/hourly")
+
+
+def _decode_topics(spark: SparkSession, base: str, topics: list[str], work: str, max_files: int) -> list[StructType]:
+    """Append the typed records of each of the raw ``topics`` to ``<work>/<topic>`` and
+    the undecodable ones, with their reason, to ``<work>/quarantine``.  Returns the types."""
+    registry = load_registry(spark, base)
+    raw = stream_table(spark, base, "wire_log", max_files_per_trigger=max_files)
 
-    counts = VersionedState(spark, f"{work}/counts")
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        decoded = store(wire.decode_topics(spread(rows), registry, topics), "decoded")
+        for topic in topics:
+            batch_writer(f"{work}/{topic}")(wire.typed(decoded, topics, topic), batch_id)
+        batch_writer(f"{work}/quarantine")(wire.rejects(decoded), batch_id)
 
-    def route_batch(df: DataFrame, batch_id: int) -> None:
-        r = asof_join(df, changes, hot_keys=None)
-        hourly = (r.groupBy(F.col("match.value.endpoint_id").alias("endpoint_id"),
-                            utc_hour_start(F.col("timestamp")).alias("window_start"))
-                  .agg(F.count(F.lit(1)).alias("messages")))
-        counts.write(_merge_counts(counts.read_before(batch_id), hourly, ["endpoint_id", "window_start"],
-                                   "messages", url=False), batch_id)
+    run_available(raw.writeStream.foreachBatch(handle), f"{work}/decode_checkpoint")
+    empty = wire.decode_topics(spark.createDataFrame([], raw.schema), registry, topics)
+    return [wire.typed(empty, topics, topic).schema for topic in topics]
 
-    run_available(msgs.writeStream.foreachBatch(route_batch), f"{work}/checkpoint")
-    latest = counts.latest()
-    if latest is None:
-        return spark.createDataFrame([], "endpoint_id string, window_start timestamp, messages bigint")
-    return latest.select("endpoint_id", "window_start", F.col("messages").cast("long"))
+
+def enrich_raw_topics(spark: SparkSession, base: str, work_dir: str | None = None,
+                      max_files_per_trigger: int = MAX_FILES) -> DataFrame:
+    """The continuous enricher: raw order and product records stream in, each order
+    gets the product current at its time, and framed records are appended to the
+    enriched topic."""
+    work = work_dir or scratch_dir(spark, "enrich_raw_topics")
+    registry = load_registry(spark, base)
+    orders, products = _decode_topics(spark, base, [wire.ORDERS_TOPIC, wire.PRODUCTS_TOPIC], work, max_files_per_trigger)
+    changes = _timed(spark, f"{work}/{wire.PRODUCTS_TOPIC}", products)
+
+    def framed(rows: DataFrame) -> DataFrame:
+        return wire.enriched_to_wire(enriched_rows(rows, changes), registry).select(
+            "key", "value", "timestamp", F.col("partition").alias("order_partition"), F.col("offset").alias("order_offset"))
+
+    append_batches(follow_batches(spark, f"{work}/{wire.ORDERS_TOPIC}", orders), f"{work}/enriched", framed)
+    return read_batches(spark, f"{work}/enriched", (
+        "key binary, value binary, timestamp timestamp, order_partition int, order_offset bigint")).drop("batch_id")
+
+
+def route_raw_topics(spark: SparkSession, base: str, work_dir: str | None = None,
+                     max_files_per_trigger: int = MAX_FILES) -> DataFrame:
+    """The continuous router: raw enriched orders and endpoints stream in, and each
+    order, re-keyed by product id, is appended to the output with the endpoint
+    current at its time.  Message counts per endpoint_id are kept under ``counts``."""
+    work = work_dir or scratch_dir(spark, "route_raw_topics")
+    enriched, endpoints = _decode_topics(spark, base, [wire.ENRICHED_TOPIC, ENDPOINTS_TOPIC], work, max_files_per_trigger)
+    changes = _timed(spark, f"{work}/{ENDPOINTS_TOPIC}", endpoints)
+    append_batches(follow_batches(spark, f"{work}/{wire.ENRICHED_TOPIC}", enriched), f"{work}/routed",
+                   lambda rows: routed_rows(rows, changes))
+    _message_counts(spark, work)
+    return read_batches(spark, f"{work}/routed", ROUTED_ROWS).drop("batch_id")
 
 
 def decode_stream(spark: SparkSession, base: str, work_dir: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int = MAX_FILES) -> DataFrame:
     """Decode the raw topics as a stream: valid records go to typed per-topic
     outputs, quarantined ones (with reason) to their own output, and outcome
     counts per topic are written per micro-batch and summed."""
-    work = _work(spark, "decode_stream", work_dir)
+    work = work_dir or scratch_dir(spark, "decode_stream")
     registry = load_registry(spark, base)
-    topics = registry.topics()
     raw = stream_table(spark, base, "wire_log", max_files_per_trigger=max_files_per_trigger)
-
-    columns = {t: f"_record_{i}" for i, t in enumerate(topics)}
+    columns = {t: f"_record_{i}" for i, t in enumerate(registry.topics())}
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        c = classify(spread(df), registry, record_columns=columns).persist()
+        c = store(classify(spread(df), registry, record_columns=columns), "decoded")
         for t, col in columns.items():
-            (c.filter((F.col("topic") == t) & (F.col("outcome") == "valid"))
-             .select(F.col("key_int").alias("key"), F.col(col).alias("value"), "partition", "offset", "timestamp")
-             .write.mode("overwrite").parquet(f"{work}/valid/topic={t}/batch_id={batch_id}"))
-        (c.filter(F.col("outcome") == "quarantined")
-         .select("topic", "partition", "offset", "timestamp", "key", "value", "reason")
-         .write.mode("overwrite").parquet(f"{work}/quarantine/batch_id={batch_id}"))
-        (c.groupBy("topic", "outcome").count()
-         .write.mode("overwrite").parquet(f"{work}/outcomes/batch_id={batch_id}"))
-        c.unpersist()
+            batch_writer(f"{work}/valid/topic={t}")(
+                c.filter((F.col("topic") == t) & (F.col("outcome") == "valid"))
+                .select(F.col("key_int").alias("key"), F.col(col).alias("value"), "partition", "offset", "timestamp"),
+                batch_id)
+        batch_writer(f"{work}/quarantine")(c.filter(F.col("outcome") == "quarantined")
+                                           .select(*wire.QUARANTINE_COLUMNS), batch_id)
+        batch_writer(f"{work}/outcomes")(c.groupBy("topic", "outcome").count(), batch_id)
 
     run_available(raw.writeStream.foreachBatch(handle), f"{work}/checkpoint")
     o = read_batches(spark, f"{work}/outcomes", "topic string, outcome string, count bigint")
     return o.groupBy("topic", "outcome").agg(F.sum("count").alias("rows"))
 
 
-def ingest_stream(spark: SparkSession, landing: str, work_dir: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ingest order batch files as they land under ``landing``, each file once
-    (the file source's log in the checkpoint records processed files).  Valid
-    orders are appended to the order topic folder, invalid lines to the
-    quarantine; ``file_name`` is the path relative to ``landing``."""
-    work = _work(spark, "ingest_orders_stream", work_dir)
-    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(landing).select(F.input_file_name().alias("path"), "value")
-    lines = file_lines(files, root=landing)
+def ingest_orders_stream(spark: SparkSession, base: str, work_dir: str | None = None,
+                         max_files_per_trigger: int = MAX_FILES) -> DataFrame:
+    """Ingest the numbered lines of order batch files as they land, each once (the
+    checkpoint records what was processed).  Valid orders are appended to the order
+    topic folder, invalid lines to the quarantine."""
+    work = work_dir or scratch_dir(spark, "ingest_orders_stream")
+    lines = stream_table(spark, base, "order_files", max_files_per_trigger=max_files_per_trigger)
 
-    def handle(df: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(spread(df)).persist()
-        (valid_orders(parsed).select("key", F.struct("order_id", "price", "product_id").alias("value"),
-                                     "file_name", "line_no")
-         .write.mode("overwrite").parquet(f"{work}/topic/batch_id={batch_id}"))
-        quarantined_lines(parsed).write.mode("overwrite").parquet(f"{work}/quarantine/batch_id={batch_id}")
-        parsed.unpersist()
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        parsed = store(parse_lines(spread(rows)), "parsed_lines")
+        batch_writer(f"{work}/topic")(valid_orders(parsed), batch_id)
+        batch_writer(f"{work}/quarantine")(quarantined_lines(parsed), batch_id)
 
     run_available(lines.writeStream.foreachBatch(handle), f"{work}/checkpoint")
-    t = read_batches(spark, f"{work}/topic", "key int, value struct<order_id:int,price:float,product_id:int>, "
-                                             "file_name string, line_no int")
-    return t.select("key", "value.order_id", "value.price", "value.product_id", "file_name", "line_no")
+    return read_batches(spark, f"{work}/topic", (
+        "key int, order_id int, price float, product_id int, file_name string, line_no int")).drop("batch_id")

@@ -4,6 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+# Files that one micro-batch takes at most, so that a backlog does not become one huge batch.
+MAX_FILES = 1000
 
 
 def run_available(writer, checkpoint: str):
@@ -33,14 +38,23 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath)) and len(fs.listStatus(jpath)) > 0
 
 
-def read_batches(spark: SparkSession, out: str, empty_schema: str | None = None) -> DataFrame:
+def read_batches(spark: SparkSession, out: str, schema: StructType | str) -> DataFrame:
     """All written micro-batches with their ``batch_id``; when no micro-batch has
-    run yet, an empty frame of ``empty_schema`` (plus ``batch_id``)."""
-    if not _exists(spark, out) and empty_schema is not None:
-        return spark.createDataFrame([], f"{empty_schema}, batch_id int")
+    run yet, an empty frame of ``schema`` (plus ``batch_id``)."""
+    if not _exists(spark, out):
+        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0))
     return spark.read.option("basePath", out).parquet(f"{out}/batch_id=*")
 
 
+def follow_batches(spark: SparkSession, out: str, schema: StructType | str) -> DataFrame:
+    """The micro-batches that another query wrote to ``out``, as a stream.
+
+    Start it only when that query has ended: a batch that is replayed after a
+    failure is written again, and must not have been read before.
+    """
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES).parquet(f"{out}/batch_id=*")
+
+
 def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:
     """Last emitted row per key over all batches (update-mode output folded)."""
     cols = [c for c in batches.columns if c not in keys]

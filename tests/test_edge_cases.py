@@ -59,11 +59,9 @@ def test_live_sequence_across_restart(spark, workdir):
     for i, (orders, products) in enumerate([first, second]):
         spark.createDataFrame(orders, ORDER).coalesce(1).write.parquet(f"{landing}/order_log-{i}.parquet")
         spark.createDataFrame(products, PRODUCT).coalesce(1).write.parquet(f"{landing}/product_log-{i}.parquet")
-        for mode in ("table", "store"):
-            out = jobs.join_live(spark, landing, work_dir=f"{work}-{mode}", state_mode=mode)
-    for mode in ("table", "store"):
-        out = jobs.join_live(spark, landing, work_dir=f"{work}-{mode}", state_mode=mode)
-        assert {r["order_id"]: r["product_name"] for r in out.collect()} == EXPECTED, mode
+        jobs.join_live(spark, landing, work_dir=work)
+    out = jobs.join_live(spark, landing, work_dir=work)
+    assert {r["order_id"]: r["product_name"] for r in out.collect()} == EXPECTED
 
 
 def test_join_is_on_record_key_not_payload(spark):

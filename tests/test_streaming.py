@@ -4,10 +4,12 @@ time-ordered pieces across a restart."""
 import os
 from collections import Counter
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from keyroute.operators.changelog import keyed, with_effective_time
-from keyroute.plans import enrichment, routing, tables
+from keyroute.plans import enrichment, ingest, routing, tables, wire
 from keyroute.plans.result_sql import result_sql
 from keyroute.sources.tables import read_table
 from keyroute.sources.wire import classify, load_registry
@@ -21,9 +23,8 @@ def rows(df, cols=None):
 
 def test_latest_by_key_stream_equals_batch_fold(spark, sf_mid, workdir):
     b = tables.latest_products(spark, sf_mid)
-    for mode in ("table", "store"):
-        s = jobs.latest_by_key_stream(spark, sf_mid, work_dir=f"{workdir}/{mode}", state_mode=mode)
-        assert rows(s) == rows(b, ["key", "product_id", "name", "price", "offset"]), mode
+    s = jobs.latest_by_key_stream(spark, sf_mid, work_dir=workdir)
+    assert rows(s) == rows(b, ["key", "product_id", "name", "price", "offset"])
 
 
 def test_join_live_equals_asof(spark, sf_mid, workdir):
@@ -32,12 +33,6 @@ def test_join_live_equals_asof(spark, sf_mid, workdir):
     assert rows(s) == rows(b)
 
 
-def test_join_live_state_store_mode_equals_asof(spark, sf_small, workdir):
-    s = jobs.join_live(spark, sf_small, work_dir=workdir, state_mode="store")
-    b = enrichment.join_asof(spark, sf_small).drop("product_offset")
-    assert rows(s) == rows(b)
-
-
 def test_enrich_stream_equals_asof(spark, odd, workdir):
     s = jobs.enrich_stream(spark, odd, work_dir=workdir)
     e = enrichment.join_asof(spark, odd).drop("product_offset")
@@ -73,7 +68,6 @@ def test_decode_stream_counts_equal_batch(spark, odd, workdir):
     c = classify(read_table(spark, odd, "wire_log"), load_registry(spark, odd))
     b = c.groupBy("topic", "outcome").agg(F.count(F.lit(1)).alias("rows"))
     assert rows(s) == rows(b)
-    from keyroute.plans import wire
     for topic in ("in.orders", "in.products"):
         typed = spark.read.parquet(f"{workdir}/valid/topic={topic}")
         expected = wire.topic_decode(spark, odd, topic=topic, out_dir=f"{workdir}/check-{topic}")
@@ -114,18 +108,55 @@ def test_join_live_time_ordered_pieces_across_restart(spark, sf_small, workdir):
                       os.path.join(landing, f"{name}-{i:03d}.parquet"))
         if i in (1, 3):  # two runs: the second resumes from the checkpoint
             result = jobs.join_live(spark, landing, work_dir=work, max_files_per_trigger=1)
-            store = jobs.join_live(spark, landing, work_dir=work + "-store", max_files_per_trigger=1,
-                                   state_mode="store")
             state = jobs.latest_by_key_stream(spark, landing, work_dir=work + "-table", max_files_per_trigger=1)
     b = enrichment.join_asof(spark, sf_small).drop("product_offset")
     assert rows(result) == rows(b)
-    assert rows(store) == rows(b)
     assert rows(state) == rows(tables.latest_products(spark, sf_small), state.columns)
 
 
-def test_state_store_table_is_readable_after_the_run(spark, sf_small, workdir):
-    from keyroute.streaming.live import read_state_table
-    jobs.latest_by_key_stream(spark, sf_small, work_dir=workdir, state_mode="store")
-    state = read_state_table(spark, f"{workdir}/checkpoint", ["product_id", "name", "price"])
-    b = tables.latest_products(spark, sf_small)
-    assert rows(state) == rows(b, ["key", "product_id", "name", "price", "offset"])
+class Stopped(Exception):
+    pass
+
+
+def test_streams_do_not_depend_on_the_cut_or_a_stop(spark, sf_small, workdir, monkeypatch):
+    """Files that are not in time order, one a batch, and a stop after the second batch of messages."""
+    for name in ("order_log", "product_log", "enriched_log", "endpoint_log"):
+        table = read_table(spark, sf_small, name)
+        for i in range(3):
+            table.filter(F.pmod(F.hash("offset"), F.lit(3)) == i).coalesce(1).write.parquet(f"{workdir}/in/{name}-{i}.parquet")
+    joined = rows(enrichment.join_asof(spark, sf_small).drop("product_offset"))
+    routed = routing.route_messages(spark, sf_small).groupBy("endpoint_id").agg(
+        F.min("endpoint_url").alias("endpoint_url"), F.count(F.lit(1)).alias("processed_total"))
+    write = jobs.batch_writer
+
+    def stops(out):
+        def put(df, batch_id):
+            if batch_id == 2 and out.endswith(("enriched", "routed")):
+                raise Stopped
+            write(out)(df, batch_id)
+        return put
+
+    for job, expected in ((jobs.join_live, joined), (jobs.route_stream, rows(routed))):
+        work = f"{workdir}/{job.__name__}"
+        monkeypatch.setattr(jobs, "batch_writer", stops)
+        with pytest.raises(StreamingQueryException):
+            job(spark, f"{workdir}/in", work_dir=work, max_files_per_trigger=1)
+        monkeypatch.setattr(jobs, "batch_writer", write)
+        found = job(spark, f"{workdir}/in", work_dir=work, max_files_per_trigger=1)
+        if job is jobs.route_stream:
+            found = found.select(routed.columns)
+        assert rows(found) == expected
+
+
+def test_ingest_stream_equals_batch(spark, sf_mid, workdir):
+    s = jobs.ingest_orders_stream(spark, sf_mid, work_dir=workdir)
+    assert rows(s) == rows(ingest.ingest_orders(spark, sf_mid))
+
+
+def test_raw_topics_equal_the_batch_enricher(spark, odd, workdir):
+    s = jobs.enrich_raw_topics(spark, odd, work_dir=workdir)
+    wire.enrich_job(spark, odd, out_dir=f"{workdir}/batch")
+    b = spark.read.parquet(f"{workdir}/batch/topic")
+    assert s.count() > 0
+    assert rows(s.select("key", "value", "order_partition", "order_offset", "timestamp")) == rows(
+        b.select("key", "value", "partition", "offset", "timestamp"))
