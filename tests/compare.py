@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["order_log", "product_log", "endpoint_log", "enriched_log", "wire_log",
-          "schema_registry", "order_files", "committed_offsets"]
+          "schema_registry", "order_files", "committed_offsets", "routed_log"]
 
 
 def _norm(v):

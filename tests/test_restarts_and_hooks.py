@@ -1,8 +1,9 @@
 """Restarts that add nothing twice, caller's functions, and rows that only differ in nulls or line ends."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from keyroute.plans import enrichment, offsets
+from keyroute.plans import enrichment, offsets, wire
 from keyroute.sources.order_files import parse_lines
 
 
@@ -42,3 +43,20 @@ def test_copies_that_differ_only_in_nulls_conflict(spark, sf_small, workdir):
     rows = [(1, v, "t", 0, offset, None) for offset, copies in values.items() for v in copies]
     spark.createDataFrame(rows, schema).write.parquet(f"{workdir}/order_log.parquet")
     assert [r.conflicting for r in offsets.offset_gaps(spark, workdir).collect()] == [2]
+
+
+def test_enrich_job_goes_on_where_it_stopped(spark, sf_small, workdir, monkeypatch):
+    def stops(*args):
+        raise RuntimeError
+
+    monkeypatch.setattr(wire, "enriched_to_wire", stops)
+    with pytest.raises(RuntimeError):
+        wire.enrich_job(spark, sf_small, out_dir=f"{workdir}/stopped")
+    monkeypatch.undo()
+    monkeypatch.setattr(wire, "decode_topics", stops)  # already done, so not called again
+    found = wire.enrich_job(spark, sf_small, out_dir=f"{workdir}/stopped")
+    monkeypatch.undo()
+    whole = wire.enrich_job(spark, sf_small, out_dir=f"{workdir}/whole")
+    assert found.count() > 0 and found.exceptAll(whole).isEmpty() and whole.exceptAll(found).isEmpty()
+    topic = spark.read.parquet(f"{workdir}/stopped/topic")
+    assert topic.exceptAll(spark.read.parquet(f"{workdir}/whole/topic")).isEmpty() and topic.count() == found.count()
