@@ -15,6 +15,7 @@ sends for each of its other words once.
 from __future__ import annotations
 
 import hashlib
+import pickle
 import re
 import zlib
 from array import array
@@ -105,6 +106,15 @@ def chunk_key(texts: list[str]) -> bytes:
     return digest.digest()
 
 
+def squeeze(values: list) -> bytes:
+    """A list of strings or byte strings in little space, for this job's own exchanges."""
+    return zstandard.compress(pickle.dumps(values))
+
+
+def unsqueeze(packed: bytes) -> list:
+    return pickle.loads(zstandard.decompress(packed))
+
+
 def other_words(texts: list[str], known: dict, groups: int) -> dict[int, list[str]]:
     """The distinct words that are not in ``known``, in order, by the group that encodes them."""
     found = defaultdict(list)
@@ -148,7 +158,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
             found = other_words(own, known, groups)
             yield pa.record_batch({"chunk": pa.array([chunk_key(own)] * len(found), pa.binary()),
                                    "word_group": pa.array(list(found), pa.int32()),
-                                   "words": pa.array(list(found.values()), pa.list_(pa.string()))})
+                                   "words": pa.array(map(squeeze, found.values()), pa.binary())})
 
     def encode_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coded, group = {}, None
@@ -157,33 +167,30 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
             for other, words in zip(batch["word_group"].to_pylist(), batch["words"].to_pylist(), strict=True):
                 if other != group or len(coded) > MAX_WORDS:  # sorted, so no later group has these words
                     coded, group = {}, other
+                words = unsqueeze(words)
                 for word in words:
                     if word not in coded:
                         coded[word] = encode_word(word, tokenizer_file)
-                out.append([coded[word] for word in words])
+                out.append(squeeze([coded[word] for word in words]))
             yield pa.record_batch({"chunk": batch["chunk"], "word_group": batch["word_group"],
-                                   "ids": pa.array(out, pa.list_(pa.binary()))})
+                                   "ids": pa.array(out, pa.binary())})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, own in chunks(batches):
             yield pa.record_batch({
                 "chunk": pa.array([chunk_key(own)], pa.binary()),
                 "doc_ids": pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), doc_ids),
-                "lengths": pa.array([[len(t) for t in own]], pa.list_(pa.int64())),
-                "packed": pa.array([zstandard.compress("".join(own).encode())], pa.binary())})
+                "packed": pa.array([squeeze(own)], pa.binary())})
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = frequent_words(shared, tokenizer_file)
         for batch in batches:
-            for doc_ids, lengths, packed, found in zip(*batch.columns, strict=True):
-                joined, own, start = zstandard.decompress(packed.as_py()).decode(), [], 0
-                for n in lengths.as_py():
-                    own.append(joined[start:start + n])
-                    start += n
+            for doc_ids, packed, found in zip(*batch.columns, strict=True):
+                own = unsqueeze(packed.as_py())
                 ids_of = {f["word_group"]: f["ids"] for f in found.as_py() or []}
                 coded = {word: spell_out(ids, tokenizer_file)
                          for group, words in other_words(own, known, groups).items()
-                         for word, ids in zip(words, ids_of[group], strict=True)}
+                         for word, ids in zip(words, unsqueeze(ids_of[group]), strict=True)}
                 n_tokens, ids_sha256, decoded_sha256 = [], [], []
                 for text in own:
                     pairs = [known.get(w) or coded[w] for w in WORD.findall(text)]
@@ -196,10 +203,10 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
                                        "ids_sha256": ids_sha256, "decoded_sha256": decoded_sha256})
 
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    rare = (texts.mapInArrow(others, "chunk binary, word_group int, words array<string>")
+    rare = (texts.mapInArrow(others, "chunk binary, word_group int, words binary")
             .repartition("word_group").sortWithinPartitions("word_group")
-            .mapInArrow(encode_groups, "chunk binary, word_group int, ids array<binary>"))
+            .mapInArrow(encode_groups, "chunk binary, word_group int, ids binary"))
     rare = rare.groupBy("chunk").agg(F.collect_list(F.struct("word_group", "ids")).alias("others"))
-    packed = texts.mapInArrow(pack, f"chunk binary, doc_ids array<{id_type}>, lengths array<long>, packed binary")
-    return packed.join(rare, "chunk", "left").select("doc_ids", "lengths", "packed", "others").mapInArrow(
+    packed = texts.mapInArrow(pack, f"chunk binary, doc_ids array<{id_type}>, packed binary")
+    return packed.join(rare, "chunk", "left").select("doc_ids", "packed", "others").mapInArrow(
         assemble, f"doc_id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string")
