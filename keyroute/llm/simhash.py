@@ -139,15 +139,19 @@ def _with_end(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame | None]:
 
 
 def group_prints(rows: DataFrame, max_bits: int) -> DataFrame:
-    """``(print, component_id)`` for the stored ``(doc_id, print)``: the smallest id that each reaches."""
+    """``(print, root, component_id)`` for the stored ``(doc_id, print)``.
+
+    ``root`` is the group's own fingerprint, which no other group has;
+    ``component_id`` is its smallest id, which others share if ids repeat.
+    """
     firsts = stored(rows.groupBy("print").agg(F.min("doc_id").alias("first_id")), "fingerprints")
     links = fingerprint_links(firsts.select("print"), max_bits)
     roots = connected_components(links)
     linked = stored(firsts.join(roots, firsts["print"] == roots["node"]).select("print", "root", "first_id"), "linked")
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    linked = linked.join(stored(smallest, "groups"), "root").select("print", "component_id")
+    linked = linked.join(stored(smallest, "groups"), "root").select("print", "root", "component_id")
     return firsts.join(linked, "print", "left").select(
-        "print", F.coalesce("component_id", "first_id").alias("component_id"))
+        "print", F.coalesce("root", "print").alias("root"), F.coalesce("component_id", "first_id").alias("component_id"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int,
@@ -167,7 +171,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int,
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest id."""
+    """``docs`` with one document of each near-duplicate group: the one with the smallest id.
+
+    Ids may repeat: documents that share one are still told apart by their texts.
+    """
     whole_rows, row = numbered(docs, "documents")
     rows = stored(with_fingerprints(
         whole_rows.select(F.col(id_col).alias("doc_id"), F.col(row).alias("row"), F.col(text_col).alias("text")),
@@ -175,6 +182,5 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int,
     groups = stored(group_prints(rows.select("doc_id", "print"), max_bits), "print-groups")
     firsts = (rows.join(groups, "print")
               .filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-              .groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("print")).alias("nameless"))
-              .agg(F.min("row").alias(row)))
+              .groupBy("root").agg(F.min("row").alias(row)))
     return whole_rows.join(firsts.select(row), row, "left_semi").select(docs.columns)
