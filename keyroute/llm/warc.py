@@ -67,7 +67,10 @@ def read_dictionary(file: BinaryIO) -> bytes:
     if len(head) < 8 or struct.unpack("<I", head[:4])[0] != DICTIONARY_FRAME:
         file.seek(0)
         return b""
-    found = file.read(struct.unpack("<I", head[4:])[0])
+    length = struct.unpack("<I", head[4:])[0]
+    found = file.read(length)
+    if len(found) < length:
+        raise ValueError("the archive ends within its dictionary")
     packed = found[:4] == struct.pack("<I", ZSTD_FRAME)
     return zstandard.ZstdDecompressor().decompress(found) if packed else found
 
@@ -78,14 +81,14 @@ def frames(file: BinaryIO) -> Iterator[bytes]:
     frame, parts = decoder.decompressobj(), []
     data = file.read(READ_BYTES)
     while data:
-        parts.append(frame.decompress(data))
+        parts.append(frame.decompress(data))  # nothing yet while a block is incomplete
         if frame.eof:
             yield b"".join(parts)
             data, frame, parts = frame.unused_data, decoder.decompressobj(), []
         else:
             data = b""
         data = data or file.read(READ_BYTES)
-    if any(parts):
+    if parts:
         raise ValueError("the archive ends within a record")
 
 
@@ -167,22 +170,25 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """One row per record of the files in column ``path``."""
+    """One row per record of the files in column ``path``, each of which must hold as many as ``records`` says."""
     reach_workers(archives.sparkSession)
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem"]
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for path in (p for batch in batches for p in batch["path"]):
+        for path, records in (p for batch in batches for p in zip(batch["path"], batch["records"], strict=True)):
             with open_file(path) as file:
-                rows = []
+                rows, n = [], 0
                 for data in frames(file):
                     rows.append(parse_record(data))
+                    n += 1
                     if len(rows) == 10_000:
                         yield pd.DataFrame(rows, columns=columns).astype(object)
                         rows = []
+                if n != records:
+                    raise ValueError(f"{path} holds {n} records, not {records}")
                 yield pd.DataFrame(rows, columns=columns).astype(object)
 
-    spread = archives.select("path").repartition(archives.sparkSession.sparkContext.defaultParallelism * 4, "path")
+    spread = archives.select("path", "records").repartition(archives.sparkSession.sparkContext.defaultParallelism * 4, "path")
     return spread.mapInPandas(read, "page_id long, payload_bytes long, payload_digest string, record_type string, "
                                     "refers_to long, problem string")
 
