@@ -16,7 +16,7 @@ from keyroute.operators.enrich import (ENRICHED_FIELDS, Joiner, Mapper, by_produ
 from keyroute.operators.running import HOUR_MICROS, running_count, time_block
 from keyroute.plans.offsets import current_commits, pending_records
 from keyroute.plans.snapshots import stored_snapshot
-from keyroute.session import scratch_dir
+from keyroute.session import scratch_dir, store
 from keyroute.sources.tables import read_table
 
 ENRICHER_GROUP = "order-enricher"
@@ -64,12 +64,14 @@ def enrich_misses(spark: SparkSession, base: str) -> DataFrame:
     changes = product_changes(spark, base)
     looked = asof_lookup(orders, changes)
     known = changes.select("key").distinct().withColumn("_known", F.lit(True))
-    missed = looked.filter(F.col("match").isNull() | F.col("match.deleted")).join(known, "key", "left")
-    reason = (F.when(F.col("match").isNotNull(), F.lit("deleted"))
+    # counted before the join, so a key with many orders brings only a few rows to it
+    missed = (looked.filter(F.col("match").isNull() | F.col("match.deleted"))
+              .select("key", utc_day(F.col("timestamp")).alias("day"), F.col("match").isNotNull().alias("_deleted"))
+              .groupBy("key", "day", "_deleted").agg(F.count(F.lit(1)).alias("missed")))
+    reason = (F.when(F.col("_deleted"), F.lit("deleted"))
               .when(F.col("_known").isNotNull(), F.lit("no_product_yet"))
               .otherwise(F.lit("unknown_key")))
-    return (missed.select("key", utc_day(F.col("timestamp")).alias("day"), reason.alias("reason"))
-            .groupBy("key", "day", "reason").agg(F.count(F.lit(1)).alias("missed")))
+    return missed.join(known, "key", "left").select("key", "day", reason.alias("reason"), "missed")
 
 
 def snapshot_asof_diff(spark: SparkSession, base: str) -> DataFrame:
@@ -77,8 +79,9 @@ def snapshot_asof_diff(spark: SparkSession, base: str) -> DataFrame:
     orders = stream_rows(read_table(spark, base, "order_log"))
     changes = product_changes(spark, base)
     looked = asof_lookup(orders.select("key", "partition", "offset", "timestamp"), changes)
-    final = fold_latest(keyed(read_table(spark, base, "product_log"))).select(
-        "key", F.when(F.col("value").isNotNull(), F.struct("partition", "offset")).alias("_snap"))
+    # stored before the join, so that Spark splits the rows of a hot key among tasks
+    final = store(fold_latest(keyed(read_table(spark, base, "product_log"))).select(
+        "key", F.when(F.col("value").isNotNull(), F.struct("partition", "offset")).alias("_snap")), "final_offsets")
     j = looked.join(final, "key", "left")
     asof = F.when(F.col("match").isNotNull() & ~F.col("match.deleted"),
                   F.struct(F.col("match.partition").alias("partition"), F.col("match.offset").alias("offset")))

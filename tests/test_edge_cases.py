@@ -9,6 +9,7 @@ from keyroute.operators.asof import asof_join
 from keyroute.operators.changelog import fold_latest, snapshot, with_effective_time
 from keyroute.operators.enrich import enrich, enrich_asof, messages, route
 from keyroute.operators.skew import find_hot_keys
+from keyroute.plans import enrichment as enrichment_jobs
 from keyroute.streaming import jobs
 
 ORDER = "key int, value struct<order_id:int,price:float,product_id:int>, topic string, partition int, offset bigint, timestamp timestamp"
@@ -131,3 +132,30 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf_mid):
         assert_same_rows(enrichment.enrich_misses(spark, sf_mid), sf_mid, result_sql("enrich_misses"))
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_joins_by_key_do_not_send_a_hot_key_to_one_task(spark, workdir, monkeypatch):
+    monkeypatch.setitem(enrichment_jobs.asof_lookup.__kwdefaults__, "rows_per_salt", 2000)
+    rows = spark.range(60_000).selectExpr("int(if(id % 3 = 0, 1, 2 + id % 900)) AS k", "id")
+    rows.selectExpr("k AS key", "struct(int(id) AS order_id, float(1) AS price, k AS product_id) AS value", "'orders' AS topic",
+                    "0 AS partition", "id AS offset", "timestamp'2026-03-02' + make_interval(0, 0, 0, 0, 0, 0, id) AS timestamp") \
+        .repartition(8).write.parquet(f"{workdir}/order_log.parquet")
+    products = [product(k, "late", 600, k) for k in range(1, 800)]
+    spark.createDataFrame(products, PRODUCT).write.parquet(f"{workdir}/product_log.parquet")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        diff = enrichment_jobs.snapshot_asof_diff(spark, workdir)
+        assert diff.collect()
+        assert "skew=true" in diff._jdf.queryExecution().executedPlan().toString()
+        misses = enrichment_jobs.enrich_misses(spark, workdir)
+        plan = misses._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("Join LeftOuter") < plan.index("count(1)")  # the join reads counts, not orders
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
