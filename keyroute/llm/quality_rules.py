@@ -6,7 +6,8 @@ the whole corpus.  A document's score is the mean, over its words and pairs, of
 the log ratio of the two probabilities, so it doesn't depend on length.  Every
 document whose score is at least the threshold passes.
 
-Everything runs as Spark expressions within the row, without shuffling texts.
+Everything runs as Spark expressions.  Texts are shuffled only to find the trusted
+ones among them, where their ids are too many to send to every executor.
 """
 
 from __future__ import annotations
@@ -17,15 +18,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyroute.llm.storage import free_name, sample_by_hash
+from keyroute.llm.storage import free_name, stored
 from keyroute.llm.text import whole, words
 
 BUCKETS = 1 << 15
 PRIOR = 300
 WINDOW = 5
 SYMBOLS = r"[#*$%&|<>]"
-# At most this many trusted documents are counted; of more, a sample chosen by a hash of the id.
-MAX_TRUSTED = 50_000
 
 
 @dataclass(frozen=True)
@@ -55,10 +54,11 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text
     document there is nothing to compare with, and all ratios are zero.
     """
     ids = trusted.toDF("trusted_id", *trusted.columns[1:]).select("trusted_id").dropna().distinct()
-    sample = sample_by_hash(ids, "trusted_id", MAX_TRUSTED // 2)
-    texts = docs.select(F.col(id_col).alias("doc_id"), words(whole(F.col(text_col))).alias("words"))
-    counts = (texts.join(F.broadcast(sample), F.col("doc_id") == F.col("trusted_id"), "left")
-              .select(F.col("trusted_id").isNotNull().alias("good"), F.explode(buckets(F.col("words"))).alias("bucket"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), whole(F.col(text_col)).alias("text"))
+    # The ids are stored so that Spark can split the rows of an id that many documents share.
+    counts = (texts.join(stored(ids, "trusted-ids"), F.col("doc_id") == F.col("trusted_id"), "left")
+              .select(F.col("trusted_id").isNotNull().alias("good"), words(F.col("text")).alias("words"))
+              .select("good", F.explode(buckets(F.col("words"))).alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("n"), F.count_if("good").alias("n_good")))
     found = {r["bucket"]: (r["n"], r["n_good"]) for r in counts.collect()}  # at most BUCKETS rows
     total, good = (sum(column) for column in zip((0, 0), *found.values(), strict=True))
