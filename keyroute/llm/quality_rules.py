@@ -6,8 +6,9 @@ the whole corpus.  A document's score is the mean, over its words and pairs, of
 the log ratio of the two probabilities, so it doesn't depend on length.  Every
 document whose score is at least the threshold passes.
 
-Everything runs as Spark expressions.  Texts are shuffled only to find the trusted
-ones among them, where their ids are too many to send to every executor.
+Everything runs as Spark expressions.  Bitmaps of the trusted ids, of one size
+whatever their number, go to all executors, so that few texts but trusted ones are
+shuffled to be matched with the ids themselves.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ BUCKETS = 1 << 15
 PRIOR = 300
 WINDOW = 5
 SYMBOLS = r"[#*$%&|<>]"
+# Bits in one of Spark's bitmaps, and the number of bitmaps: 2 MB in all.
+BITMAP_BITS = 1 << 15
+BITMAPS = 512
 
 
 @dataclass(frozen=True)
@@ -44,6 +48,35 @@ def buckets(words: Column) -> Column:
     return F.concat(single, pairs)
 
 
+def bucket_counts(texts: DataFrame) -> dict[int, int]:
+    """How often the words and pairs of column ``text`` fall into each bucket."""
+    counts = (texts.select(words(F.col("text")).alias("words"))
+              .select(F.explode(buckets(F.col("words"))).alias("bucket")).groupBy("bucket").count())
+    return {r["bucket"]: r["count"] for r in counts.collect()}  # at most BUCKETS rows
+
+
+def with_ids(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``doc_id`` is in the distinct ``ids``."""
+    # Stored, so that Spark can split the rows of an id that many documents share.
+    ids = stored(ids, "trusted-ids")
+
+    def place(column: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(column).cast(ids.schema[0].dataType)), F.lit(BITMAPS * BITMAP_BITS))
+
+    bitmaps = (ids.select(place("trusted_id").alias("place"))
+               .groupBy(F.floor(F.col("place") / BITMAP_BITS).alias("bitmap_number"))
+               .agg(F.bitmap_construct_agg(F.col("place") % BITMAP_BITS).alias("bitmap")))
+    bit = F.col("place") % BITMAP_BITS
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = (texts.withColumn("place", place("doc_id"))
+              .withColumn("bitmap_number", F.floor(F.col("place") / BITMAP_BITS))
+              .join(F.broadcast(bitmaps), "bitmap_number")
+              .filter(F.getbit(byte, (bit % 8).cast("int")) == 1)
+              .select("doc_id", "text"))
+    # An inner join: Spark would move a semi join below the one with the bitmaps.
+    return likely.join(ids.hint("merge"), F.col("doc_id") == F.col("trusted_id")).select("doc_id", "text")
+
+
 def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[float]:
     """Log ratio of trusted to corpus probability by bucket.
 
@@ -55,17 +88,12 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text
     """
     ids = trusted.toDF("trusted_id", *trusted.columns[1:]).select("trusted_id").dropna().distinct()
     texts = docs.select(F.col(id_col).alias("doc_id"), whole(F.col(text_col)).alias("text"))
-    # The ids are stored so that Spark can split the rows of an id that many documents share.
-    counts = (texts.join(stored(ids, "trusted-ids"), F.col("doc_id") == F.col("trusted_id"), "left")
-              .select(F.col("trusted_id").isNotNull().alias("good"), words(F.col("text")).alias("words"))
-              .select("good", F.explode(buckets(F.col("words"))).alias("bucket"))
-              .groupBy("bucket").agg(F.count("*").alias("n"), F.count_if("good").alias("n_good")))
-    found = {r["bucket"]: (r["n"], r["n_good"]) for r in counts.collect()}  # at most BUCKETS rows
-    total, good = (sum(column) for column in zip((0, 0), *found.values(), strict=True))
+    found, found_good = bucket_counts(texts), bucket_counts(with_ids(texts, ids))
+    total, good = sum(found.values()), sum(found_good.values())
     if not good:
         return [0.0] * BUCKETS
     share = good / total
-    pairs = (found.get(b, (0, 0)) for b in range(BUCKETS))
+    pairs = ((found.get(b, 0), found_good.get(b, 0)) for b in range(BUCKETS))
     return [math.log((g + PRIOR * share) / (n + PRIOR) / share) for n, g in pairs]
 
 
