@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyroute.llm import (exact_dedup, lattice_lm, ordinal, packing, quality_rules, secrets, simhash, token_files, warc,
-                          word_table)
+from keyroute.llm import (exact_dedup, lattice_lm, ordinal, packing, piece_merges, quality_rules, secrets, simhash,
+                          token_files, warc, word_table)
 from keyroute.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -84,3 +84,10 @@ def quality_grades(spark: SparkSession, base: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
     """Token ids of every document, and the text they decode to, as digests."""
     return word_table.encode_documents(read_table(spark, base, "documents"), tokenizer_path(BYTE_TOKENIZER))
+
+
+def piece_encoded_documents(spark: SparkSession, base: str) -> DataFrame:
+    """SentencePiece ids of every document, and the text they decode to, as digests."""
+    coded = piece_merges.encode_and_decode(read_table(spark, base, "documents"), tokenizer_path(PIECE_VOCABULARY))
+    return coded.select("doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
