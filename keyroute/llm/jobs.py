@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyroute.llm import (exact_dedup, lattice_lm, ordinal, packing, piece_merges, quality_rules, secrets, simhash,
-                          token_files, warc, word_table)
+from keyroute.llm import (exact_dedup, lattice_lm, lexical_search, ordinal, packing, piece_merges, quality_rules,
+                          secrets, simhash, token_files, warc, word_table)
 from keyroute.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -88,6 +88,12 @@ def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
 
 def piece_encoded_documents(spark: SparkSession, base: str) -> DataFrame:
     """SentencePiece ids of every document, and the text they decode to, as digests."""
-    coded = piece_merges.encode_and_decode(read_table(spark, base, "documents"), tokenizer_path(PIECE_VOCABULARY))
-    return coded.select("doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
+    model_file = tokenizer_path(PIECE_VOCABULARY)
+    coded = piece_merges.encode_texts(read_table(spark, base, "documents"), model_file)
+    return piece_merges.decode_ids(coded, model_file).select("doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The 50 documents that score highest for each benchmark item."""
+    return lexical_search.search(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"), 50)

@@ -20,8 +20,8 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -215,32 +215,30 @@ def piece_encoder(model_file: str) -> PieceEncoder:
     return PieceEncoder(model_file)
 
 
-def piece_ids(text: Column, model_file: str) -> Column:
-    """Ids of the whole text between begin and end ids, as little-endian unsigned 32-bit numbers.
+def encode_texts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per row of ``docs``: ``doc_id`` and ``ids``.
 
-    A null text is empty and has just those two ids.
+    The ids are those of the whole text between begin and end ids, as little-endian
+    unsigned 32-bit numbers.  A null text is empty and has just those two.  Repeated
+    rows are each returned, an empty table gives none, and other columns are ignored.
     """
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(list(piece_encoder(model_file).encode(texts)), dtype=object)
-
-    return encode(whole(text))
-
+    reach_workers(docs.sparkSession)
 
-def piece_text(ids: Column, model_file: str) -> Column:
-    """The text that ``piece_ids`` encoded, as the library decodes it; null for null."""
-    @F.pandas_udf("string")
-    def decode(packed: pd.Series) -> pd.Series:
-        return pd.Series([None if p is None else piece_encoder(model_file).decode(p) for p in packed], dtype=object)
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = piece_encoder(model_file).encode(t.as_py() for t in batch["text"])
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": pa.array(packed, pa.binary())})
 
-    return decode(ids)
+    texts = docs.select(F.col(id_col).alias("doc_id"), whole(F.col(text_col)).alias("text"))
+    return texts.mapInArrow(encode, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, ids binary")
 
 
-def encode_and_decode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, its ``ids`` and the ``decoded`` text.
+def decode_ids(coded: DataFrame, model_file: str) -> DataFrame:
+    """What ``encode_texts`` returned, with the column ``decoded``: the text that the library makes of the ids."""
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [piece_encoder(model_file).decode(ids.as_py()) for ids in batch["ids"]]
+            yield batch.append_column("decoded", pa.array(texts, pa.string()))
 
-    Repeated rows are each returned, an empty table gives none, and other columns are ignored.
-    """
-    reach_workers(docs.sparkSession)
-    coded = docs.select(F.col(id_col).alias("doc_id"), piece_ids(F.col(text_col), model_file).alias("ids"))
-    return coded.withColumn("decoded", piece_text(F.col("ids"), model_file))
+    id_type = coded.schema["doc_id"].dataType.simpleString()
+    return coded.select("doc_id", "ids").mapInArrow(decode, f"doc_id {id_type}, ids binary, decoded string")

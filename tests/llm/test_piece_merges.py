@@ -35,9 +35,9 @@ def test_tables_with_nulls_repeats_and_other_columns(spark, model_file):
     library = SentencePieceProcessor(model_file=model_file)
     rows = [(1, None, "x"), (2, "", "x"), (3, "one two", "x"), (3, "one two", "x"), (None, "three ▁ ", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
-    found = piece_merges.encode_and_decode(docs, model_file)
+    found = piece_merges.decode_ids(piece_merges.encode_texts(docs, model_file), model_file)
     assert found.columns == ["doc_id", "ids", "decoded"]
     got = sorted((r.doc_id or 0, np.frombuffer(r.ids, "<u4").tolist(), r.decoded) for r in found.collect())
     ids = [library.encode(t or "", add_bos=True, add_eos=True) for _, t, _ in rows]
     assert got == sorted((r[0] or 0, i, library.decode(i)) for r, i in zip(rows, ids))
-    assert piece_merges.encode_and_decode(docs.limit(0), model_file).count() == 0
+    assert piece_merges.decode_ids(piece_merges.encode_texts(docs.limit(0), model_file), model_file).count() == 0
