@@ -31,9 +31,9 @@ from keyroute.llm.text import whole
 SPACE = "▁"  # stands for a space in pieces
 NO_PAIR = np.iinfo(np.int32).max
 # Texts are encoded in groups that end with the text that takes them to this many characters.
-GROUP_CHARS = 1_000_000
+GROUP_CHARS = 500_000
 # A worker forgets its words beyond this many, which bounds the memory they take.
-MAX_WORDS = 1_000_000
+MAX_WORDS = 300_000
 
 
 class PieceVocabulary:
