@@ -9,6 +9,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
 # Settings every job in this package assumes: UTC wall clock for day and hour
 # buckets, adaptive execution for runtime join selection and skew splitting.
 RECOMMENDED_CONF = {
@@ -41,6 +43,14 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def reach_workers(spark: SparkSession) -> None:
+    """Let Python workers on this machine import this package from where the driver did.
+
+    On a cluster the package has to be installed or passed with ``--py-files``.
+    """
+    spark.sparkContext.environment.setdefault("PYTHONPATH", PACKAGE_ROOT)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

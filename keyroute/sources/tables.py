@@ -14,18 +14,23 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+# File streams skip files that are older than the newest by more than a week, unless told otherwise.
+ANY_AGE = {"maxFileAge": "36500d"}
+
+
 def stream_table(spark: SparkSession, base: str, name: str, schema=None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` of ``base`` as a file stream.
 
     The source follows every ``<base>/<name>*.parquet`` entry, single files and
     Spark-written table folders alike, so a landing folder that receives new
-    pieces of the table can be followed as it grows.
+    pieces of the table can be followed as it grows.  Files count as new whatever
+    their date.
     """
     pattern = f"{base.rstrip('/')}/{name}*.parquet"
     if schema is None:
         schema = spark.read.parquet(pattern).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(pattern)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyroute.sources.tables import ANY_AGE
 from keyroute.sources.wire import RAW_SCHEMA
 
 KAFKA = "kafka"
@@ -46,7 +47,7 @@ def stream_topic(spark: SparkSession, location: str, topic: str, fmt: str = FOLD
             reader = reader.option(k, v)
         return reader.load().select(*[f.name for f in RAW_SCHEMA.fields])
     path = f"{location.rstrip('/')}/{topic}"
-    return spark.readStream.schema(schema or spark.read.parquet(path).schema).parquet(path)
+    return spark.readStream.schema(schema or spark.read.parquet(path).schema).options(**ANY_AGE).parquet(path)
 
 
 def write_topic(df: DataFrame, location: str, topic: str, fmt: str = FOLDER,

@@ -2,8 +2,8 @@
 under a checkpoint, so calling it again with the same ``work_dir`` resumes
 where it stopped, and returns its result as a batch DataFrame.
 
-Live joins first take in the changelog that is available and keep it as an
-append-only history.  Then each micro-batch of the other input is joined to that
+``join_live`` keeps the changelog as state by key.  The other live joins first take
+in the changelog that is available and keep it as an append-only history.  Then each micro-batch of the other input is joined to that
 history as of each record's time.  So the result does not depend on how the input
 is cut into micro-batches, nor on a restart between them.  A record is joined
 once: a change that only arrives in a later run does not revise it.
@@ -12,6 +12,7 @@ once: a change that only arrives in a later run does not revise it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from keyroute.session import scratch_dir, store
 from keyroute.sources.order_files import parse_lines, quarantined_lines, valid_orders
 from keyroute.sources.tables import read_table, stream_table
 from keyroute.sources.wire import classify, load_registry
+from keyroute.streaming import live_join
 from keyroute.streaming.runner import (MAX_FILES, batch_writer, follow_batches, latest_per_key, read_batches,
                                        run_available)
 
@@ -92,10 +94,19 @@ def enrich_stream(spark: SparkSession, base: str, work_dir: str | None = None,
     return read_batches(spark, f"{work}/enriched", ENRICHED_ROWS).drop("batch_id")
 
 
-def join_live(spark: SparkSession, base: str, work_dir: str | None = None,
-              max_files_per_trigger: int = MAX_FILES) -> DataFrame:
-    """Live order stream joined to the live product changelog stream."""
-    return enrich_stream(spark, base, work_dir or scratch_dir(spark, "join_live"), max_files_per_trigger).drop("timestamp")
+def join_live(spark: SparkSession, base: str, work_dir: str | None = None, max_files_per_trigger: int = MAX_FILES,
+              wait: timedelta = timedelta(0)) -> DataFrame:
+    """Live order stream joined to the live product changelog stream, whose
+    products are kept as state by key (see :mod:`keyroute.streaming.live_join`).
+
+    With a ``wait``, orders are held for product changes that arrive up to that
+    long after them."""
+    work = work_dir or scratch_dir(spark, "join_live")
+    for name, rows in (("product_log", live_join.change_rows), ("order_log", live_join.order_rows)):
+        append_batches(stream_table(spark, base, name, max_files_per_trigger=max_files_per_trigger), f"{work}/inbox/{name}", rows)
+    inbox = follow_batches(spark, f"{work}/inbox/*_log", live_join.INBOX, max_files_per_trigger)
+    append_batches(live_join.joined(inbox, wait), f"{work}/joined")
+    return read_batches(spark, f"{work}/joined", live_join.JOINED).drop("batch_id")
 
 
 def _message_counts(spark: SparkSession, work: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keyroute.sources.tables import ANY_AGE
 
 # Files that one micro-batch takes at most, so that a backlog does not become one huge batch.
 MAX_FILES = 1000
@@ -46,13 +47,14 @@ def read_batches(spark: SparkSession, out: str, schema: StructType | str) -> Dat
     return spark.read.option("basePath", out).parquet(f"{out}/batch_id=*")
 
 
-def follow_batches(spark: SparkSession, out: str, schema: StructType | str) -> DataFrame:
+def follow_batches(spark: SparkSession, out: str, schema: StructType | str, max_files: int = MAX_FILES) -> DataFrame:
     """The micro-batches that another query wrote to ``out``, as a stream.
 
     Start it only when that query has ended: a batch that is replayed after a
     failure is written again, and must not have been read before.
     """
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES).parquet(f"{out}/batch_id=*")
+    return (spark.readStream.schema(schema).options(maxFilesPerTrigger=max_files, **ANY_AGE)
+            .parquet(f"{out}/batch_id=*"))
 
 
 def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:

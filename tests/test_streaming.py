@@ -2,7 +2,9 @@
 time-ordered pieces across a restart."""
 
 import os
+import time
 from collections import Counter
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -131,7 +133,7 @@ def test_streams_do_not_depend_on_the_cut_or_a_stop(spark, sf_small, workdir, mo
 
     def stops(out):
         def put(df, batch_id):
-            if batch_id == 2 and out.endswith(("enriched", "routed")):
+            if batch_id == 2 and out.endswith(("joined", "routed")):
                 raise Stopped
             write(out)(df, batch_id)
         return put
@@ -148,6 +150,32 @@ def test_streams_do_not_depend_on_the_cut_or_a_stop(spark, sf_small, workdir, mo
         assert rows(found) == expected
 
 
+def test_orders_wait_for_changes_that_arrive_one_run_later(spark, sf_small, workdir):
+    """All orders arrive first and half of the product changes after them, with a new state restored in between."""
+    changes = read_table(spark, sf_small, "product_log")
+    late = F.pmod(F.hash("offset"), F.lit(2)) == 1
+    read_table(spark, sf_small, "order_log").write.parquet(f"{workdir}/in/order_log-0.parquet")
+    changes.filter(~late).write.parquet(f"{workdir}/in/product_log-0.parquet")
+    assert jobs.join_live(spark, f"{workdir}/in", work_dir=f"{workdir}/job", wait=timedelta(seconds=1)).count() == 0
+    time.sleep(1)
+    changes.filter(late).write.parquet(f"{workdir}/in/product_log-1.parquet")
+    # A key is released when its wait is over, also if no change of its own has arrived.
+    found = jobs.join_live(spark, f"{workdir}/in", work_dir=f"{workdir}/job", wait=timedelta(seconds=1))
+    assert rows(found) == rows(enrichment.join_asof(spark, sf_small).drop("product_offset"))
+
+
+def test_files_with_old_dates_are_read(spark, sf_small, workdir):
+    lines = read_table(spark, sf_small, "order_files")
+    half = F.pmod(F.hash("file_name"), F.lit(2))
+    for i in range(2):
+        lines.filter(half == i).coalesce(1).write.parquet(f"{workdir}/in/order_files-{i}.parquet")
+        if i:
+            for name in os.listdir(f"{workdir}/in/order_files-1.parquet"):
+                os.utime(f"{workdir}/in/order_files-1.parquet/{name}", (time.time() - 30 * 86400,) * 2)
+        found = jobs.ingest_orders_stream(spark, f"{workdir}/in", work_dir=f"{workdir}/job")
+    assert rows(found) == rows(ingest.ingest_orders(spark, sf_small))
+
+
 def test_ingest_stream_equals_batch(spark, sf_mid, workdir):
     s = jobs.ingest_orders_stream(spark, sf_mid, work_dir=workdir)
     assert rows(s) == rows(ingest.ingest_orders(spark, sf_mid))
