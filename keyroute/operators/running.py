@@ -2,7 +2,8 @@
 
 A plain ``Window.partitionBy(group).orderBy(pos)`` sends a whole group to one
 task.  Topic partitions and hot keys can each hold a large share of a log, so
-these helpers cut every group into blocks of the ordering column, run the
+these helpers cut every group into blocks of the ordering column (of a fixed size,
+or the equal shares of :mod:`keyroute.operators.shares`), run the
 window inside each block, and carry the result of all earlier blocks in from a
 small per-block summary.  The summary has one row per block, so its own window
 stays tiny however large the group is.
@@ -117,12 +118,3 @@ def neighbor_in_order(df: DataFrame, group_cols: list[str], order_cols: list[str
     return (inner.join(summary, on=keys, how="left")
             .withColumn(out_col, F.when(at_edge, F.col("_nb_carry")).otherwise(F.col("_nb_in")))
             .drop(blk, "_nb_in", "_nb_pos", "_nb_cnt", "_nb_carry"))
-
-
-def time_block(col: str, micros: int) -> Column:
-    """Bucket of a timestamp column, ``micros`` wide: a block column for ordering by time."""
-    return F.floor(F.unix_micros(F.col(col)) / F.lit(micros)).cast("long")
-
-
-HOUR_MICROS = 3_600_000_000
-DAY_MICROS = 24 * HOUR_MICROS

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyroute.functions.time import utc_day
-from keyroute.operators.asof import asof_lookup
+from keyroute.operators.asof import asof_lookup, existence
 from keyroute.operators.changelog import distinct_records
 from keyroute.operators.enrich import messages, stream_rows
 from keyroute.plans.enrichment import endpoint_changes, product_changes
@@ -126,10 +126,12 @@ def recover_missed_orders(spark: SparkSession, base: str, out_dir: str | None =
     exists now, as messages ready to send."""
     out = out_dir or scratch_dir(spark, "recover_missed_orders")
     orders = _order_records(spark, base).select("key", "partition", "offset", "timestamp", "value.order_id", "value.price")
-    asof = store(asof_lookup(orders, product_changes(spark, base))
+    products = product_changes(spark, base).withColumn("value", F.when(F.col("value").isNotNull(), F.struct("value.product_id")))
+    asof = store(asof_lookup(orders, products)
                  .select(*orders.columns, F.coalesce(~F.col("match.deleted"), F.lit(False)).alias("live"),
                          F.col("match.value.product_id").alias("product_id")), "products_asof")
-    addressed = asof_lookup(asof.filter("live AND product_id IS NOT NULL"), endpoint_changes(spark, base), key="product_id")
+    addressed = asof_lookup(asof.filter("live AND product_id IS NOT NULL"), existence(endpoint_changes(spark, base)),
+                            key="product_id")
     missed = (asof.filter("NOT live").withColumn("failed_step", F.lit("product")).unionByName(
         asof.filter("live AND product_id IS NULL").unionByName(
             addressed.filter("match IS NULL OR match.deleted").drop("match")).withColumn("failed_step", F.lit("endpoint")))

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyroute.functions.time import utc_day
-from keyroute.operators.asof import asof_lookup
+from keyroute.operators.asof import asof_lookup, existence
 from keyroute.operators.changelog import fold_latest, keyed, with_effective_time
 from keyroute.operators.enrich import (ENRICHED_FIELDS, Joiner, Mapper, by_product_id, enrich, enrich_asof,
                                        flat_endpoint, messages, order_product, route_asof, stream_rows)
-from keyroute.operators.running import HOUR_MICROS, running_count, time_block
+from keyroute.operators.running import running_count
+from keyroute.operators.shares import find_cuts, with_share
 from keyroute.plans.offsets import current_commits, pending_records
 from keyroute.plans.snapshots import stored_snapshot
 from keyroute.session import scratch_dir, store
@@ -61,7 +62,7 @@ def join_asof(spark: SparkSession, base: str) -> DataFrame:
 def enrich_misses(spark: SparkSession, base: str) -> DataFrame:
     """Orders dropped for lack of a current product, counted per key, UTC day and reason."""
     orders = stream_rows(read_table(spark, base, "order_log")).select("key", "timestamp")
-    changes = product_changes(spark, base)
+    changes = existence(product_changes(spark, base))
     looked = asof_lookup(orders, changes)
     known = changes.select("key").distinct().withColumn("_known", F.lit(True))
     # counted before the join, so a key with many orders brings only a few rows to it
@@ -77,7 +78,7 @@ def enrich_misses(spark: SparkSession, base: str) -> DataFrame:
 def snapshot_asof_diff(spark: SparkSession, base: str) -> DataFrame:
     """Orders whose product differs between the as-of join and the final snapshot."""
     orders = stream_rows(read_table(spark, base, "order_log"))
-    changes = product_changes(spark, base)
+    changes = existence(product_changes(spark, base))
     looked = asof_lookup(orders.select("key", "partition", "offset", "timestamp"), changes)
     # stored before the join, so that Spark splits the rows of a hot key among tasks
     final = store(fold_latest(keyed(read_table(spark, base, "product_log"))).select(
@@ -101,8 +102,10 @@ def align_inputs(spark: SparkSession, base: str) -> DataFrame:
     s = keyed(read_table(spark, base, "order_log"))
     s = s.select("key", F.lit("stream").alias("side"), F.lit(1).alias("_rank"), "partition", "offset",
                  F.col("timestamp").alias("event_time"), F.lit(False).alias("is_delete"))
-    u = running_count(t.unionByName(s), ["key"], ["event_time", "_rank", "partition", "offset"], "seq",
-                      time_block("event_time", HOUR_MICROS), dedupe_on=["side", "partition", "offset"])
+    times = [keyed(read_table(spark, base, name)).select("key", "timestamp") for name in ("product_log", "order_log")]
+    both = with_share(t.unionByName(s), find_cuts(times[0].union(times[1]), "key", "timestamp"), "key", "event_time")
+    u = running_count(both, ["key"], ["event_time", "_rank", "partition", "offset"], "seq",
+                      F.col("_share"), dedupe_on=["side", "partition", "offset"])
     return u.select("key", "seq", "side", "partition", "offset", "event_time", "is_delete")
 
 

@@ -142,9 +142,9 @@ def offset_gaps(spark: SparkSession, base: str) -> DataFrame:
 def publish_report(spark: SparkSession, base: str, table: str = "wire_log") -> DataFrame:
     """What a written topic holds per partition: records, tombstones, offset range."""
     t = read_table(spark, base, table)
-    d = distinct_records(t)
+    # without the messages' bodies, which would be shuffled
+    d = distinct_records(t.select("topic", "partition", "offset", "timestamp", F.col("value").isNull().alias("no_value")))
     return d.groupBy("topic", "partition").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("tombstones"),
+        F.count(F.lit(1)).alias("records"), F.count_if("no_value").alias("tombstones"),
         F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"),
         F.max("timestamp").alias("last_timestamp"))

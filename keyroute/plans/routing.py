@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from keyroute.functions.labels import (endpoint_line, json_text, metric_help, metric_name,
                                        order_line, sending_line, valid_metric_name)
-from keyroute.operators.asof import asof_lookup
+from keyroute.operators.asof import asof_lookup, existence
 from keyroute.operators.changelog import snapshot
 from keyroute.operators.enrich import (ENRICHED_FIELDS, flat_endpoint, flat_payload, messages,
                                        rekey as rekey_records, route, route_asof, stream_rows)
@@ -192,12 +192,11 @@ def routed_json_export(spark: SparkSession, base: str, out_dir: str | None = Non
 
 def unrouted_messages(spark: SparkSession, base: str) -> DataFrame:
     """Enriched orders that found no current endpoint under their product id."""
-    m = _messages(spark, base).select("key", "value", "partition", "offset", "timestamp")
-    looked = asof_lookup(m, endpoint_changes(spark, base))
+    m = _messages(spark, base).select("key", F.col("value.order_id").alias("order_id"), "partition", "offset", "timestamp")
+    looked = asof_lookup(m, existence(endpoint_changes(spark, base)))
     missed = looked.filter(F.col("match").isNull() | F.col("match.deleted"))
     reason = F.when(F.col("match").isNull(), F.lit("no_endpoint")).otherwise(F.lit("deleted"))
-    return missed.select(F.col("key").alias("routing_key"), F.col("value.order_id").alias("order_id"),
-                         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+    return missed.select(F.col("key").alias("routing_key"), "order_id", F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
                          "timestamp", reason.alias("reason"))
 
 

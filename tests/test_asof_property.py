@@ -47,15 +47,16 @@ def _expected_match(changes_eff, key, ts):
 
 @settings(max_examples=20, deadline=None, suppress_health_check=list(HealthCheck))
 @given(changes_st, stream_st, st.booleans())
-def test_asof_matches_brute_force(spark, raw_changes, raw_stream, salted):
+def test_asof_matches_brute_force(spark, raw_changes, raw_stream, shared):
     changes = _changes(raw_changes)
     stream = [(k, i, T0 + dt.timedelta(minutes=m)) for i, (k, m) in enumerate(raw_stream)]
     c = with_effective_time(spark.createDataFrame(changes, CHANGE))
     s = spark.createDataFrame(stream, STREAM)
-    hot = spark.createDataFrame([(1, 3), (2, 2)], "key int, _salts int") if salted else None
+    cuts = [[int((T0 + dt.timedelta(minutes=m)).timestamp()) * 10**6 for m in own] for own in ([2, 5, 5, 9], [3])]
+    cuts = spark.createDataFrame([(1, cuts[0]), (2, cuts[1])], "key int, cuts array<bigint>") if shared else None
     got = {r["id"]: (None if r["match"] is None else (r["match"]["partition"], r["match"]["offset"],
                                                       r["match"]["deleted"]))
-           for r in asof_lookup(s, c, hot_keys=hot).collect()}
+           for r in asof_lookup(s, c, cuts=cuts).collect()}
     ce = _effective(changes)
     assert got == {i: _expected_match(ce, k, ts) for k, i, ts in stream}
 

@@ -5,10 +5,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from keyroute.operators.asof import asof_join
+from keyroute.operators.asof import asof_join, asof_lookup
 from keyroute.operators.changelog import fold_latest, snapshot, with_effective_time
 from keyroute.operators.enrich import enrich, enrich_asof, messages, route
-from keyroute.operators.skew import find_hot_keys
+from keyroute.operators.shares import carried_in, find_cuts, with_share
 from keyroute.plans import enrichment as enrichment_jobs
 from keyroute.streaming import jobs
 
@@ -112,14 +112,31 @@ def test_empty_input_keeps_schema(spark):
     assert out.count() == 0 and "value" in out.columns
 
 
-def test_salted_asof_equals_unsalted(spark, sf_small):
+def test_asof_in_shares_equals_asof_by_whole_keys(spark, sf_small):
     o = spark.read.parquet(f"{sf_small}/order_log.parquet").filter("key IS NOT NULL AND value IS NOT NULL")
     p = with_effective_time(spark.read.parquet(f"{sf_small}/product_log.parquet").filter("key IS NOT NULL"))
-    hot = find_hot_keys(o, "key", rows_per_salt=20)
-    assert hot is not None and hot.count() > 1
-    salted = asof_join(o, p, hot_keys=hot).select("partition", "offset", "match.offset").collect()
-    plain = asof_join(o, p, hot_keys=None).select("partition", "offset", "match.offset").collect()
-    assert sorted(salted) == sorted(plain)
+    cuts = find_cuts(o, "key", "timestamp", rows_per_share=20)
+    assert cuts is not None and cuts.count() > 1
+    shared = asof_join(o, p, cuts=cuts).select("partition", "offset", "match.offset").collect()
+    plain = asof_join(o, p, cuts=None).select("partition", "offset", "match.offset").collect()
+    assert sorted(shared) == sorted(plain)
+
+
+def test_a_hot_key_is_dealt_out_in_equal_shares(spark):
+    """One key has a third of all orders and a third of all changes; none of its changes is copied."""
+    at = "timestamp'2026-03-02' + make_interval(0, 0, 0, 0, 0, 0, {} * id) AS timestamp"
+    orders = spark.range(30_000).selectExpr("int(if(id % 3 = 0, 1, 2 + id % 900)) AS key", "id", at.format(1))
+    changes = spark.range(15_000).selectExpr(
+        "int(if(id % 3 = 0, 1, 2 + id % 900)) AS key", "int(id) AS value", "0 AS partition", "id AS offset", at.format(2))
+    looked = asof_lookup(orders, changes.withColumn("effective_time", F.col("timestamp")), rows_per_share=1000)
+    hot = [r for r in looked.collect() if r["key"] == 1]
+    assert len(hot) == 10_000 and all(r.match.value == r.id // 6 * 3 for r in hot)
+    cuts = find_cuts(orders.select("key", "timestamp").union(changes.select("key", "timestamp")), "key", "timestamp", 1000)
+    changes = with_share(changes, cuts, "key", "timestamp")
+    both = with_share(orders, cuts, "key", "timestamp").select("key", "_share").union(changes.select("key", "_share"))
+    shares = [r["count"] for r in both.filter("key = 1").groupBy("_share").count().collect()]
+    assert len(shares) == 15 and max(shares) < 1.1 * min(shares)
+    assert carried_in(changes, cuts, ["timestamp"], ["value"]).filter("key = 1").count() == 14
 
 
 def test_results_do_not_depend_on_session_time_zone(spark, sf_mid):
@@ -135,7 +152,7 @@ def test_results_do_not_depend_on_session_time_zone(spark, sf_mid):
 
 
 def test_joins_by_key_do_not_send_a_hot_key_to_one_task(spark, workdir, monkeypatch):
-    monkeypatch.setitem(enrichment_jobs.asof_lookup.__kwdefaults__, "rows_per_salt", 2000)
+    monkeypatch.setitem(enrichment_jobs.asof_lookup.__kwdefaults__, "rows_per_share", 2000)
     rows = spark.range(60_000).selectExpr("int(if(id % 3 = 0, 1, 2 + id % 900)) AS k", "id")
     rows.selectExpr("k AS key", "struct(int(id) AS order_id, float(1) AS price, k AS product_id) AS value", "'orders' AS topic",
                     "0 AS partition", "id AS offset", "timestamp'2026-03-02' + make_interval(0, 0, 0, 0, 0, 0, id) AS timestamp") \
@@ -144,6 +161,7 @@ def test_joins_by_key_do_not_send_a_hot_key_to_one_task(spark, workdir, monkeypa
     spark.createDataFrame(products, PRODUCT).write.parquet(f"{workdir}/product_log.parquet")
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
                 "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false",
                 "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
                 "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
     before = {name: spark.conf.get(name, None) for name in settings}
