@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from keyroute.functions.avro import avro_schema, frame, int_be, with_encoded_record
 from keyroute.functions.labels import (endpoint_line, json_text, metric_help, metric_name,
                                        order_line, sending_line, valid_metric_name)
 from keyroute.operators.asof import asof_lookup, existence
 from keyroute.operators.changelog import snapshot
 from keyroute.operators.enrich import (ENRICHED_FIELDS, flat_endpoint, flat_payload, messages,
-                                       rekey as rekey_records, route, route_asof, stream_rows)
+                                       rekey as rekey_records, route, route_asof, routed_rows, stream_rows)
 from keyroute.plans.enrichment import endpoint_changes
 from keyroute.plans.snapshots import stored_snapshot
-from keyroute.session import scratch_dir
+from keyroute.session import scratch_dir, store
 from keyroute.sources.tables import read_table
 
+MESSAGES_TOPIC = "routing.messages"
+MESSAGE_SCHEMA_ID = 45
+
 
 def _messages(spark: SparkSession, base: str) -> DataFrame:
     return messages(read_table(spark, base, "enriched_log"))
@@ -251,3 +257,30 @@ def endpoint_method_mix(spark: SparkSession, base: str) -> DataFrame:
     return (per.join(ids, "endpoint_id", "left")
             .select("endpoint_id", "method", "product_keys", "spellings",
                     ((F.col("_methods") > 1) | (F.col("_spellings") > 1)).alias("inconsistent")))
+
+
+def publish_messages(spark: SparkSession, base: str, schema_id: int = MESSAGE_SCHEMA_ID, topic: str = MESSAGES_TOPIC,
+                     out_dir: str | None = None) -> DataFrame:
+    """Addressed messages as a framed topic, the nested record whole, so that
+    delivery services can read them.
+
+    Written under ``out_dir``: the records (``topic``), messages with a null field,
+    which can't be encoded (``quarantine``), and the schema to register
+    (``schema_registry``).
+    """
+    out = out_dir or scratch_dir(spark, "publish_messages")
+    routed = routed_rows(read_table(spark, base, "enriched_log"), endpoint_changes(spark, base))
+    rows = routed.withColumn("message", F.struct("messageId", "endpoint", "payload"))
+    schema = json.dumps(avro_schema("MessageDestination", rows.schema["message"].dataType))
+    spark.createDataFrame([(schema_id, f"{topic}-value", 1, schema)],
+                          "schema_id int, subject string, version int, schema string") \
+        .write.mode("overwrite").parquet(f"{out}/schema_registry")
+
+    encoded = store(with_encoded_record(rows, "message", "body").select(
+        "key", "message", frame(F.lit(schema_id), F.col("body")).alias("value"), "source_partition", "source_offset", "timestamp"),
+        "framed_messages")
+    encoded.filter("value IS NULL").drop("value").write.mode("overwrite").parquet(f"{out}/quarantine")
+    (encoded.filter("value IS NOT NULL")
+     .select(int_be(F.col("key")).alias("key"), "value", "source_partition", "source_offset", "timestamp")
+     .write.mode("overwrite").parquet(f"{out}/topic"))
+    return spark.read.parquet(f"{out}/topic")
