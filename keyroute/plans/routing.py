@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import types as T
 from keyroute.functions.avro import avro_schema, frame, int_be, with_encoded_record
 from keyroute.functions.labels import (endpoint_line, json_text, metric_help, metric_name,
                                        order_line, sending_line, valid_metric_name)
+from keyroute.functions.time import utc_day
 from keyroute.operators.asof import asof_lookup, existence
 from keyroute.operators.changelog import snapshot
 from keyroute.operators.enrich import (ENRICHED_FIELDS, flat_endpoint, flat_payload, messages,
@@ -22,6 +24,8 @@ from keyroute.sources.tables import read_table
 
 MESSAGES_TOPIC = "routing.messages"
 MESSAGE_SCHEMA_ID = 45
+# Binary logarithm of the ids that a sketch holds at most; counts are within about 0.6 %.
+SKETCH_SIZE = 15
 
 
 def _messages(spark: SparkSession, base: str) -> DataFrame:
@@ -130,18 +134,47 @@ def approx_distinct_messages_per_endpoint(spark: SparkSession, base: str, rsd: f
 def approx_heavy_products(spark: SparkSession, base: str, support: float = 0.01) -> DataFrame:
     """Product ids carrying at least ``support`` of enriched-order traffic.
 
-    Counts are combined map-side per product id, so each task holds one
-    counter per product it has seen and the shuffle carries one partial count
-    per product and task; the reported counts are exact.
+    Every task keeps a sketch of frequent items with a fixed number of counters, and
+    the sketches are merged.  An estimate is never below the true count, and above it
+    by less than a fiftieth of ``support`` of all rows.
     """
-    m = (read_table(spark, base, "enriched_log")
-         .filter(F.col("value").isNotNull() & F.col("value.product_id").isNotNull())
-         .select(F.col("value.product_id").alias("product_id")))
-    counts = m.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    total = m.count()
-    heavy = counts.filter(F.col("n") >= F.lit(support * total))
-    return heavy.select("product_id", F.col("n").cast("double").alias("est_records"),
-                        (F.col("n") / F.lit(float(total) if total else None)).alias("share"))
+    ids = (read_table(spark, base, "enriched_log")
+           .filter(F.col("value").isNotNull() & F.col("value.product_id").isNotNull())
+           .select(F.col("value.product_id").alias("product_id")))
+    most, counters = math.ceil(1.1 / support), math.ceil(100 / support)
+    found = ids.agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(product_id, {most}, {counters})").alias("top"))
+    return (found.select("total", F.explode("top").alias("top"))
+            .filter(F.col("top.count") >= support * F.col("total"))
+            .select(F.col("top.item").alias("product_id"), F.col("top.count").cast("double").alias("est_records"),
+                    (F.col("top.count") / F.col("total")).alias("share")))
+
+
+def endpoint_overlap_weekly(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Per endpoint id and week, the estimated distinct orders that reached it, and how
+    many of them also reached the busiest endpoint.
+
+    One theta sketch of order ids for each endpoint and day is stored under
+    ``<out_dir>/daily``.  The weeks are answered from these alone: sketches can be
+    merged over any period and intersected between endpoints.
+    """
+    out = out_dir or scratch_dir(spark, "endpoint_overlap_weekly")
+    endpoints = stored_snapshot(spark, base, "endpoint_log").select("key", "value.endpoint_id").filter("endpoint_id IS NOT NULL")
+    sent = (_messages(spark, base).filter("value.order_id IS NOT NULL")
+            .select("key", F.col("value.order_id").alias("order_id"), utc_day(F.col("timestamp")).alias("day")))
+    (sent.join(endpoints, "key").groupBy("endpoint_id", "day")
+     .agg(F.count(F.lit(1)).alias("messages"), F.theta_sketch_agg("order_id", SKETCH_SIZE).alias("orders"))
+     .write.mode("overwrite").parquet(f"{out}/daily"))
+
+    daily = spark.read.parquet(f"{out}/daily")
+    busiest = daily.groupBy("endpoint_id").agg(F.sum("messages").alias("n")).orderBy(F.desc("n"), "endpoint_id").limit(1)
+    weekly = store(daily.groupBy("endpoint_id", F.trunc("day", "week").alias("week_start"))
+                   .agg(F.sum("messages").alias("messages"), F.theta_union_agg("orders", SKETCH_SIZE).alias("orders")), "weekly_sketches")
+    # one sketch for each week
+    top = weekly.join(F.broadcast(busiest), "endpoint_id").select("week_start", F.col("orders").alias("top_orders"))
+    shared = F.theta_sketch_estimate(F.theta_intersection("orders", "top_orders"))
+    return weekly.join(top, "week_start", "left").select(
+        "week_start", "endpoint_id", "messages", F.theta_sketch_estimate("orders").cast("double").alias("orders_estimate"),
+        F.coalesce(shared, F.lit(0)).cast("double").alias("shared_estimate"))
 
 
 TRACE_STAGES = ["rekeyed", "joined_order", "joined_endpoint", "routed"]
