@@ -108,7 +108,11 @@ def fit(rows: list[np.ndarray], grades: np.ndarray, n_grades: int, steps: int =
 
 def fit_on_ratings(docs: DataFrame, ratings: DataFrame, n_grades: int, id_col: str = "doc_id",
                    text_col: str = "text") -> OrdinalModel:
-    """Fit on the documents that ``ratings`` (an id column, then ``grade`` from 0) rates."""
+    """Fit on the documents that ``ratings`` (an id column, then ``grade`` from 0) rates.
+
+    A null id or grade rates nothing, and of repeated ratings of one id one counts.
+    If no document is rated, as in empty tables, all grades are equally likely.
+    """
     reach_workers(docs.sparkSession)
     ids = ratings.toDF("rated_id", "grade").dropna().dropDuplicates(["rated_id"])
     sample = sample_by_hash(ids, "rated_id", MAX_RATED // 2)
@@ -121,14 +125,19 @@ def fit_on_ratings(docs: DataFrame, ratings: DataFrame, n_grades: int, id_col: s
              .join(F.broadcast(sample), "rated_id").select("grade", "text")
              .mapInPandas(hashed, "grade int, found binary").toArrow().to_pandas())
     if rated.empty:
-        raise ValueError("none of the documents is rated")
+        grades = np.arange(1, n_grades)
+        return OrdinalModel(np.zeros(BUCKETS), np.log(grades / (n_grades - grades)))
     rows = [np.frombuffer(f, "<u4").astype(np.int64) for f in rated["found"]]
     return fit(rows, rated["grade"].to_numpy(), n_grades)
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel, min_top: float = 0.5, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
-    """Per document: ``expected_grade``, ``top_probability`` and whether that is at least ``min_top``, as ``kept``."""
+    """Per document: ``expected_grade``, ``top_probability`` and whether that is at least ``min_top``, as ``kept``.
+
+    A null text has no words.  Repeated rows are each returned, an empty table gives
+    none, and other columns are ignored.
+    """
     reach_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
