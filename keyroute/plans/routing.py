@@ -142,7 +142,8 @@ def approx_heavy_products(spark: SparkSession, base: str, support: float = 0.01)
            .filter(F.col("value").isNotNull() & F.col("value.product_id").isNotNull())
            .select(F.col("value.product_id").alias("product_id")))
     most, counters = math.ceil(1.1 / support), math.ceil(100 / support)
-    found = ids.agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(product_id, {most}, {counters})").alias("top"))
+    found = ids.agg(F.count(F.lit(1)).alias("total"),
+                    F.expr(f"approx_top_k(product_id, {most}, {counters})").alias("top"))
     return (found.select("total", F.explode("top").alias("top"))
             .filter(F.col("top.count") >= support * F.col("total"))
             .select(F.col("top.item").alias("product_id"), F.col("top.count").cast("double").alias("est_records"),
@@ -168,7 +169,8 @@ def endpoint_overlap_weekly(spark: SparkSession, base: str, out_dir: str | None
     daily = spark.read.parquet(f"{out}/daily")
     busiest = daily.groupBy("endpoint_id").agg(F.sum("messages").alias("n")).orderBy(F.desc("n"), "endpoint_id").limit(1)
     weekly = store(daily.groupBy("endpoint_id", F.trunc("day", "week").alias("week_start"))
-                   .agg(F.sum("messages").alias("messages"), F.theta_union_agg("orders", SKETCH_SIZE).alias("orders")), "weekly_sketches")
+                   .agg(F.sum("messages").alias("messages"), F.theta_union_agg("orders", SKETCH_SIZE).alias("orders")),
+                   "weekly_sketches")
     # one sketch for each week
     top = weekly.join(F.broadcast(busiest), "endpoint_id").select("week_start", F.col("orders").alias("top_orders"))
     shared = F.theta_sketch_estimate(F.theta_intersection("orders", "top_orders"))
@@ -235,7 +237,8 @@ def unrouted_messages(spark: SparkSession, base: str) -> DataFrame:
     looked = asof_lookup(m, existence(endpoint_changes(spark, base)))
     missed = looked.filter(F.col("match").isNull() | F.col("match.deleted"))
     reason = F.when(F.col("match").isNull(), F.lit("no_endpoint")).otherwise(F.lit("deleted"))
-    return missed.select(F.col("key").alias("routing_key"), "order_id", F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
+    return missed.select(F.col("key").alias("routing_key"), "order_id",
+                         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
                          "timestamp", reason.alias("reason"))
 
 
@@ -310,7 +313,8 @@ def publish_messages(spark: SparkSession, base: str, schema_id: int = MESSAGE_SC
         .write.mode("overwrite").parquet(f"{out}/schema_registry")
 
     encoded = store(with_encoded_record(rows, "message", "body").select(
-        "key", "message", frame(F.lit(schema_id), F.col("body")).alias("value"), "source_partition", "source_offset", "timestamp"),
+        "key", "message", frame(F.lit(schema_id), F.col("body")).alias("value"), "source_partition", "source_offset",
+        "timestamp"),
         "framed_messages")
     encoded.filter("value IS NULL").drop("value").write.mode("overwrite").parquet(f"{out}/quarantine")
     (encoded.filter("value IS NOT NULL")

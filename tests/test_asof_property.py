@@ -4,7 +4,6 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from keyroute.operators.asof import asof_lookup
 from keyroute.operators.changelog import fold_latest, with_effective_time
