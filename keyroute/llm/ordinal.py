@@ -20,8 +20,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyroute.llm.storage import reach_workers, sample_by_hash
+from keyroute.llm.storage import sample_by_hash
 from keyroute.llm.text import whole
+from keyroute.session import reach_workers
 
 BUCKETS = 1 << 18
 # The model is fitted on at most this many rated documents, chosen by a hash of the id.

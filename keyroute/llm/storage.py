@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +9,6 @@ from pyspark.sql import functions as F
 
 from keyroute.session import checkpoint_root
 
-PACKAGE_ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """An unused path for one run of ``name`` in the folder that all executors share."""
@@ -48,11 +45,3 @@ def sample_by_hash(df: DataFrame, id_col: str, n: int) -> DataFrame:
     share = n / max(df.select(id_col).count(), 1)
     chosen = F.pmod(F.xxhash64(id_col), F.lit(1 << 40)) < int(share * (1 << 40))
     return (df if share >= 1 else df.filter(chosen)).limit(2 * n)
-
-
-def reach_workers(spark: SparkSession) -> None:
-    """Let Python workers on this machine import this package from where the driver did.
-
-    On a cluster the package has to be installed or passed with ``--py-files``.
-    """
-    spark.sparkContext.environment.setdefault("PYTHONPATH", PACKAGE_ROOT)

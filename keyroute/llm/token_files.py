@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 
 from keyroute.llm import dictionaries
 from keyroute.llm.shared_files import new_file, open_file, open_store
-from keyroute.llm.storage import new_folder, reach_workers, sample_by_hash, stored
+from keyroute.llm.storage import new_folder, sample_by_hash, stored
 from keyroute.llm.text import whole
 from keyroute.llm.tokens import WordEncoder, word_encoder
+from keyroute.session import reach_workers
 
 MAGIC = b"TOKF"
 HEADER = 37

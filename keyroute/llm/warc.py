@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from keyroute.llm import dictionaries
 from keyroute.llm.shared_files import new_file, open_file
-from keyroute.llm.storage import new_folder, reach_workers, sample_by_hash, stored
+from keyroute.llm.storage import new_folder, sample_by_hash, stored
 from keyroute.llm.text import whole
+from keyroute.session import reach_workers
 
 DICTIONARY_FRAME = 0x184D2A5D
 ZSTD_FRAME = 0xFD2FB528

@@ -30,9 +30,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from keyroute.llm.storage import reach_workers, sample_by_hash
+from keyroute.llm.storage import sample_by_hash
 from keyroute.llm.text import whole
 from keyroute.llm.tokens import WHITE
+from keyroute.session import reach_workers
 
 SAMPLE_DOCS = 25_000
 FREQUENT = 700_000
