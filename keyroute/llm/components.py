@@ -11,10 +11,11 @@ from keyroute.llm.storage import stored
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of the links ``(a, b)``; root is the least node reachable.
 
-    Every round lowers each node's label to the least label among its
-    neighbours and then to that label's own label, which halves the distance
-    left to the root.  Labels are stored between rounds, so both joins read
-    plain tables and Spark can split the rows of a label that many nodes share.
+    In every round a node hears the least label among its neighbours, and so does
+    the node that gave it its own label.  Both take what they hear if it is less, so whole
+    groups join at once, and then every node takes its label's own label.  Labels
+    are stored between rounds, so the joins read plain tables and Spark can split
+    the rows of a label that many nodes share.
     """
     links = links.select(F.col("a").cast("long"), F.col("b").cast("long")).filter("a != b")
     both = stored(links.union(links.select("b", "a")).distinct(), "links")
@@ -23,7 +24,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         heard = (both.join(labels, both["b"] == labels["node"])
                  .groupBy("a").agg(F.min("root").alias("heard")))
-        lower = stored(labels.join(heard, labels["node"] == heard["a"])
+        told = (labels.join(heard, labels["node"] == heard["a"])
+                .select(F.explode(F.array("node", "root")).alias("a"), "heard")
+                .groupBy("a").agg(F.min("heard").alias("heard")))
+        lower = stored(labels.join(told, labels["node"] == told["a"])
                        .select("node", F.col("root").alias("was"), F.least("root", "heard").alias("root")), "labels")
         above = lower.select(F.col("node").alias("above"), F.col("root").alias("top"))
         new = stored(lower.join(above, lower["root"] == above["above"])

@@ -11,8 +11,12 @@ from keyroute.session import checkpoint_root
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
-    """An unused path for one run of ``name`` in the folder that all executors share."""
-    return f"{checkpoint_root(spark)}/text-{name}-{uuid.uuid4().hex}"
+    """An unused path for one run of ``name`` in the folder that all executors share.
+
+    It names its file system, which Python workers could not tell from a bare path.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{checkpoint_root(spark)}/text-{name}-{uuid.uuid4().hex}")
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
