@@ -35,7 +35,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) ->
 
 
 def secrets_removed(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """All documents, with secrets in their texts replaced and their lengths to match.  Null texts become empty."""
+    """All documents, with secrets in their texts replaced and their lengths to match.  Null texts stay null."""
     clean = secrets.without_secrets(docs)
     return clean.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
