@@ -2,11 +2,11 @@
 under a checkpoint, so calling it again with the same ``work_dir`` resumes
 where it stopped, and returns its result as a batch DataFrame.
 
-``join_live`` keeps the changelog as state by key.  The other live joins first take
-in the changelog that is available and keep it as an append-only history.  Then each micro-batch of the other input is joined to that
-history as of each record's time.  So the result does not depend on how the input
-is cut into micro-batches, nor on a restart between them.  A record is joined
-once: a change that only arrives in a later run does not revise it.
+The live joins keep their changelog as state by key (see
+:mod:`keyroute.streaming.live_join`): the cost of a micro-batch does not grow with the
+history, and the result depends neither on how the input is cut into micro-batches nor
+on a restart between them.  With a ``wait``, records are held for changes that arrive up
+to that long after them.  A record is joined once: a later change does not revise it.
 """
 
 from __future__ import annotations
@@ -19,16 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keyroute.functions.time import utc_hour_start
-from keyroute.operators.changelog import (keyed, last_per_partition, latest_of_partitions, live, snapshot,
-                                          with_effective_time)
-from keyroute.operators.enrich import enriched_rows, messages, routed_rows
+from keyroute.operators.changelog import last_per_partition, latest_of_partitions, live, snapshot
+from keyroute.operators.enrich import flat_payload, messages, order_product
 from keyroute.operators.parallel import spread
 from keyroute.plans import wire
 from keyroute.session import scratch_dir, store
 from keyroute.sources.order_files import parse_lines, quarantined_lines, valid_orders
 from keyroute.sources.tables import read_table, stream_table
 from keyroute.sources.wire import classify, load_registry
-from keyroute.streaming import live_join
+from keyroute.streaming import live_join, seen_offsets
 from keyroute.streaming.runner import (MAX_FILES, batch_writer, follow_batches, latest_per_key, read_batches,
                                        run_available)
 
@@ -57,16 +56,34 @@ def running_totals(spark: SparkSession, totals: DataFrame, keys: list[str], out:
     return latest_per_key(read_batches(spark, out, totals.schema), keys)
 
 
-def changelog_history(spark: SparkSession, base: str, name: str, work: str, max_files: int) -> DataFrame:
-    """All changes of ``name`` so far, with effective times, after taking in what is available."""
-    changes = stream_table(spark, base, name, max_files_per_trigger=max_files)
-    append_batches(changes, f"{work}/{name}")
-    return _timed(spark, f"{work}/{name}", changes.schema)
+def live_matches(spark: SparkSession, changes: DataFrame, records: DataFrame, work: str, max_files: int,
+                 wait: timedelta, shape: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """The stream of ``shape(records)``, each with the change of its key current at its time.
+
+    What is available of both streams is first put into one inbox, changes before records.
+    """
+    append_batches(changes, f"{work}/inbox/changes", live_join.change_rows)
+    append_batches(records, f"{work}/inbox/records", lambda rows: live_join.record_rows(shape(rows)))
+    change, record = changes.schema["value"].dataType, records.schema["value"].dataType
+    inbox = follow_batches(spark, f"{work}/inbox/*", live_join.inbox_schema(change, record), max_files)
+    return live_join.joined(inbox, change, record, wait)
+
+
+def _enriched(matches: DataFrame) -> DataFrame:
+    """Orders matched to products, as plain columns."""
+    return matches.withColumn("value", order_product(F.col("record"), F.col("change"))).select(
+        "key", *flat_payload(), F.col("partition").alias("order_partition"), F.col("offset").alias("order_offset"),
+        "timestamp")
 
 
-def _timed(spark: SparkSession, history: str, schema: StructType) -> DataFrame:
-    """The changes written to ``history``, with effective times: stored, as every micro-batch reads them."""
-    return store(with_effective_time(keyed(read_batches(spark, history, schema).drop("batch_id"))), "history")
+def _route(spark: SparkSession, enriched: DataFrame, endpoints: DataFrame, work: str, max_files: int,
+           wait: timedelta = timedelta(0)) -> None:
+    """Append enriched orders, re-keyed, with the endpoint current at their time to ``<work>/routed``."""
+    matches = live_matches(spark, endpoints, enriched, work, max_files, wait, messages)
+    append_batches(matches.select(
+        "key", F.col("record.order_id").alias("messageId"), F.col("change").alias("endpoint"),
+        F.col("record").alias("payload"), F.col("partition").alias("source_partition"),
+        F.col("offset").alias("source_offset"), "timestamp"), f"{work}/routed")
 
 
 def latest_by_key_stream(spark: SparkSession, base: str, work_dir: str | None = None,
@@ -82,31 +99,38 @@ def latest_by_key_stream(spark: SparkSession, base: str, work_dir: str | None =
     return live(latest_of_partitions(last)).select("key", "value.product_id", "value.name", "value.price", "offset")
 
 
+def _enrich_orders(spark: SparkSession, base: str, out: str, max_files: int, wait: timedelta) -> DataFrame:
+    """Append the orders with the product current at their time to ``out``, and return all of them."""
+    products, orders = (stream_table(spark, base, name, max_files_per_trigger=max_files)
+                        for name in ("product_log", "order_log"))
+    append_batches(_enriched(live_matches(spark, products, orders, f"{out}_join", max_files, wait)), out)
+    return read_batches(spark, out, ENRICHED_ROWS).drop("batch_id")
+
+
 def enrich_stream(spark: SparkSession, base: str, work_dir: str | None = None,
-                  max_files_per_trigger: int = MAX_FILES) -> DataFrame:
+                  max_files_per_trigger: int = MAX_FILES, wait: timedelta = timedelta(0)) -> DataFrame:
     """Streaming enrichment: orders and product changes both stream in; each order
     gets the product current at its time; enriched rows are appended to the
     output topic folder, one folder per micro-batch."""
     work = work_dir or scratch_dir(spark, "enrich_stream")
-    products = changelog_history(spark, base, "product_log", work, max_files_per_trigger)
-    orders = stream_table(spark, base, "order_log", max_files_per_trigger=max_files_per_trigger)
-    append_batches(orders, f"{work}/enriched", lambda rows: enriched_rows(rows, products))
-    return read_batches(spark, f"{work}/enriched", ENRICHED_ROWS).drop("batch_id")
+    return _enrich_orders(spark, base, f"{work}/enriched", max_files_per_trigger, wait)
 
 
 def join_live(spark: SparkSession, base: str, work_dir: str | None = None, max_files_per_trigger: int = MAX_FILES,
               wait: timedelta = timedelta(0)) -> DataFrame:
-    """Live order stream joined to the live product changelog stream, whose
-    products are kept as state by key (see :mod:`keyroute.streaming.live_join`).
-
-    With a ``wait``, orders are held for product changes that arrive up to that
-    long after them."""
+    """Live order stream joined to the live product changelog stream."""
     work = work_dir or scratch_dir(spark, "join_live")
-    for name, rows in (("product_log", live_join.change_rows), ("order_log", live_join.order_rows)):
-        append_batches(stream_table(spark, base, name, max_files_per_trigger=max_files_per_trigger), f"{work}/inbox/{name}", rows)
-    inbox = follow_batches(spark, f"{work}/inbox/*_log", live_join.INBOX, max_files_per_trigger)
-    append_batches(live_join.joined(inbox, wait), f"{work}/joined")
-    return read_batches(spark, f"{work}/joined", live_join.JOINED).drop("batch_id")
+    return _enrich_orders(spark, base, f"{work}/joined", max_files_per_trigger, wait).drop("timestamp")
+
+
+def dedupe_stream(spark: SparkSession, base: str, work_dir: str | None = None,
+                  max_files_per_trigger: int = MAX_FILES) -> DataFrame:
+    """Order records appended to a topic folder once each, however often they are read
+    again, also after a restart.  Producer retries are new offsets and are kept."""
+    work = work_dir or scratch_dir(spark, "dedupe_stream")
+    orders = stream_table(spark, base, "order_log", max_files_per_trigger=max_files_per_trigger)
+    append_batches(seen_offsets.first_reads(orders), f"{work}/topic")
+    return read_batches(spark, f"{work}/topic", orders.schema).drop("batch_id")
 
 
 def _message_counts(spark: SparkSession, work: str) -> DataFrame:
@@ -116,15 +140,15 @@ def _message_counts(spark: SparkSession, work: str) -> DataFrame:
 
 
 def route_stream(spark: SparkSession, base: str, work_dir: str | None = None,
-                 max_files_per_trigger: int = MAX_FILES) -> DataFrame:
+                 max_files_per_trigger: int = MAX_FILES, wait: timedelta = timedelta(0)) -> DataFrame:
     """Streaming router: enriched orders re-keyed by product id get the endpoint
     current at their time and are appended to an output topic.  A second query
     follows that topic and keeps the counts per endpoint_id in checkpointed state,
     so a restart neither loses nor repeats any."""
     work = work_dir or scratch_dir(spark, "route_stream")
-    endpoints = changelog_history(spark, base, "endpoint_log", work, max_files_per_trigger)
-    enriched = stream_table(spark, base, "enriched_log", max_files_per_trigger=max_files_per_trigger)
-    append_batches(enriched, f"{work}/routed", lambda rows: routed_rows(rows, endpoints))
+    endpoints, enriched = (stream_table(spark, base, name, max_files_per_trigger=max_files_per_trigger)
+                           for name in ("endpoint_log", "enriched_log"))
+    _route(spark, enriched, endpoints, work, max_files_per_trigger, wait)
     return _message_counts(spark, work)
 
 
@@ -153,9 +177,9 @@ def windowed_endpoint_counts(spark: SparkSession, base: str, work_dir: str | Non
     state with no watermark, so late records update their old windows and nothing
     is dropped."""
     work = work_dir or scratch_dir(spark, "windowed_endpoint_counts")
-    endpoints = changelog_history(spark, base, "endpoint_log", work, max_files_per_trigger)
-    enriched = stream_table(spark, base, "enriched_log", max_files_per_trigger=max_files_per_trigger)
-    append_batches(enriched, f"{work}/routed", lambda rows: routed_rows(rows, endpoints))
+    endpoints, enriched = (stream_table(spark, base, name, max_files_per_trigger=max_files_per_trigger)
+                           for name in ("endpoint_log", "enriched_log"))
+    _route(spark, enriched, endpoints, work, max_files_per_trigger)
     hourly = (follow_batches(spark, f"{work}/routed", ROUTED_ROWS)
               .groupBy("endpoint.endpoint_id", utc_hour_start(F.col("timestamp")).alias("window_start"))
               .agg(F.count(F.lit(1)).alias("messages")))
@@ -180,34 +204,34 @@ def _decode_topics(spark: SparkSession, base: str, topics: list[str], work: str,
 
 
 def enrich_raw_topics(spark: SparkSession, base: str, work_dir: str | None = None,
-                      max_files_per_trigger: int = MAX_FILES) -> DataFrame:
+                      max_files_per_trigger: int = MAX_FILES, wait: timedelta = timedelta(0)) -> DataFrame:
     """The continuous enricher: raw order and product records stream in, each order
     gets the product current at its time, and framed records are appended to the
     enriched topic."""
     work = work_dir or scratch_dir(spark, "enrich_raw_topics")
     registry = load_registry(spark, base)
     orders, products = _decode_topics(spark, base, [wire.ORDERS_TOPIC, wire.PRODUCTS_TOPIC], work, max_files_per_trigger)
-    changes = _timed(spark, f"{work}/{wire.PRODUCTS_TOPIC}", products)
+    matches = live_matches(spark, follow_batches(spark, f"{work}/{wire.PRODUCTS_TOPIC}", products),
+                           follow_batches(spark, f"{work}/{wire.ORDERS_TOPIC}", orders), work, max_files_per_trigger, wait)
 
     def framed(rows: DataFrame) -> DataFrame:
-        return wire.enriched_to_wire(enriched_rows(rows, changes), registry).select(
+        return wire.enriched_to_wire(rows, registry).select(
             "key", "value", "timestamp", F.col("partition").alias("order_partition"), F.col("offset").alias("order_offset"))
 
-    append_batches(follow_batches(spark, f"{work}/{wire.ORDERS_TOPIC}", orders), f"{work}/enriched", framed)
+    append_batches(_enriched(matches), f"{work}/enriched", framed)
     return read_batches(spark, f"{work}/enriched", (
         "key binary, value binary, timestamp timestamp, order_partition int, order_offset bigint")).drop("batch_id")
 
 
 def route_raw_topics(spark: SparkSession, base: str, work_dir: str | None = None,
-                     max_files_per_trigger: int = MAX_FILES) -> DataFrame:
+                     max_files_per_trigger: int = MAX_FILES, wait: timedelta = timedelta(0)) -> DataFrame:
     """The continuous router: raw enriched orders and endpoints stream in, and each
     order, re-keyed by product id, is appended to the output with the endpoint
     current at its time.  Message counts per endpoint_id are kept under ``counts``."""
     work = work_dir or scratch_dir(spark, "route_raw_topics")
     enriched, endpoints = _decode_topics(spark, base, [wire.ENRICHED_TOPIC, ENDPOINTS_TOPIC], work, max_files_per_trigger)
-    changes = _timed(spark, f"{work}/{ENDPOINTS_TOPIC}", endpoints)
-    append_batches(follow_batches(spark, f"{work}/{wire.ENRICHED_TOPIC}", enriched), f"{work}/routed",
-                   lambda rows: routed_rows(rows, changes))
+    _route(spark, follow_batches(spark, f"{work}/{wire.ENRICHED_TOPIC}", enriched),
+           follow_batches(spark, f"{work}/{ENDPOINTS_TOPIC}", endpoints), work, max_files_per_trigger, wait)
     _message_counts(spark, work)
     return read_batches(spark, f"{work}/routed", ROUTED_ROWS).drop("batch_id")
 

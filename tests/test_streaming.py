@@ -16,6 +16,7 @@ from keyroute.plans.result_sql import result_sql
 from keyroute.sources.tables import read_table
 from keyroute.sources.wire import classify, load_registry
 from keyroute.streaming import jobs
+from keyroute.streaming.seen_offsets import merged
 from tests.compare import assert_same_rows, spark_rows
 
 
@@ -164,6 +165,22 @@ def test_orders_wait_for_changes_that_arrive_one_run_later(spark, sf_small, work
     assert rows(found) == rows(enrichment.join_asof(spark, sf_small).drop("product_offset"))
 
 
+def test_replayed_records_pass_once(spark, sf_small, workdir):
+    """Thirds of the log arrive, then the whole log again after a restart."""
+    orders = read_table(spark, sf_small, "order_log")
+    for i in range(3):
+        orders.filter(F.pmod(F.hash("offset"), F.lit(3)) == i).write.parquet(f"{workdir}/in/order_log-{i}.parquet")
+    expected = rows(tables.dedupe_replayed_records(spark, sf_small))
+    assert rows(jobs.dedupe_stream(spark, f"{workdir}/in", work_dir=f"{workdir}/job", max_files_per_trigger=1)) == expected
+    orders.write.parquet(f"{workdir}/in/order_log-again.parquet")
+    assert rows(jobs.dedupe_stream(spark, f"{workdir}/in", work_dir=f"{workdir}/job")) == expected
+
+
+def test_seen_offsets_are_kept_as_ranges():
+    assert merged([(0, 5), (9, 10)], {5, 6, 8, 20}) == [(0, 7), (8, 10), (20, 21)]
+    assert merged([], []) == []
+
+
 def test_files_with_old_dates_are_read(spark, sf_small, workdir):
     lines = read_table(spark, sf_small, "order_files")
     half = F.pmod(F.hash("file_name"), F.lit(2))
