@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import math
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,6 +17,8 @@ from keyroute.sources.tables import read_table
 ORDER_TOPIC = "shop.orders"
 ENRICHED_TOPIC = "shop.orders-enriched"
 DEFAULT_GROUP = "order-enricher"
+# Ranges of partitions whose commits reach the scan as filters.
+MAX_RANGES = 64
 
 
 def current_commits(commits: DataFrame) -> DataFrame:
@@ -32,16 +38,39 @@ def latest_commits(spark: SparkSession, base: str) -> DataFrame:
     return current_commits(read_table(spark, base, "committed_offsets"))
 
 
+def _maybe_pending(topic: str, starts: dict[int, int]) -> Column:
+    """Whether a record of ``topic`` can be pending, in comparisons that parquet scans understand.
+
+    ``starts`` has the commit of each partition.  Where there are many, neighbours share the lowest one.
+    """
+    partition, ordered = F.col("partition"), sorted(starts)
+    found = partition.isNull() | (partition < ordered[0]) | (partition > ordered[-1])
+    size, before = math.ceil(len(ordered) / MAX_RANGES), ordered[0] - 1
+    for i in range(0, len(ordered), size):
+        run = ordered[i:i + size]
+        inside = (partition > before) & (partition <= run[-1])
+        if run[-1] - before == len(run):  # else some partition between them has no commit
+            inside &= F.col("offset") >= min(starts[p] for p in run)
+        found, before = found | inside, run[-1]
+    return (F.col("topic") == topic) & found
+
+
 def pending_records(log: DataFrame, commits: DataFrame, group_id: str) -> DataFrame:
     """Records of ``log`` at or after the group's current commit of their
     partition; every record of a partition the group never committed.
 
     The commit table has one row per topic partition of one group, so it is
-    bounded by the topic's partition count and is broadcast.
+    bounded by the topic's partition count and is broadcast.  Its offsets also
+    reach the scan: over files sorted by partition and offset, those read before are skipped.
     """
-    c = (commits.filter(F.col("group_id") == group_id)
-         .select("topic", "partition", F.col("committed_offset").alias("_from")))
-    j = log.join(F.broadcast(c), ["topic", "partition"], "left")
+    c = (commits.filter((F.col("group_id") == group_id) & F.col("committed_offset").isNotNull())
+         .select("topic", "partition", F.col("committed_offset").alias("_from")).dropna())
+    starts: dict[str, dict[int, int]] = {}
+    for topic, partition, start in c.collect():
+        starts.setdefault(topic, {})[partition] = start
+    other_topic = reduce(and_, [F.col("topic") != topic for topic in starts], F.lit(True))
+    maybe = reduce(or_, [_maybe_pending(*own) for own in starts.items()], F.col("topic").isNull() | other_topic)
+    j = log.filter(maybe).join(F.broadcast(c), ["topic", "partition"], "left")
     return (j.filter(F.col("_from").isNull() | (F.col("offset") >= F.col("_from")))
             .select(*log.columns))
 
