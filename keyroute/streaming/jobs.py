@@ -11,6 +11,7 @@ to that long after them.  A record is joined once: a later change does not revis
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -29,7 +30,7 @@ from keyroute.sources.tables import read_table, stream_table
 from keyroute.sources.wire import classify, load_registry
 from keyroute.streaming import live_join, seen_offsets
 from keyroute.streaming.runner import (MAX_FILES, batch_writer, follow_batches, latest_per_key, read_batches,
-                                       run_available)
+                                       release_batches, run_available)
 
 ENDPOINTS_TOPIC = "in.endpoints"
 ENRICHED_ROWS = (
@@ -41,10 +42,12 @@ ROUTED_ROWS = (
     "source_partition int, source_offset bigint, timestamp timestamp")
 
 
-def append_batches(stream: DataFrame, out: str, shape: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+def append_batches(stream: DataFrame, out: str, shape: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+                   checkpoint: str | None = None, mode: str = "append") -> None:
     """Write ``shape`` of every available micro-batch of ``stream`` under ``out``, each exactly once."""
     write = batch_writer(out)
-    run_available(stream.writeStream.foreachBatch(lambda rows, n: write(shape(rows), n)), f"{out}_checkpoint")
+    run_available(stream.writeStream.outputMode(mode).foreachBatch(lambda rows, n: write(shape(rows), n)),
+                  checkpoint or f"{out}_checkpoint")
 
 
 def running_totals(spark: SparkSession, totals: DataFrame, keys: list[str], out: str) -> DataFrame:
@@ -56,17 +59,25 @@ def running_totals(spark: SparkSession, totals: DataFrame, keys: list[str], out:
     return latest_per_key(read_batches(spark, out, totals.schema), keys)
 
 
-def live_matches(spark: SparkSession, changes: DataFrame, records: DataFrame, work: str, max_files: int,
-                 wait: timedelta, shape: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-    """The stream of ``shape(records)``, each with the change of its key current at its time.
+def append_matches(spark: SparkSession, changes: DataFrame, records: DataFrame, work: str, out: str, max_files: int,
+                   wait: timedelta, matched: Callable[[DataFrame], DataFrame],
+                   shape: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Append ``matched`` of the records to ``out``, each with the change of its key current at its time.
 
-    What is available of both streams is first put into one inbox, changes before records.
+    ``shape`` makes keyed records of the stream ``records``.  What is available of both
+    streams is first put into one inbox, changes before records.  Records that ``wait``
+    enter it in the first run that begins so long after their arrival.
     """
-    append_batches(changes, f"{work}/inbox/changes", live_join.change_rows)
-    append_batches(records, f"{work}/inbox/records", lambda rows: live_join.record_rows(shape(rows)))
-    change, record = changes.schema["value"].dataType, records.schema["value"].dataType
-    inbox = follow_batches(spark, f"{work}/inbox/*", live_join.inbox_schema(change, record), max_files)
-    return live_join.joined(inbox, change, record, wait)
+    begun = time.time()
+    inbox, waiting = f"{work}/inbox", f"{work}/waiting"
+    append_batches(changes, f"{inbox}/changes", live_join.change_rows)
+    append_batches(records, waiting if wait else f"{inbox}/records", lambda rows: live_join.record_rows(shape(rows)),
+                   f"{inbox}/records_checkpoint")
+    release_batches(spark, waiting, f"{inbox}/records", begun - wait.total_seconds())
+    change, record = changes.schema["value"].dataType, shape(records).schema["value"].dataType
+    arrived = follow_batches(spark, f"{inbox}/*", live_join.inbox_schema(change), max_files)
+    append_batches(live_join.histories(arrived), out, lambda found: matched(live_join.matches(found, record)),
+                   mode="update")
 
 
 def _enriched(matches: DataFrame) -> DataFrame:
@@ -76,14 +87,18 @@ def _enriched(matches: DataFrame) -> DataFrame:
         "timestamp")
 
 
+def _routed(matches: DataFrame) -> DataFrame:
+    """Enriched orders matched to endpoints, as messages."""
+    return matches.select(
+        "key", F.col("record.order_id").alias("messageId"), F.col("change").alias("endpoint"),
+        F.col("record").alias("payload"), F.col("partition").alias("source_partition"),
+        F.col("offset").alias("source_offset"), "timestamp")
+
+
 def _route(spark: SparkSession, enriched: DataFrame, endpoints: DataFrame, work: str, max_files: int,
            wait: timedelta = timedelta(0)) -> None:
     """Append enriched orders, re-keyed, with the endpoint current at their time to ``<work>/routed``."""
-    matches = live_matches(spark, endpoints, enriched, work, max_files, wait, messages)
-    append_batches(matches.select(
-        "key", F.col("record.order_id").alias("messageId"), F.col("change").alias("endpoint"),
-        F.col("record").alias("payload"), F.col("partition").alias("source_partition"),
-        F.col("offset").alias("source_offset"), "timestamp"), f"{work}/routed")
+    append_matches(spark, endpoints, enriched, work, f"{work}/routed", max_files, wait, _routed, messages)
 
 
 def latest_by_key_stream(spark: SparkSession, base: str, work_dir: str | None = None,
@@ -103,7 +118,7 @@ def _enrich_orders(spark: SparkSession, base: str, out: str, max_files: int, wai
     """Append the orders with the product current at their time to ``out``, and return all of them."""
     products, orders = (stream_table(spark, base, name, max_files_per_trigger=max_files)
                         for name in ("product_log", "order_log"))
-    append_batches(_enriched(live_matches(spark, products, orders, f"{out}_join", max_files, wait)), out)
+    append_matches(spark, products, orders, f"{out}_join", out, max_files, wait, _enriched)
     return read_batches(spark, out, ENRICHED_ROWS).drop("batch_id")
 
 
@@ -211,14 +226,14 @@ def enrich_raw_topics(spark: SparkSession, base: str, work_dir: str | None = Non
     work = work_dir or scratch_dir(spark, "enrich_raw_topics")
     registry = load_registry(spark, base)
     orders, products = _decode_topics(spark, base, [wire.ORDERS_TOPIC, wire.PRODUCTS_TOPIC], work, max_files_per_trigger)
-    matches = live_matches(spark, follow_batches(spark, f"{work}/{wire.PRODUCTS_TOPIC}", products),
-                           follow_batches(spark, f"{work}/{wire.ORDERS_TOPIC}", orders), work, max_files_per_trigger, wait)
 
-    def framed(rows: DataFrame) -> DataFrame:
-        return wire.enriched_to_wire(rows, registry).select(
+    def framed(matches: DataFrame) -> DataFrame:
+        return wire.enriched_to_wire(_enriched(matches), registry).select(
             "key", "value", "timestamp", F.col("partition").alias("order_partition"), F.col("offset").alias("order_offset"))
 
-    append_batches(_enriched(matches), f"{work}/enriched", framed)
+    append_matches(spark, follow_batches(spark, f"{work}/{wire.PRODUCTS_TOPIC}", products),
+                   follow_batches(spark, f"{work}/{wire.ORDERS_TOPIC}", orders), work, f"{work}/enriched",
+                   max_files_per_trigger, wait, framed)
     return read_batches(spark, f"{work}/enriched", (
         "key binary, value binary, timestamp timestamp, order_partition int, order_offset bigint")).drop("batch_id")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keyroute.session import written_once
 from keyroute.sources.tables import ANY_AGE
 
 # Files that one micro-batch takes at most, so that a backlog does not become one huge batch.
@@ -57,6 +58,15 @@ def follow_batches(spark: SparkSession, out: str, schema: StructType | str, max_
             .parquet(f"{out}/batch_id=*"))
 
 
+def release_batches(spark: SparkSession, waiting: str, out: str, until: float) -> None:
+    """Copy the micro-batches that were written to ``waiting`` by the time ``until`` to ``out``, each once."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{waiting}/batch_id=*/_SUCCESS")
+    for status in done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done) or []:
+        if status.getModificationTime() <= until * 1000:
+            batch = status.getPath().getParent()
+            written_once(spark, f"{out}/{batch.getName()}", lambda batch=batch: spark.read.parquet(batch.toString()))
+
+
 def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:
     """Last emitted row per key over all batches (update-mode output folded)."""
     cols = [c for c in batches.columns if c not in keys]

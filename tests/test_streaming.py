@@ -36,6 +36,14 @@ def test_join_live_equals_asof(spark, sf_mid, workdir):
     assert rows(s) == rows(b)
 
 
+def test_live_join_keeps_one_state_row_per_key(spark, sf_small, workdir):
+    jobs.join_live(spark, sf_small, work_dir=workdir)
+    state = spark.read.format("statestore").load(f"{workdir}/joined_checkpoint").select("key.*")
+    changes, orders = (keyed(read_table(spark, sf_small, name)) for name in ("product_log", "order_log"))
+    keys = changes.select("key").union(orders.filter("value IS NOT NULL").select("key")).distinct()
+    assert rows(state.filter("key IS NOT NULL").select("key")) == rows(keys)
+
+
 def test_enrich_stream_equals_asof(spark, odd, workdir):
     s = jobs.enrich_stream(spark, odd, work_dir=workdir)
     e = enrichment.join_asof(spark, odd).drop("product_offset")
