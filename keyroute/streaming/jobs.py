@@ -144,7 +144,16 @@ def dedupe_stream(spark: SparkSession, base: str, work_dir: str | None = None,
     again, also after a restart.  Producer retries are new offsets and are kept."""
     work = work_dir or scratch_dir(spark, "dedupe_stream")
     orders = stream_table(spark, base, "order_log", max_files_per_trigger=max_files_per_trigger)
-    append_batches(seen_offsets.first_reads(orders), f"{work}/topic")
+
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        # Every micro-batch leaves all that was seen up to it, so one that is replayed finds the state before it.
+        seen = (spark.read.schema(seen_offsets.SEEN).parquet(f"{work}/seen/batch_id={batch_id - 1}") if batch_id
+                else spark.createDataFrame([], seen_offsets.SEEN))
+        batch_writer(f"{work}/topic")(seen_offsets.first_reads(rows, seen), batch_id)
+        new = spark.read.schema(orders.schema).parquet(f"{work}/topic/batch_id={batch_id}")
+        batch_writer(f"{work}/seen")(seen_offsets.seen_with(seen, new), batch_id)
+
+    run_available(orders.writeStream.foreachBatch(handle), f"{work}/topic_checkpoint")
     return read_batches(spark, f"{work}/topic", orders.schema).drop("batch_id")
 
 

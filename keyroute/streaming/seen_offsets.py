@@ -1,24 +1,24 @@
 """Exact deduplication of a stream of log records by the offsets already seen.
 
-A record is known by its topic, partition and offset.  State holds ranges of seen
-offsets, not the offsets themselves: a log that is read in order needs one range for
-each block, however many records the block has.  Blocks also spread a partition of
+A record is known by its topic, partition and offset.  What was seen is kept as ranges
+of offsets, not as the offsets themselves: a log that is read in order needs one range
+for each block, however many records the block has.  Blocks also spread a partition of
 any length over many tasks.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from keyroute.session import reach_workers
-from keyroute.streaming.live_join import ROCKS_DB
 
 BLOCK = 1 << 18
+PLACE = ["topic", "partition", "block"]
+RANGES = "array<struct<start: bigint, end: bigint>>"
+SEEN = f"topic string, partition int, block bigint, ranges {RANGES}"
 
 
 def merged(ranges: Iterable[tuple[int, int]], offsets: Iterable[int]) -> list[tuple[int, int]]:
@@ -32,33 +32,27 @@ def merged(ranges: Iterable[tuple[int, int]], offsets: Iterable[int]) -> list[tu
     return out
 
 
-class FirstReads(StatefulProcessor):
-    """Lets each offset of a block pass once."""
+def _in_blocks(log: DataFrame) -> DataFrame:
+    return log.withColumn("block", F.floor(F.col("offset") / BLOCK))
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getValueState("seen", "starts array<bigint>, ends array<bigint>")
 
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        starts, ends = self.seen.get() if self.seen.exists() else ([], [])
-        new: set[int] = set()
-        for row in rows:
-            at = bisect_right(starts, row.offset) - 1
-            if row.offset not in new and (at < 0 or row.offset >= ends[at]):
-                new.add(row.offset)
-                yield row
-        if new:
-            ranges = merged(zip(starts, ends, strict=True), new)
-            self.seen.update(([start for start, _ in ranges], [end for _, end in ranges]))
+def first_reads(log: DataFrame, seen: DataFrame) -> DataFrame:
+    """The records of ``log`` whose offsets are not in ``seen``, each once."""
+    known = seen.select(*PLACE, F.inline("ranges")).withColumnRenamed("start", "offset")
+    # A range stands before the records that it covers, also before that at its start.
+    order = Window.partitionBy(*PLACE).orderBy("offset", F.col("end").desc_nulls_last())
+    rows = (_in_blocks(log).unionByName(known, allowMissingColumns=True)
+            .withColumn("seen_to", F.max("end").over(order)).withColumn("before", F.lag("offset").over(order)))
+    new = F.coalesce(F.col("seen_to") <= F.col("offset"), F.lit(True)) & ~F.col("before").eqNullSafe(F.col("offset"))
+    return rows.filter(F.col("end").isNull() & new).select(*log.columns)
 
-    def close(self) -> None:
-        pass
 
-
-def first_reads(log: DataFrame) -> DataFrame:
-    """The records of the stream ``log`` without those read before, in this run or an earlier one."""
-    spark = log.sparkSession
-    reach_workers(spark)
-    spark.conf.set(*ROCKS_DB)
-    rows = log.withColumn("block", F.floor(F.col("offset") / BLOCK))
-    return (rows.groupBy("topic", "partition", "block")
-            .transformWithState(FirstReads(), rows.schema, "Append", "None").drop("block"))
+def seen_with(seen: DataFrame, new: DataFrame) -> DataFrame:
+    """``seen`` with the offsets of the records ``new``, none of which it has yet."""
+    reach_workers(new.sparkSession)
+    place = Window.partitionBy(*PLACE).orderBy("offset")
+    runs = (_in_blocks(new).select(*PLACE, "offset", (F.col("offset") - F.row_number().over(place)).alias("run"))
+            .groupBy(*PLACE, "run").agg(F.min("offset").alias("start"), (F.max("offset") + 1).alias("end")))
+    ranges = seen.select(*PLACE, F.inline("ranges")).unionByName(runs.drop("run")).groupBy(*PLACE).agg(
+        F.collect_list(F.struct("start", "end")).alias("ranges"))
+    return ranges.withColumn("ranges", F.udf(lambda found: merged(found, ()), RANGES)("ranges"))
