@@ -76,7 +76,7 @@ def append_matches(spark: SparkSession, changes: DataFrame, records: DataFrame,
     release_batches(spark, waiting, f"{inbox}/records", begun - wait.total_seconds())
     change, record = changes.schema["value"].dataType, shape(records).schema["value"].dataType
     arrived = follow_batches(spark, f"{inbox}/*", live_join.inbox_schema(change), max_files)
-    append_batches(live_join.histories(arrived), out, lambda found: matched(live_join.matches(found, record)),
+    append_batches(live_join.histories(arrived), out, lambda found: matched(live_join.matches(spark, found, record)),
                    mode="update")
 
 
