@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from keyroute.session import store
 
-ROWS_PER_SHARE = 1 << 21
+ROWS_PER_SHARE = 1 << 19
 SECOND = 1_000_000
 
 

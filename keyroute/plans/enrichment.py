@@ -78,18 +78,19 @@ def enrich_misses(spark: SparkSession, base: str) -> DataFrame:
 def snapshot_asof_diff(spark: SparkSession, base: str) -> DataFrame:
     """Orders whose product differs between the as-of join and the final snapshot."""
     orders = stream_rows(read_table(spark, base, "order_log"))
-    changes = existence(product_changes(spark, base))
-    looked = asof_lookup(orders.select("key", "partition", "offset", "timestamp"), changes)
+    log = existence(keyed(read_table(spark, base, "product_log")))
+    looked = asof_lookup(orders.select("key", "partition", "offset", "timestamp"), with_effective_time(log))
+    asof = looked.select(
+        F.col("partition").alias("order_partition"), F.col("offset").alias("order_offset"), "key",
+        F.when(F.col("match").isNotNull() & ~F.col("match.deleted"),
+               F.struct("match.partition", "match.offset")).alias("_asof"))
     # stored before the join, so that Spark splits the rows of a hot key among tasks
-    final = store(fold_latest(keyed(read_table(spark, base, "product_log"))).select(
+    final = store(fold_latest(log).select(
         "key", F.when(F.col("value").isNotNull(), F.struct("partition", "offset")).alias("_snap")), "final_offsets")
-    j = looked.join(final, "key", "left")
-    asof = F.when(F.col("match").isNotNull() & ~F.col("match.deleted"),
-                  F.struct(F.col("match.partition").alias("partition"), F.col("match.offset").alias("offset")))
-    j = j.withColumn("_asof", asof)
-    diff = (j.filter(~F.col("_asof").eqNullSafe(F.col("_snap")))
-            .select(F.col("partition").alias("order_partition"), F.col("offset").alias("order_offset"), "key",
-                    F.col("_asof.offset").alias("asof_offset"), F.col("_snap.offset").alias("snapshot_offset")))
+    # the hash table has one short row a key; a join that sorts would hold the orders of a hot key in memory
+    diff = asof.join(final.hint("shuffle_hash"), "key", "left").filter(~F.col("_asof").eqNullSafe(F.col("_snap"))).select(
+        "order_partition", "order_offset", "key", F.col("_asof.offset").alias("asof_offset"),
+        F.col("_snap.offset").alias("snapshot_offset"))
     # copies of an order record give identical rows; only the differing ones are deduplicated
     return diff.dropDuplicates(["order_partition", "order_offset"])
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from keyroute.plans.enrichment import snapshot_asof_diff
 from keyroute.sources import tables
 
 EXACT = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
@@ -36,3 +37,8 @@ def test_orders_of_a_hot_key_are_joined_in_several_tasks(spark, workdir, monkeyp
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_orders_are_compared_with_the_snapshot_without_sorting_them(spark, sf_small):
+    plan = snapshot_asof_diff(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
