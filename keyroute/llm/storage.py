@@ -44,8 +44,12 @@ def numbered(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     return stored(df.withColumn(row, F.monotonically_increasing_id()), name), row
 
 
-def sample_by_hash(df: DataFrame, id_col: str, n: int) -> DataFrame:
-    """About ``n`` rows, never over twice as many, chosen by a hash of their ids: the same ones each time."""
+def chosen_by_hash(df: DataFrame, id_col: str, n: int) -> DataFrame:
+    """About ``n`` rows, chosen by a hash of their ids: the same ones each time.  Rows of equal ids stay together."""
     share = n / max(df.select(id_col).count(), 1)
-    chosen = F.pmod(F.xxhash64(id_col), F.lit(1 << 40)) < int(share * (1 << 40))
-    return (df if share >= 1 else df.filter(chosen)).limit(2 * n)
+    return df if share >= 1 else df.filter(F.pmod(F.xxhash64(id_col), F.lit(1 << 40)) < int(share * (1 << 40)))
+
+
+def sample_by_hash(df: DataFrame, id_col: str, n: int) -> DataFrame:
+    """As ``chosen_by_hash``, but never over twice as many rows."""
+    return chosen_by_hash(df, id_col, n).limit(2 * n)

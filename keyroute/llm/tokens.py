@@ -14,8 +14,16 @@ WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f"[^{WHITE}]+")
 # A worker forgets its words beyond this many, which bounds the memory they take.
 MAX_WORDS = 1_000_000
-# Letters, maybe with a full stop or comma: the word pattern always cuts between the two.
-PLAIN = re.compile(r"([A-Za-z]+)([.,]?)")
+# Latin letters, maybe with a space before and punctuation after them: word patterns always cut before the punctuation.
+PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+# Byte-level vocabularies write each byte as a printable character: itself, or one from 256 on.
+PRINTABLE = [*range(ord("!"), ord("~") + 1), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+CHAR_OF = {b: chr(b) for b in PRINTABLE} | {b: chr(256 + k) for k, b in enumerate(sorted({*range(256)} - {*PRINTABLE}))}
+
+
+def byte_chars(text: str) -> str:
+    """The UTF-8 bytes of ``text`` as a byte-level vocabulary writes them."""
+    return text.encode().decode("latin-1").translate(CHAR_OF)
 
 
 class WordEncoder(dict):
@@ -36,7 +44,7 @@ class WordEncoder(dict):
         if len(self) >= MAX_WORDS:
             self.clear()
         if plain := PLAIN.fullmatch(word):
-            ids = [t.id for part in plain.groups() if part for t in self.merge(part.lower())]
+            ids = [t.id for part in plain.groups() if part for t in self.merge(byte_chars(part.lower()))]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         self[word] = packed = array("I", ids).tobytes()

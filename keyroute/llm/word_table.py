@@ -2,10 +2,10 @@
 
 A word here is a run of white space with the text after it: byte-level
 tokenizers never merge across its start, so a text's ids are those of its words
-in order.  Each distinct word is encoded once, and decoded once by looking up its
-ids among the vocabulary's pieces.
+in order.  Each distinct word is encoded once.  Texts are decoded by looking up
+their ids among the vocabulary's pieces.
 
-The words of a sample of documents, ``FREQUENT`` at most, go to all workers.
+The words that a sample of documents uses most, ``FREQUENT`` at most, go to all workers.
 Other words are shuffled, so that all uses of one meet, and their ids join the
 texts again by position.  None of them can be frequent, or the sample would have
 had it.  Texts travel in chunks: a chunk's texts are compressed together, and it
@@ -19,10 +19,12 @@ import pickle
 import re
 import zlib
 from array import array
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
@@ -30,64 +32,88 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from keyroute.llm.storage import sample_by_hash
+from keyroute.llm.storage import chosen_by_hash
 from keyroute.llm.text import whole
-from keyroute.llm.tokens import WHITE
+from keyroute.llm.tokens import CHAR_OF, PLAIN, WHITE, byte_chars
 from keyroute.session import reach_workers
 
 SAMPLE_DOCS = 25_000
 FREQUENT = 700_000
 # A chunk ends with the text that takes it to this many characters.
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 2_000_000
 # A worker forgets its encoded words beyond this many, which bounds the memory they take.
 MAX_WORDS = 500_000
 WORD = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 
 
+def split_words(text: str) -> list[str]:
+    """The words of ``text``, in order; joined they are the text."""
+    # Where single spaces and line ends are all the white space, plain replacement finds the words faster.
+    marked = text.replace(" ", "\0 ").replace("\n", "\0\n")
+    if "\0 \0" in marked or "\0\n\0" in marked or not text.replace("\n", "").isprintable():
+        return WORD.findall(text)
+    return marked.split("\0")
+
+
 @lru_cache
-def piece_bytes(tokenizer_file: str) -> list[bytes]:
-    """The bytes of every piece by id; byte-level vocabularies write each byte as a printable character."""
-    plain = [*range(ord("!"), ord("~") + 1), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = sorted(set(range(256)) - set(plain))
-    byte_of = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
+def pieces_and_numbers(tokenizer_file: str) -> tuple[pa.Array, pa.Array]:
+    """By id: the bytes of its piece, and the id as a decimal number and a comma."""
+    byte_of = {c: b for b, c in CHAR_OF.items()}
     vocabulary = Tokenizer.from_file(tokenizer_file).get_vocab(with_added_tokens=True)
     pieces = [b""] * (max(vocabulary.values()) + 1)
     for piece, i in vocabulary.items():
         pieces[i] = bytes(map(byte_of.__getitem__, piece))
-    return pieces
+    return pa.array(pieces, pa.large_binary()), pa.array([b"%d," % i for i in range(len(pieces))], pa.large_binary())
 
 
 @lru_cache
-def plain_tokenizer(tokenizer_file: str) -> Tokenizer:
-    found = Tokenizer.from_file(tokenizer_file)
-    found.no_truncation()
-    found.no_padding()
-    return found
+def word_coder(tokenizer_file: str) -> Callable[[str], bytes]:
+    """A function from a word to its ids, as unsigned 32-bit numbers."""
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    merge = tokenizer.model.tokenize
+
+    def encode(word: str) -> bytes:
+        if plain := PLAIN.fullmatch(word):
+            ids = [t.id for part in plain.groups() if part for t in merge(byte_chars(part))]
+        else:
+            ids = tokenizer.encode(word, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
+    return encode
 
-def encode_word(word: str, tokenizer_file: str) -> bytes:
-    """The word's ids as little-endian unsigned 32-bit numbers."""
-    return array("I", plain_tokenizer(tokenizer_file).encode(word, add_special_tokens=False).ids).tobytes()
 
+class WordIds(dict):
+    """Ids by frequent word; those of a chunk's other words are in ``others`` while it is worked on."""
 
-def spell_out(packed: bytes, tokenizer_file: str) -> tuple[bytes, bytes]:
-    """The ids, each as a decimal number and a comma, and the bytes they decode to."""
-    ids, pieces = array("I", packed), piece_bytes(tokenizer_file)
-    return b"".join([b"%d," % i for i in ids]), b"".join([pieces[i] for i in ids])
+    others: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        return self.others[word]
 
 
 # This worker's frequent words, by the broadcast they came in: one at a time, as they take much memory.
-HELD: dict[object, dict[str, tuple[bytes, bytes]]] = {}
+HELD: dict[object, WordIds] = {}
 
 
-def frequent_words(shared, tokenizer_file: str) -> dict[str, tuple[bytes, bytes]]:
+def frequent_words(shared) -> WordIds:
     if shared not in HELD:
         HELD.clear()
-        HELD[shared] = {word.as_py(): spell_out(ids.as_py(), tokenizer_file)
-                        for word, ids in zip(shared.value["word"], shared.value["ids"], strict=True)}
+        HELD[shared] = WordIds((word.as_py(), ids.as_py())
+                               for word, ids in zip(shared.value["word"], shared.value["ids"], strict=True))
     return HELD[shared]
 
 
+def look_up(table: pa.Array, ids: np.ndarray, ends: np.ndarray) -> list[memoryview]:
+    """What ``table`` has for the ids of each text, joined; ``ends`` says where each text's ids end."""
+    if not len(ids):
+        return [memoryview(b"")] * len(ends)
+    _, starts, found = table.take(pa.array(ids)).buffers()
+    at = np.frombuffer(starts, np.int64)[np.concatenate([[0], ends])].tolist()
+    return [memoryview(found)[start:end] for start, end in pairwise(at)]
+
+
 def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[str]]]:
     """Runs of documents of about ``CHUNK_CHARS`` characters: their ids and texts."""
     for batch in batches:
@@ -116,10 +142,10 @@ def unsqueeze(packed: bytes) -> list:
     return pickle.loads(zstandard.decompress(packed))
 
 
-def other_words(texts: list[str], known: dict, groups: int) -> dict[int, list[str]]:
-    """The distinct words that are not in ``known``, in order, by the group that encodes them."""
+def other_words(texts: list[list[str]], known: dict, groups: int) -> dict[int, list[str]]:
+    """The distinct words that are not in ``known``, sorted, by the group that encodes them."""
     found = defaultdict(list)
-    for word in dict.fromkeys(w for t in texts for w in WORD.findall(t) if w not in known):
+    for word in sorted(w for w in set().union(*texts) if w not in known):
         found[zlib.crc32(word.encode()) % groups].append(word)
     return found
 
@@ -140,29 +166,29 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"word": sorted({w for t in batch["text"] for w in WORD.findall(t)})})
+            uses = Counter(w for t in batch["text"] for w in split_words(t))
+            yield pd.DataFrame({"word": list(uses), "uses": list(uses.values())})
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(ids=[encode_word(w, tokenizer_file) for w in batch["word"]])
+            yield batch.assign(ids=[*map(word_coder(tokenizer_file), batch["word"])])
 
-    sample = sample_by_hash(texts, "doc_id", SAMPLE_DOCS).select("text").repartition(
-        spark.sparkContext.defaultParallelism)
-    table = (sample.mapInPandas(split, "word string").groupBy("word").count()
-             .orderBy(F.desc("count"), "word").limit(FREQUENT).select("word")
+    sample = chosen_by_hash(texts, "doc_id", SAMPLE_DOCS).select("text")
+    table = (sample.mapInPandas(split, "word string, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
+             .orderBy(F.desc("uses"), "word").limit(FREQUENT).select("word")
              .repartition("word").mapInPandas(encode, "word string, ids binary").toArrow())
     shared = spark.sparkContext.broadcast(table)
 
     def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = frequent_words(shared, tokenizer_file)
+        known = frequent_words(shared)
         for _, own in chunks(batches):
-            found = other_words(own, known, groups)
+            found = other_words([*map(split_words, own)], known, groups)
             yield pa.record_batch({"chunk": pa.array([chunk_key(own)] * len(found), pa.binary()),
                                    "word_group": pa.array(list(found), pa.int32()),
                                    "words": pa.array(map(squeeze, found.values()), pa.binary())})
 
     def encode_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coded, group = {}, None
+        coded, group, encode_word = {}, None, word_coder(tokenizer_file)
         for batch in batches:
             out = []
             for other, words in zip(batch["word_group"].to_pylist(), batch["words"].to_pylist(), strict=True):
@@ -171,7 +197,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
                 words = unsqueeze(words)
                 for word in words:
                     if word not in coded:
-                        coded[word] = encode_word(word, tokenizer_file)
+                        coded[word] = encode_word(word)
                 out.append(squeeze([coded[word] for word in words]))
             yield pa.record_batch({"chunk": batch["chunk"], "word_group": batch["word_group"],
                                    "ids": pa.array(out, pa.binary())})
@@ -184,22 +210,19 @@ def encode_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
                 "packed": pa.array([squeeze(own)], pa.binary())})
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = frequent_words(shared, tokenizer_file)
+        known, (pieces, numbers) = frequent_words(shared), pieces_and_numbers(tokenizer_file)
         for batch in batches:
             for doc_ids, packed, found in zip(*batch.columns, strict=True):
-                own = unsqueeze(packed.as_py())
+                own = [*map(split_words, unsqueeze(packed.as_py()))]
                 ids_of = {f["word_group"]: f["ids"] for f in found.as_py() or []}
-                coded = {word: spell_out(ids, tokenizer_file)
-                         for group, words in other_words(own, known, groups).items()
-                         for word, ids in zip(words, unsqueeze(ids_of[group]), strict=True)}
-                n_tokens, ids_sha256, decoded_sha256 = [], [], []
-                for text in own:
-                    pairs = [known.get(w) or coded[w] for w in WORD.findall(text)]
-                    ids = b"".join([p[0] for p in pairs])
-                    decoded = b"".join([p[1] for p in pairs]).decode(errors="replace").encode()
-                    n_tokens.append(ids.count(b","))
-                    ids_sha256.append(hashlib.sha256(ids[:-1]).hexdigest())
-                    decoded_sha256.append(hashlib.sha256(decoded).hexdigest())
+                known.others = {word: ids for group, words in other_words(own, known, groups).items()
+                                for word, ids in zip(words, unsqueeze(ids_of[group]), strict=True)}
+                coded = [b"".join(map(known.__getitem__, words)) for words in own]
+                n_tokens = np.array([len(ids) // 4 for ids in coded])
+                ids, ends = np.frombuffer(b"".join(coded), np.uint32), np.cumsum(n_tokens)
+                ids_sha256 = [hashlib.sha256(part[:-1]).hexdigest() for part in look_up(numbers, ids, ends)]
+                decoded_sha256 = [hashlib.sha256(str(part, "utf-8", "replace").encode()).hexdigest()
+                                  for part in look_up(pieces, ids, ends)]
                 yield pa.record_batch({"doc_id": doc_ids.values, "n_tokens": pa.array(n_tokens, pa.int64()),
                                        "ids_sha256": ids_sha256, "decoded_sha256": decoded_sha256})
 
