@@ -31,7 +31,8 @@ class WordEncoder(dict):
 
     For tokenizers that drop white space, lower-case the text and treat each run
     of letters as one word; a text's ids are then those of its words, in order.
-    Plain words of letters go straight to the tokenizer's merge model.
+    Plain words of letters go straight to the tokenizer's merge model, unless
+    their lower-case form is known already.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -44,10 +45,13 @@ class WordEncoder(dict):
         if len(self) >= MAX_WORDS:
             self.clear()
         if plain := PLAIN.fullmatch(word):
-            ids = [t.id for part in plain.groups() if part for t in self.merge(byte_chars(part.lower()))]
+            letters, marks = plain[1].lower(), plain[2]
+            packed = self.get(letters) or array("I", [t.id for t in self.merge(byte_chars(letters))]).tobytes()
+            if marks:
+                packed += self[marks]
         else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = packed = array("I", ids).tobytes()
+            packed = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = packed
         return packed
 
     def encode(self, text: str, end_id: int) -> np.ndarray:
