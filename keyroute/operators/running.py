resume_enrich: don't join changes with block summaries that carry nothing

Symptom: Giving product changes their effective time sorted, shuffled and merged a summary row for every key, though it only matters to keys whose changes span several blocks of offsets.
Evidence: The plan of resume_enrich had 11 exchanges, 12 sorts and a sort-merge join. The summary side of that join held only nulls for logs of one block.
Fix: Summary rows without an earlier maximum are dropped before the join, so adaptive execution removes the join where none are left. Keys with several blocks still get theirs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1612 -> 628 s, shuffle 0.76 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.47 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 107 -> 84 MB; at 6 GB of input CPU 10596 -> 3575 s, shuffle 4.69 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 12.26 -> 8.98 GB, longest task 63 -> 63 s, peak JVM execution memory of a task 403 -> 705 MB; with hot keys, at 1 GB of input CPU 1477 -> 622 s, shuffle 0.76 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.45 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 107 -> 84 MB.

@@ -54,7 +54,8 @@ def running_max(df: DataFrame, group_cols: list[str], order_col: str, value_col:
                .withColumn("_rm_carry", F.max("_rm_blkmax").over(
                    Window.partitionBy(*group_cols).orderBy(blk)
                    .rowsBetween(Window.unboundedPreceding, -1)))
-               .select(*keys, "_rm_carry"))
+               # a group's first block has nothing to carry in, and most groups have no other
+               .filter("_rm_carry IS NOT NULL").select(*keys, "_rm_carry"))
     frame_end = Window.currentRow if inclusive else -1
     inner = _dedupe_within(with_blk, keys, dedupe_on).withColumn("_rm_in", F.max(value_col).over(
         Window.partitionBy(*keys).orderBy(order_col)

@@ -112,6 +112,29 @@ def test_empty_input_keeps_schema(spark):
     assert out.count() == 0 and "value" in out.columns
 
 
+def _final_plan(df):
+    """The plan that ran, once the rows of ``df`` were collected."""
+    return df._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+
+
+def test_effective_time_goes_on_from_block_to_block(spark):
+    """Made-up changes: times run backwards, and keys, partitions and times may be null."""
+    changes = [product(1, "a", 5, 0), product(1, "b", 2, 3), product(1, None, 3, 4), product(1, "c", 1, 9),
+               product(2, "d", 4, 7), product(None, "e", 6, 0), product(None, "f", 1, 5), product(3, "g", 8, 1, part=None),
+               product(3, "h", 2, 6, part=None), (4, None, "products", 0, 8, None)]
+    found = with_effective_time(spark.createDataFrame(changes, PRODUCT), block_size=3).collect()
+    # blocks of a null key or partition stay apart
+    assert {(r["key"], r["offset"]): r["effective_time"] for r in found} == {
+        (1, 0): t(5), (1, 3): t(5), (1, 4): t(5), (1, 9): t(5), (2, 7): t(4), (None, 0): t(6), (None, 5): t(1),
+        (3, 1): t(8), (3, 6): t(2), (4, 8): None}
+
+
+def test_changes_of_one_block_are_not_joined(spark):
+    changes = with_effective_time(spark.createDataFrame(SEQUENCE_PRODUCTS, PRODUCT))
+    assert len(changes.collect()) == len(SEQUENCE_PRODUCTS)
+    assert "Join" not in _final_plan(changes)
+
+
 def test_asof_in_shares_equals_asof_by_whole_keys(spark, sf_small):
     o = spark.read.parquet(f"{sf_small}/order_log.parquet").filter("key IS NOT NULL AND value IS NOT NULL")
     p = with_effective_time(spark.read.parquet(f"{sf_small}/product_log.parquet").filter("key IS NOT NULL"))
