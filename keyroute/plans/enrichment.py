resume_enrich: read the order log for pending orders once

Symptom: A restart read the whole order log three times, and more often once a key is hot, to find the same few orders that are not committed yet.
Evidence: On 0.07 GB it read 9.85 million rows, though the log has 3.2 million orders and 0.3 million product changes. Each extra pass grows with the whole log, not with what is pending.
Fix: Pending orders are stored once in the job's scratch folder. Looking for hot keys, joining products and recording the new commit read them from there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1612 -> 628 s, shuffle 0.76 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.47 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 107 -> 84 MB; at 6 GB of input CPU 10596 -> 3575 s, shuffle 4.69 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 12.26 -> 8.98 GB, longest task 63 -> 63 s, peak JVM execution memory of a task 403 -> 705 MB; with hot keys, at 1 GB of input CPU 1477 -> 622 s, shuffle 0.76 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.45 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 107 -> 84 MB.

@@ -157,7 +157,8 @@ def resume_enrich(spark: SparkSession, base: str, group_id: str = ENRICHER_GROUP
         commits = commits.unionByName(own.drop("run"))
     except AnalysisException:  # no run has committed here yet
         run = 0
-    pending = pending_records(orders, current_commits(commits), group_id)
+    # stored, since it is read several times and is mostly a small part of the log
+    pending = store(pending_records(orders, current_commits(commits), group_id), "pending_orders")
     e = enrich_asof(pending, product_changes(spark, base))
     e.select(*_enriched_columns(e)).write.mode("overwrite").parquet(f"{out}/enriched/run={run}")
     reached = pending.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset")).select(

@@ -13,6 +13,13 @@ def test_second_resume_adds_nothing(spark, sf_small, workdir):
     assert enrichment.resume_enrich(spark, sf_small, out_dir=workdir).count() == first
 
 
+def test_resume_reads_the_log_for_pending_orders_once(spark, sf_small, workdir, monkeypatch):
+    used, enrich_asof = [], enrichment.enrich_asof
+    monkeypatch.setattr(enrichment, "enrich_asof", lambda orders, changes: used.append(orders) or enrich_asof(orders, changes))
+    enrichment.resume_enrich(spark, sf_small, out_dir=workdir)
+    assert not any("order_log" in path for path in used[0].inputFiles())
+
+
 def test_custom_joiner_uses_the_given_functions(spark, sf_small):
     seen = []
 
