@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from keyroute.functions.time import utc_day
 from keyroute.operators.asof import asof_lookup, existence
-from keyroute.operators.changelog import distinct_records
+from keyroute.operators.changelog import distinct_records, keyed
 from keyroute.operators.enrich import messages, stream_rows
+from keyroute.operators.shares import find_cuts
 from keyroute.plans.enrichment import endpoint_changes, product_changes
 from keyroute.plans.snapshots import stored_snapshot
 from keyroute.session import scratch_dir, store
@@ -127,15 +128,17 @@ def recover_missed_orders(spark: SparkSession, base: str, out_dir: str | None =
     out = out_dir or scratch_dir(spark, "recover_missed_orders")
     orders = _order_records(spark, base).select("key", "partition", "offset", "timestamp", "value.order_id", "value.price")
     products = product_changes(spark, base).withColumn("value", F.when(F.col("value").isNotNull(), F.struct("value.product_id")))
-    asof = store(asof_lookup(orders, products)
+    # hot keys are found in the logs as they are: a few copies don't matter to them, and removing them takes a shuffle
+    times = [keyed(read_table(spark, base, name)).select("key", "timestamp") for name in ("order_log", "product_log")]
+    asof = store(asof_lookup(orders, products, cuts=find_cuts(times[0].union(times[1]), "key", "timestamp"))
                  .select(*orders.columns, F.coalesce(~F.col("match.deleted"), F.lit(False)).alias("live"),
                          F.col("match.value.product_id").alias("product_id")), "products_asof")
     addressed = asof_lookup(asof.filter("live AND product_id IS NOT NULL"), existence(endpoint_changes(spark, base)),
                             key="product_id")
-    missed = (asof.filter("NOT live").withColumn("failed_step", F.lit("product")).unionByName(
-        asof.filter("live AND product_id IS NULL").unionByName(
-            addressed.filter("match IS NULL OR match.deleted").drop("match")).withColumn("failed_step", F.lit("endpoint")))
-        .drop("live", "product_id"))
+    missed = (asof.filter("NOT live OR product_id IS NULL")
+              .unionByName(addressed.filter("match IS NULL OR match.deleted").drop("match"))
+              .withColumn("failed_step", F.when(F.col("live"), "endpoint").otherwise("product"))
+              .drop("live", "product_id"))
     products = stored_snapshot(spark, base, "product_log").select(
         "key", F.col("value.product_id").alias("product_id"), F.col("value.name").alias("product_name"),
         F.col("value.price").alias("product_price"))

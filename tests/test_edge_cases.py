@@ -5,10 +5,12 @@ import os
 
 from pyspark.sql import functions as F
 
+from keyroute.operators import asof
 from keyroute.operators.asof import asof_join, asof_lookup
 from keyroute.operators.changelog import fold_latest, snapshot, with_effective_time
 from keyroute.operators.enrich import enrich, enrich_asof, messages, route
 from keyroute.operators.shares import carried_in, find_cuts, with_share
+from keyroute.plans import deliveries
 from keyroute.plans import enrichment as enrichment_jobs
 from keyroute.streaming import jobs
 
@@ -200,3 +202,34 @@ def test_joins_by_key_do_not_send_a_hot_key_to_one_task(spark, workdir, monkeypa
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+ENDPOINT = "key int, value struct<endpoint_id:string,endpoint_url:string,http_method:string>, topic string, partition int, offset bigint, timestamp timestamp"
+
+
+def _missed_orders(spark, folder):
+    """Made-up logs: each order is recovered for another reason, or not at all, and the first comes twice."""
+    orders = [order(1, 10, 1, 0), order(1, 10, 1, 0), order(2, 20, 3, 1), order(3, 30, 3, 2), order(4, 40, 9, 3),
+              order(5, 50, 1, 4), order(None, 60, 1, 5, pid=1), (1, None, "orders", 0, 6, t(1))]
+    lost = (2, (None, "b", 9.0), "products", 0, 1, t(2))  # a product without an id, until it gets one
+    products = [product(1, "a", 5, 0), lost, product(2, "b", 6, 2), product(3, "c", 1, 3), product(4, "d", 1, 4),
+                product(None, "e", 1, 5, pid=1)]
+    endpoints = [(k, (f"e{k}", "u", "POST"), "endpoints", 0, k, t(4)) for k in (1, 2, 3, 4)]
+    for name, rows, schema in (("order", orders, ORDER), ("product", products, PRODUCT), ("endpoint", endpoints, ENDPOINT)):
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}_log.parquet")
+
+
+def test_missed_orders_name_the_step_that_failed(spark, workdir):
+    _missed_orders(spark, workdir)
+    found = deliveries.recover_missed_orders(spark, workdir).collect()
+    assert sorted((r["message_id"], r["failed_step"], r["key"], r["endpoint_id"]) for r in found) == [
+        (10, "product", 1, "e1"), (20, "endpoint", 2, "e2"), (30, "endpoint", 3, "e3")]
+
+
+def test_hot_keys_of_missed_orders_are_found_without_removing_copies(spark, workdir, monkeypatch):
+    _missed_orders(spark, workdir)
+    counted = []
+    for module in (asof, deliveries):
+        monkeypatch.setattr(module, "find_cuts", lambda rows, *how: counted.append(rows), raising=False)
+    deliveries.recover_missed_orders(spark, workdir)
+    assert "Aggregate" not in counted[0]._jdf.queryExecution().optimizedPlan().toString()
